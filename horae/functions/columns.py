@@ -15,6 +15,8 @@ from horae.functions.chars import ASCII_DIGIT_CLASS, digit_class, non_space_clas
 
 ColumnOrName = Column | str
 
+NON_ASCII_CLASS = "[^\\x{0}-\\x{7F}]"
+
 # Tokens that the CSV export uses for a missing value; a field equal to one
 # of them, after unquoting, reads as NULL.
 MISSING_TOKENS = (
@@ -49,8 +51,18 @@ def is_blank(c: ColumnOrName) -> Column:
 
 
 def has_digit(c: ColumnOrName) -> Column:
-    """True when the text holds a Unicode digit (Numeric_Type Decimal or Digit)."""
-    return _col(c).rlike(digit_class())
+    """True when the text holds a Unicode digit (Numeric_Type Decimal or Digit).
+
+    Most labels settle on the cheap tests: an ASCII digit answers true and
+    pure-ASCII text answers false; only the rest is matched against the full
+    class of about 800 characters, which is several times slower.
+    """
+    c = _col(c)
+    return (
+        F.when(c.rlike(ASCII_DIGIT_CLASS), F.lit(True))
+        .when(~c.rlike(NON_ASCII_CLASS), F.lit(False))
+        .otherwise(c.rlike(digit_class()))
+    )
 
 
 def has_ascii_digit(c: ColumnOrName) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from horae.functions.columns import floor_hour, round_hour
-from horae.operators.quantiles import exact_medians, group_summaries, long_values
+from horae.operators.quantiles import DEFAULT_MAX_SLICE, exact_medians, group_summaries, long_values
 from horae.session import broadcast_if_small, checkpoint_dir
 
 MEASURES = ("column1", "column2")
@@ -63,28 +63,45 @@ def hourly_table(
     label: str = "column3",
     measures=MEASURES,
     null_safe: bool = False,
+    row_bound: int | None = None,
+    max_slice: int = DEFAULT_MAX_SLICE,
 ) -> DataFrame:
     """Per-key distinct labels, means and exact medians; columns
     unique_values_count, mean_<m>, median_<m>. ``rows`` must hold the key.
 
-    The measure summaries are checkpointed so the means and the median
-    search share one pass over the rows.
+    When every key holds at most ``max_slice`` rows (proven by ``row_bound``,
+    an upper bound on the total row count, or else by one small count per
+    key), Spark's exact median runs with a bounded buffer per group.
+    Otherwise the medians come from the skew-safe rank search, which never
+    gathers a hot key's values into one task.
     """
     measures = list(measures)
     checkpoint_dir(rows.sparkSession)
     keyed = rows.select(key, label, *measures)
     counts = distinct_label_counts(keyed, key, label)
-    summaries = _measure_summaries(keyed, key, measures).checkpoint()
-    means = _means_from_summaries(summaries, key, measures)
-    medians = exact_medians(keyed, [key], measures, summaries=summaries)
-    out = _left_join(counts, means, key, null_safe)
-    return _left_join(out, medians, key, null_safe)
-
-
-def hourly_stats(clean_rows: DataFrame) -> DataFrame:
-    """Hourly statistics of cleaned rows; rows without a time belong to no hour."""
+    largest = row_bound
+    if largest is None or largest > max_slice:
+        largest = keyed.groupBy(key).count().agg(F.max("count")).first()[0]
+    if largest is None or largest <= max_slice:
+        values = keyed.groupBy(key).agg(*[
+            agg for m in measures
+            for agg in (F.avg(m).alias(f"mean_{m}"), F.median(m).alias(f"median_{m}"))
+        ])
+    else:
+        summaries = _measure_summaries(keyed, key, measures).checkpoint()
+        means = _means_from_summaries(summaries, key, measures)
+        medians = exact_medians(keyed, [key], measures, max_slice=max_slice, summaries=summaries)
+        values = _left_join(means, medians, key, null_safe)
+    return _left_join(counts, values, key, null_safe)
+
+
+def hourly_stats(clean_rows: DataFrame, row_bound: int | None = None) -> DataFrame:
+    """Hourly statistics of cleaned rows; rows without a time belong to no hour.
+
+    Measures must already have NaN read as NULL (as the cleaning does).
+    """
     rows = with_hour(clean_rows).where(F.col("hour").isNotNull())
-    return hourly_table(rows).select("hour", *STAT_COLUMNS)
+    return hourly_table(rows, row_bound=row_bound).select("hour", *STAT_COLUMNS)
 
 
 def hourly_stats_approx(clean_rows: DataFrame) -> DataFrame:

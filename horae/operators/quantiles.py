@@ -129,17 +129,20 @@ def exact_medians(
     long = long_values(df, keys, values)
     if summaries is None:
         summaries = group_summaries(long, keys).checkpoint()
-    targets = _initial_targets(summaries, keys).checkpoint()
-    target_rows = targets.count()
-
-    done_parts = []
-    while True:
-        open_ = targets.where((F.col("cnt") > max_slice) & (F.col("lo") < F.col("hi")))
-        if open_.isEmpty():
-            break
-        done_parts.append(targets.where(~((F.col("cnt") > max_slice) & (F.col("lo") < F.col("hi")))))
-        targets = _refine(long, open_, keys, buckets, target_rows).checkpoint()
-    if done_parts:
+    largest, groups = summaries.agg(F.max("n"), F.count(F.lit(1))).first()
+    target_rows = 2 * (groups or 0)
+    targets = _initial_targets(summaries, keys)
+
+    if largest is not None and largest > max_slice:
+        targets = targets.checkpoint()
+        done_parts = []
+        is_open = (F.col("cnt") > max_slice) & (F.col("lo") < F.col("hi"))
+        while True:
+            open_ = targets.where(is_open)
+            if open_.isEmpty():
+                break
+            done_parts.append(targets.where(~is_open))
+            targets = _refine(long, open_, keys, buckets, target_rows).checkpoint()
         targets = reduce(DataFrame.unionByName, done_parts + [targets])
 
     constant = targets.where(F.col("lo") == F.col("hi")).select(*keys, "_m", "t", F.col("lo").alias("v"))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from horae.functions import columns as X
 from horae.operators import cleaning as C
 from horae.operators import hourly as H
-from horae.operators.quantiles import exact_medians
 from horae.plans.readings_sql import (
     BASE_HOUR,
     CLEAN_CTE,
@@ -169,10 +168,10 @@ FROM c WHERE column4 IS NOT NULL GROUP BY 1"""
 
 
 def hourly_median(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = H.with_hour(_clean_rows(spark, tables_dir)).where(F.col("hour").isNotNull())
-    hours = rows.select("hour").distinct()
-    medians = exact_medians(rows, ["hour"], ["column1", "column2"])
-    return hours.join(medians, "hour", "left").select("hour", "median_column1", "median_column2")
+    clean_rows = _clean_rows(spark, tables_dir)
+    rows = H.with_hour(clean_rows).where(F.col("hour").isNotNull())
+    stats = H.hourly_table(rows, row_bound=clean_rows.count())
+    return stats.select("hour", "median_column1", "median_column2")
 
 
 HOURLY_MEDIAN_SQL = f"""WITH {READINGS_CTE}, {CLEAN_CTE}
@@ -181,7 +180,9 @@ FROM c WHERE column4 IS NOT NULL GROUP BY 1"""
 
 
 def hourly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return H.hourly_stats(_clean_rows(spark, tables_dir))
+    from horae.plans.pipeline import hourly_stats_of
+
+    return hourly_stats_of(read_readings(spark, tables_dir))
 
 
 HOURLY_STATS_SQL = f"WITH {READINGS_CTE}, {CLEAN_CTE}, {STATS_CTE} SELECT * FROM s"
@@ -207,7 +208,7 @@ FROM r GROUP BY 1 ORDER BY 1 NULLS LAST"""
 
 def _rows_and_stats(spark: SparkSession, tables_dir: str):
     rows = _clean_rows(spark, tables_dir)
-    stats, n = H.materialized_stats(H.hourly_stats(rows))
+    stats, n = H.materialized_stats(H.hourly_stats(rows, row_bound=rows.count()))
     return rows, stats, n
 
 
