@@ -194,10 +194,11 @@ def trigamma(x: float) -> float:
 def kolmogorov_sf(n: int, d: float) -> float:
     """P(D_n >= d) for the two-sided one-sample Kolmogorov-Smirnov statistic.
 
-    Exact finite-sample value by the matrix method of Marsaglia, Tsang and
-    Wang (2003) while the matrix stays small; for large ``n`` the asymptotic
-    series with Stephens' finite-sample correction, whose error is far below
-    the 1e-3 needed here once the exact method would be too large.
+    For n up to 1,000 (and a moderate matrix) the exact finite-sample value
+    by the matrix method of Marsaglia, Tsang and Wang (2003). Beyond that the
+    Kolmogorov series at the finite-n corrected argument of Vrbik (2018),
+    sqrt(n) d + 1/(6 sqrt(n)) + (sqrt(n) d - 1)/(4n), which stays within
+    2e-5 of the exact value from n = 1,000 on and improves with n.
     """
     if n <= 0 or d is None or math.isnan(d):
         return math.nan
@@ -205,13 +206,11 @@ def kolmogorov_sf(n: int, d: float) -> float:
         return 1.0
     if d >= 1:
         return 0.0
-    nd = n * d
-    if nd <= 0.5:
-        return 1.0 if d <= 0.5 / n else _mtw_sf(n, d)
-    k = int(math.floor(nd)) + 1
-    if 2 * k - 1 <= 800 and n <= 100_000:
+    k = int(math.floor(n * d)) + 1
+    if n <= 1000 and 2 * k - 1 <= 1000:
         return _mtw_sf(n, d)
-    return _asymptotic_sf((math.sqrt(n) + 0.12 + 0.11 / math.sqrt(n)) * d)
+    rn = math.sqrt(n)
+    return _asymptotic_sf(rn * d + 1.0 / (6.0 * rn) + (rn * d - 1.0) / (4.0 * n))
 
 
 def _asymptotic_sf(lam: float) -> float:
@@ -238,8 +237,8 @@ def _mtw_sf(n: int, d: float) -> float:
     H[m - 1, :] -= powers[::-1]
     if 2 * h - 1 > 0:
         H[m - 1, 0] += (2 * h - 1) ** m
-    fact = np.array([math.factorial(int(v)) if v > 0 else 1 for v in diff.ravel()], dtype=float).reshape(m, m)
-    H = np.where(diff > 0, H / fact, H)
+    inv_fact = np.exp(-np.array([math.lgamma(v + 1.0) if v > 0 else 0.0 for v in diff.ravel()])).reshape(m, m)
+    H = np.where(diff > 0, H * inv_fact, H)
     # Matrix power with the scale tracked in a separate exponent of 10.
     result = np.eye(m)
     res_exp = 0

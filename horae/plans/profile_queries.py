@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from horae.operators import fitting as D
 from horae.operators import intervals as I
 from horae.operators import profiling as P
 from horae.plans.tables import read_raw_readings
@@ -145,3 +146,19 @@ def measure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.join(arrays, "column", "left").join(ci, "column", "left").select(
         "column", "n", "mean", "std", "skewness", "kurtosis", "bin_edges", "bin_counts", "method", "lower", "upper"
     )
+
+
+def fit_distributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return D.fit_distributions(read_raw_readings(spark, tables_dir))
+
+
+def ks_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return D.ks_test(read_raw_readings(spark, tables_dir))
+
+
+def best_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return D.best_fit(read_raw_readings(spark, tables_dir))
+
+
+def fitted_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return D.fitted_interval(read_raw_readings(spark, tables_dir), level=0.95)
