@@ -25,6 +25,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from horae.functions.special import (
     betainc,
@@ -383,7 +384,7 @@ def _ks_partition(params):
     return run
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def ks_pvalue(n: pd.Series, d: pd.Series) -> pd.Series:
     return pd.Series([kolmogorov_sf(int(a), float(b)) if pd.notna(b) else math.nan for a, b in zip(n, d)])
 

@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from horae.functions.special import norm_cdf, norm_ppf, t_ppf
 from horae.operators.profiling import MEASURES, column_summaries, long_values
@@ -27,17 +28,17 @@ DEFAULT_REPLICATES = 1000
 METHODS = ("percentile", "basic", "bc")
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def t_quantile(p: pd.Series, dof: pd.Series) -> pd.Series:
     return pd.Series([t_ppf(float(a), float(b)) if pd.notna(b) and b > 0 else math.nan for a, b in zip(p, dof)])
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def normal_quantile(p: pd.Series) -> pd.Series:
     return pd.Series([norm_ppf(float(a)) if pd.notna(a) else math.nan for a in p])
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def normal_cdf(z: pd.Series) -> pd.Series:
     return pd.Series(norm_cdf(z.astype(float).to_numpy()))
 

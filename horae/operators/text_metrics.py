@@ -15,6 +15,7 @@ import math
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from horae.functions.chars import non_space_class
 
@@ -191,7 +192,7 @@ def lcs_length(a, b) -> int:
     return len(a) - bin(v).count("1")
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def mean_lcs_f1(hyps: pd.Series, refs: pd.Series) -> pd.Series:
     out = []
     for h, rs in zip(hyps, refs):

@@ -23,9 +23,12 @@ MEASURE_VALUES_CTE = """v AS (
 w AS (SELECT * FROM v WHERE x IS NOT NULL)"""
 
 
-def _histogram_sql(bins: int, columns_filter: str = "") -> str:
-    """Brute-force histogram: every value tested against every bin's edges."""
-    return f"""WITH {MEASURE_VALUES_CTE},
+def histogram_sql(bins: int, columns_filter: str = "", values_cte: str = MEASURE_VALUES_CTE) -> str:
+    """Brute-force histogram: every value tested against every bin's edges.
+
+    ``values_cte`` must define ``w("column", x)`` with the non-NULL values.
+    """
+    return f"""WITH {values_cte},
 f AS (
   SELECT "column", count(*) AS n,
          CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
@@ -54,7 +57,7 @@ def histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.histogram(read_raw_readings(spark, tables_dir)).drop("n")
 
 
-HISTOGRAM_SQL = f"""SELECT "column", bin, bin_lo, bin_hi, count FROM ({_histogram_sql(10)})"""
+HISTOGRAM_SQL = f"""SELECT "column", bin, bin_lo, bin_hi, count FROM ({histogram_sql(10)})"""
 
 
 def histogram_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,7 +66,7 @@ def histogram_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 HISTOGRAM_PERCENT_SQL = f"""SELECT "column", bin, bin_lo, bin_hi, (bin_lo + bin_hi) / 2 AS center, count,
        100.0 * count / n AS percent
-FROM ({_histogram_sql(10)})"""
+FROM ({histogram_sql(10)})"""
 
 
 def moments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +123,7 @@ _COLUMN2_ONLY = "WHERE \"column\" = 'column2'"
 DENSITY_VS_LAPLACE_SQL = f"""SELECT bin, bin_lo, bin_hi, (bin_lo + bin_hi) / 2 AS center, count,
        count / (n * (bin_hi - bin_lo)) AS density,
        exp(-abs((bin_lo + bin_hi) / 2 - 80.0) / 20.0) / 40.0 AS laplace_pdf
-FROM ({_histogram_sql(50, _COLUMN2_ONLY)})"""
+FROM ({histogram_sql(50, _COLUMN2_ONLY)})"""
 
 
 def histogram_kde(spark: SparkSession, tables_dir: str) -> DataFrame:
