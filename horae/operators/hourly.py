@@ -92,7 +92,8 @@ def hourly_table(
         means = _means_from_summaries(summaries, key, measures)
         medians = exact_medians(keyed, [key], measures, max_slice=max_slice, summaries=summaries)
         values = _left_join(means, medians, key, null_safe)
-    return _left_join(counts, values, key, null_safe)
+    ordered = [key, "unique_values_count"] + [f"{kind}_{m}" for m in measures for kind in ("mean", "median")]
+    return _left_join(counts, values, key, null_safe).select(*ordered)
 
 
 def hourly_stats(clean_rows: DataFrame, row_bound: int | None = None) -> DataFrame:

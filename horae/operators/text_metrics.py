@@ -1,21 +1,22 @@
 """Corpus scoring of hypotheses against references: BLEU, ROUGE, centroid cosine.
 
-Every example is scored on its own, so all per-example work is map-side:
-tokens come from a JVM regex, n-gram counts and clipping from higher-order
-array functions over each example's token arrays (no shuffle of n-grams).
-Only the longest common subsequence needs Python: a bit-parallel LCS in a
-pandas UDF over Arrow batches. Corpus figures are global sums of the
+Every example is scored on its own, so all per-example work is map-side
+and nothing is shuffled but the examples' own dedup: tokens come from a JVM
+regex, and the counting (n-gram clipping, unigram overlap, a bit-parallel
+longest common subsequence) runs in small linear-time helpers inside
+pandas UDFs over Arrow batches. Corpus figures are global sums of the
 per-example statistics.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from horae.functions.chars import non_space_class
 
@@ -47,55 +48,55 @@ def word_tokens(c: Column) -> Column:
     return F.regexp_extract_all(F.lower(c), F.lit("[a-z0-9]+"), 0)
 
 
-def ngrams(tokens: Column, n: int) -> Column:
-    """The n-grams of a token array, each joined by single spaces (tokens hold no space)."""
-    count = F.greatest(F.size(tokens) - n + 1, F.lit(0))
-    return F.transform(
-        F.array_repeat(F.lit(0), count),
-        lambda _, i: F.array_join(F.slice(tokens, i + 1, n), " "),
-    )
+BLEU_STATS_TYPE = StructType(
+    [StructField("c", LongType()), StructField("r", LongType())]
+    + [StructField(f"num_{n}", LongType()) for n in range(1, MAX_ORDER + 1)]
+    + [StructField(f"den_{n}", LongType()) for n in range(1, MAX_ORDER + 1)]
+)
 
 
-def _count(arr: Column, g: Column) -> Column:
-    return F.size(F.filter(arr, lambda x: x == g))
+def _ngram_counts(tokens, n):
+    return Counter(tuple(tokens[i:i + n]) for i in range(len(tokens) - n + 1))
 
 
-def _clipped(hyp: Column, refs: Column) -> Column:
-    """Sum over distinct hypothesis grams of min(count in hyp, max count in any ref)."""
-    per_gram = F.transform(
-        F.array_distinct(hyp),
-        lambda g: F.least(_count(hyp, g), F.array_max(F.transform(refs, lambda r: _count(r, g)))),
-    )
-    return F.aggregate(per_gram, F.lit(0).cast("bigint"), lambda a, b: a + b)
+def example_bleu_counts(hyp, refs):
+    """c, closest reference length r, clipped matches num_n and max(1, hyp n-grams) den_n."""
+    hyp = list(hyp)
+    refs = [list(r) for r in refs]
+    c = len(hyp)
+    r = min((abs(len(ref) - c), len(ref)) for ref in refs)[1]
+    nums, dens = [], []
+    for n in range(1, MAX_ORDER + 1):
+        counts = _ngram_counts(hyp, n)
+        best = Counter()
+        for ref in refs:
+            for gram, k in _ngram_counts(ref, n).items():
+                if k > best[gram]:
+                    best[gram] = k
+        nums.append(sum(min(k, best[g]) for g, k in counts.items()))
+        dens.append(max(1, c - n + 1))
+    return [c, r] + nums + dens
+
+
+@F.pandas_udf(BLEU_STATS_TYPE)
+def bleu_counts(hyps: pd.Series, refs: pd.Series) -> pd.DataFrame:
+    rows = [example_bleu_counts(h, rs) for h, rs in zip(hyps, refs)]
+    return pd.DataFrame(rows, columns=[f.name for f in BLEU_STATS_TYPE.fields])
 
 
 def bleu_statistics(examples: DataFrame) -> DataFrame:
-    """Per example: num_1..4 (clipped matches), den_1..4, hyp_len c, closest ref length r."""
+    """Per example: num_1..4 (clipped matches), den_1..4, hyp_len c, closest ref length r.
+
+    Tokens come from a JVM regex; the n-gram counting is a linear-time
+    Counter pass per example inside a pandas UDF (examples are independent,
+    so nothing is shuffled).
+    """
     ex = usable_examples(examples).select(
         "example_id",
         space_tokens(F.col("hypothesis")).alias("h"),
         F.transform("refs", lambda r: space_tokens(r)).alias("rs"),
     )
-    c = F.size("h")
-    ref_lens = F.transform("rs", lambda r: F.size(r))
-    # Closest reference length, the shorter one on ties.
-    closest = F.aggregate(
-        ref_lens,
-        F.element_at(ref_lens, 1),
-        lambda best, L: F.when(
-            (F.abs(L - c) < F.abs(best - c)) | ((F.abs(L - c) == F.abs(best - c)) & (L < best)), L
-        ).otherwise(best),
-    )
-    cols = [F.col("example_id"), c.cast("bigint").alias("c"), closest.cast("bigint").alias("r")]
-    def grams_of(n):
-        return lambda r: ngrams(r, n)
-
-    for n in range(1, MAX_ORDER + 1):
-        hyp_n = ngrams(F.col("h"), n)
-        refs_n = F.transform("rs", grams_of(n))
-        cols.append(_clipped(hyp_n, refs_n).alias(f"num_{n}"))
-        cols.append(F.greatest(F.lit(1), c - n + 1).cast("bigint").alias(f"den_{n}"))
-    return ex.select(*cols)
+    return ex.select("example_id", bleu_counts("h", "rs").alias("s")).select("example_id", "s.*")
 
 
 def bleu_corpus(examples: DataFrame) -> DataFrame:
@@ -149,10 +150,27 @@ def bleu_by_example(examples: DataFrame) -> DataFrame:
     return s.select("example_id", bleu.alias("bleu"))
 
 
-def _f1(overlap: Column, hyp_len: Column, ref_len: Column) -> Column:
-    prec = overlap / hyp_len
-    rec = overlap / ref_len
-    return F.when((hyp_len == 0) | (ref_len == 0) | (overlap == 0), F.lit(0.0)).otherwise(2 * prec * rec / (prec + rec))
+def _f1_value(overlap: int, hyp_len: int, ref_len: int) -> float:
+    if hyp_len == 0 or ref_len == 0 or overlap == 0:
+        return 0.0
+    p, q = overlap / hyp_len, overlap / ref_len
+    return 2 * p * q / (p + q)
+
+
+@F.pandas_udf(DoubleType())
+def mean_unigram_f1(hyps: pd.Series, refs: pd.Series) -> pd.Series:
+    out = []
+    for h, rs in zip(hyps, refs):
+        h = list(h)
+        hc = Counter(h)
+        scores = []
+        for r in rs:
+            r = list(r)
+            rc = Counter(r)
+            overlap = sum(min(k, rc[g]) for g, k in hc.items())
+            scores.append(_f1_value(overlap, len(h), len(r)))
+        out.append(sum(scores) / len(scores) if scores else math.nan)
+    return pd.Series(out, dtype=float)
 
 
 def rouge1(examples: DataFrame) -> DataFrame:
@@ -162,14 +180,7 @@ def rouge1(examples: DataFrame) -> DataFrame:
         word_tokens(F.col("hypothesis")).alias("h"),
         F.transform("refs", lambda r: word_tokens(r)).alias("rs"),
     )
-
-    def overlap(h, r):
-        per = F.transform(F.array_distinct(h), lambda g: F.least(_count(h, g), _count(r, g)))
-        return F.aggregate(per, F.lit(0).cast("bigint"), lambda a, b: a + b)
-
-    scores = F.transform("rs", lambda r: _f1(overlap(F.col("h"), r).cast("double"), F.size("h").cast("double"), F.size(r).cast("double")))
-    mean = F.aggregate(scores, F.lit(0.0), lambda a, b: a + b) / F.size(scores)
-    return ex.select("example_id", mean.alias("rouge1"))
+    return ex.select("example_id", mean_unigram_f1(F.col("h"), F.col("rs")).alias("rouge1"))
 
 
 def lcs_length(a, b) -> int:
@@ -200,12 +211,7 @@ def mean_lcs_f1(hyps: pd.Series, refs: pd.Series) -> pd.Series:
         scores = []
         for r in rs:
             r = list(r) if r is not None else []
-            L = lcs_length(h, r)
-            if not h or not r or L == 0:
-                scores.append(0.0)
-            else:
-                p, q = L / len(h), L / len(r)
-                scores.append(2 * p * q / (p + q))
+            scores.append(_f1_value(lcs_length(h, r), len(h), len(r)))
         out.append(sum(scores) / len(scores) if scores else math.nan)
     return pd.Series(out, dtype=float)
 

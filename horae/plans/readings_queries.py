@@ -266,6 +266,11 @@ SELECT {_READ_C}, {BASE_HOUR} AS base_hour, {NEAREST_HOUR} AS adjusted_hour, n.h
 FROM c LEFT JOIN s n ON n.hour = {NEAREST_HOUR} LEFT JOIN s o ON o.hour = {BASE_HOUR}"""
 
 
+def union_matched_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fallback join as matched rows UNION ALL retried rows (same rows as the fallback join)."""
+    return H.union_matched_fallback(*_rows_and_stats(spark, tables_dir))
+
+
 def enrich_nearest_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship job: clean, hourly statistics, nearest hour with own-hour fallback."""
     from horae.plans.pipeline import enrich_nearest_hour as enrich

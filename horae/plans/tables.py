@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from horae.operators.cleaning import nan_as_null
+from horae.session import spread
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -17,7 +18,8 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Scan a table, spread over all cores if its files split into fewer tasks."""
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
 
 
 def read_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

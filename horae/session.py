@@ -56,3 +56,20 @@ def broadcast_if_small(df: DataFrame, row_bound: int, limit: int = DEFAULT_BROAD
     if row_bound is not None and row_bound <= limit:
         return F.broadcast(df)
     return df
+
+
+def spread(scan: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a freshly read table over all cores when its files split too coarsely.
+
+    A single large Parquet row group becomes one task; CPU-heavy per-row work
+    (regex cleaning, parsing, resampling) would then run on one core. Only
+    then is the scan repartitioned round-robin; a table already split into
+    at least ``min_partitions`` (default: the cluster's default parallelism)
+    is returned unchanged. Filters and column pruning still reach the scan,
+    since Catalyst pushes them through a repartition. Call it on a scan, not
+    on a plan with shuffles, because counting partitions plans the input.
+    """
+    target = min_partitions or scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() < target:
+        return scan.repartition(target)
+    return scan

@@ -21,6 +21,15 @@ def medium_dir(data_dir):
     return os.path.join(data_dir, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_dir):
+    """Small copy of the tables with NULLs, repeated rows and repeated keys."""
+    path = os.path.join(data_dir, "odd")
+    if not os.path.exists(os.path.join(path, "readings.parquet")):
+        pytest.skip("no odd tables in the data folder")
+    return path
+
+
 @pytest.fixture(scope="session")
 def spark():
     work = tempfile.mkdtemp(prefix="horae-tests-")
@@ -29,6 +38,7 @@ def spark():
         .appName("horae-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", os.path.join(work, "checkpoints"))
         .config("spark.sql.warehouse.dir", os.path.join(work, "warehouse"))
