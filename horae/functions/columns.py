@@ -109,9 +109,11 @@ def parse_colon_timestamp(c: ColumnOrName) -> Column:
     microseconds. Any other shape, an impossible date or second 60 gives NULL.
     """
     s = _col(c)
+    # Once the shape is checked, the seven numbers are the pieces between separators.
+    pieces = F.split(s, "[- :]")
 
     def part(i):
-        return F.regexp_extract(s, COLON_TIME_PATTERN, i)
+        return F.element_at(pieces, i)
 
     fits = s.rlike(COLON_TIME_PATTERN)
     seconds = F.concat(part(6), F.lit("."), F.substring(part(7), 1, 6)).cast("decimal(16,6)")
