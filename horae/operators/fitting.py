@@ -25,7 +25,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from horae.functions.special import (
     betainc,
@@ -384,9 +383,10 @@ def _ks_partition(params):
     return run
 
 
-@F.pandas_udf(DoubleType())
-def ks_pvalue(n: pd.Series, d: pd.Series) -> pd.Series:
-    return pd.Series([kolmogorov_sf(int(a), float(b)) if pd.notna(b) else math.nan for a, b in zip(n, d)])
+KS_SCHEMA = (
+    "column string, family string, loc double, scale double, statistic double, p_value double, "
+    "n bigint, shape_a double, shape_b double"
+)
 
 
 def ks_statistics(df: DataFrame, params: DataFrame, columns=MEASURES, partitions: int | None = None) -> DataFrame:
@@ -415,11 +415,14 @@ def ks_statistics(df: DataFrame, params: DataFrame, columns=MEASURES, partitions
         F.col("below") - F.col("_offset") / F.col("n"),
     )
     d = joined.groupBy("column", "family", "n", "shape_a", "shape_b", "loc", "scale").agg(F.max(gap).alias("statistic"))
-    return d.select(
-        "column", "family", "loc", "scale", "statistic",
-        ks_pvalue(F.col("n"), F.col("statistic")).alias("p_value"),
-        "n", "shape_a", "shape_b",
-    )
+    # One row per (column, family): the p-values are evaluated on these summary rows.
+    out = [
+        (r.column, r.family, r.loc, r.scale, r.statistic,
+         None if r.statistic is None else float(kolmogorov_sf(int(r.n), float(r.statistic))),
+         r.n, r.shape_a, r.shape_b)
+        for r in d.collect()
+    ]
+    return spark.createDataFrame(out, KS_SCHEMA)
 
 
 def ks_test(df: DataFrame, columns=MEASURES) -> DataFrame:

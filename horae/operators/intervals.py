@@ -18,9 +18,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from horae.functions.special import norm_cdf, norm_ppf, t_ppf
+from horae.session import checkpoint_dir
 from horae.operators.profiling import MEASURES, column_summaries, long_values
 
 DEFAULT_LEVEL = 0.95
@@ -28,36 +28,24 @@ DEFAULT_REPLICATES = 1000
 METHODS = ("percentile", "basic", "bc")
 
 
-@F.pandas_udf(DoubleType())
-def t_quantile(p: pd.Series, dof: pd.Series) -> pd.Series:
-    return pd.Series([t_ppf(float(a), float(b)) if pd.notna(b) and b > 0 else math.nan for a, b in zip(p, dof)])
-
-
-@F.pandas_udf(DoubleType())
-def normal_quantile(p: pd.Series) -> pd.Series:
-    return pd.Series([norm_ppf(float(a)) if pd.notna(a) else math.nan for a in p])
-
-
-@F.pandas_udf(DoubleType())
-def normal_cdf(z: pd.Series) -> pd.Series:
-    return pd.Series(norm_cdf(z.astype(float).to_numpy()))
+CI_T_SCHEMA = "column string, level double, n bigint, mean double, lower double, upper double"
 
 
 def ci_t(df: DataFrame, columns=MEASURES, level: float = DEFAULT_LEVEL) -> DataFrame:
-    """mean -/+ t(1 - alpha, n - 1) * s / sqrt(n); NULL bounds below two values."""
+    """mean -/+ t(1 - alpha, n - 1) * s / sqrt(n); NULL bounds below two values.
+
+    One aggregation gives count, mean and sample std per column; the t
+    quantile is evaluated on those summary rows (one per column).
+    """
     alpha = (1.0 - level) / 2.0
-    s = column_summaries(df, columns)
-    t = t_quantile(F.lit(1.0 - alpha), (F.col("n") - 1).cast("double"))
-    margin = t * F.col("std") / F.sqrt(F.col("n").cast("double"))
-    ok = F.col("n") >= 2
-    return s.select(
-        "column",
-        F.lit(float(level)).alias("level"),
-        F.col("n").cast("bigint").alias("n"),
-        "mean",
-        F.when(ok, F.col("mean") - margin).alias("lower"),
-        F.when(ok, F.col("mean") + margin).alias("upper"),
-    )
+    out = []
+    for r in column_summaries(df, columns).select("column", "n", "mean", "std").collect():
+        lower = upper = None
+        if r.n is not None and r.n >= 2 and r.std is not None:
+            margin = float(t_ppf(1.0 - alpha, r.n - 1)) * r.std / math.sqrt(r.n)
+            lower, upper = r.mean - margin, r.mean + margin
+        out.append((r.column, float(level), int(r.n), r.mean, lower, upper))
+    return df.sparkSession.createDataFrame(out, CI_T_SCHEMA)
 
 
 def _poisson_tables():
@@ -170,28 +158,41 @@ def bootstrap_intervals(
 ) -> DataFrame:
     """All three bootstrap intervals per column from one set of replicates.
 
-    Columns: column, n, mean, skewness, kurtosis, and lower/upper for the
-    percentile, basic and bias-corrected (bc) methods.
+    Columns: column, n, mean, std, skewness, kurtosis, and lower/upper for
+    the percentile, basic and bias-corrected (bc) methods. The B replicate
+    means of a column form one sorted array (bounded by B); the
+    bias-correction terms are computed from each column's share of
+    replicates below the mean.
     """
+    checkpoint_dir(df.sparkSession)
     alpha = (1.0 - level) / 2.0
     za, zb = norm_ppf(alpha), norm_ppf(1.0 - alpha)
     summary = column_summaries(df, columns)
     reps = bootstrap_means(df, columns, replicates, seed)
     per_col = reps.groupBy("column").agg(F.sort_array(F.collect_list("mean")).alias("_means"))
-    j = per_col.join(summary, "column")
     below = F.size(F.filter("_means", lambda v: v < F.col("mean")))
-    b = F.size("_means")
-    share = F.least(F.greatest(below / b, 1.0 / (2.0 * b)), 1.0 - 1.0 / (2.0 * b))
-    j = j.withColumn("_z0", normal_quantile(share))
-    j = j.withColumn("_pl", normal_cdf(2 * F.col("_z0") + F.lit(za))).withColumn("_pu", normal_cdf(2 * F.col("_z0") + F.lit(zb)))
+    j = per_col.join(summary, "column").withColumn("_below", below).checkpoint()
+    positions = {}
+    for r in j.select("column", "_below", F.size("_means").alias("_b")).collect():
+        b = r["_b"]
+        share = min(max(r["_below"] / b, 1.0 / (2.0 * b)), 1.0 - 1.0 / (2.0 * b))
+        z0 = norm_ppf(share)
+        positions[r["column"]] = (float(norm_cdf(2 * z0 + za)), float(norm_cdf(2 * z0 + zb)))
+
+    def per_column(index):
+        expr = F.lit(None).cast("double")
+        for c, pos in positions.items():
+            expr = F.when(F.col("column") == c, F.lit(pos[index])).otherwise(expr)
+        return expr
+
     q_lo = _quantile(F.col("_means"), F.lit(alpha))
     q_hi = _quantile(F.col("_means"), F.lit(1.0 - alpha))
     return j.select(
         "column", "n", "mean", "std", "skewness", "kurtosis",
         q_lo.alias("percentile_lower"), q_hi.alias("percentile_upper"),
         (2 * F.col("mean") - q_hi).alias("basic_lower"), (2 * F.col("mean") - q_lo).alias("basic_upper"),
-        _quantile(F.col("_means"), F.col("_pl")).alias("bc_lower"),
-        _quantile(F.col("_means"), F.col("_pu")).alias("bc_upper"),
+        _quantile(F.col("_means"), per_column(0)).alias("bc_lower"),
+        _quantile(F.col("_means"), per_column(1)).alias("bc_upper"),
     )
 
 
@@ -236,7 +237,7 @@ def ci_bootstrap_auto(df: DataFrame, columns=MEASURES, level=DEFAULT_LEVEL, repl
 def ci_by_shape(df: DataFrame, columns=MEASURES, level=DEFAULT_LEVEL, replicates=DEFAULT_REPLICATES, seed=20250101) -> DataFrame:
     """t interval when |skewness| < 0.5 and |excess kurtosis| < 1, else percentile bootstrap."""
     t = ci_t(df, columns, level).select("column", F.col("lower").alias("t_lower"), F.col("upper").alias("t_upper"))
-    iv = bootstrap_intervals(df, columns, level, replicates, seed).join(t, "column")
+    iv = bootstrap_intervals(df, columns, level, replicates, seed).join(F.broadcast(t), "column")
     normal = (F.abs(F.col("skewness")) < 0.5) & (F.abs(F.col("kurtosis")) < 1)
     return iv.select(
         "column",

@@ -91,27 +91,27 @@ def ci_t(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bootstrap_means(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.bootstrap_means(read_raw_readings(spark, tables_dir), replicates=1000)
+    return I.bootstrap_means(read_raw_readings(spark, tables_dir, spread_out=True), replicates=1000)
 
 
 def ci_bootstrap_percentile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.ci_bootstrap(read_raw_readings(spark, tables_dir), "percentile", level=0.95, replicates=1000)
+    return I.ci_bootstrap(read_raw_readings(spark, tables_dir, spread_out=True), "percentile", level=0.95, replicates=1000)
 
 
 def ci_bootstrap_basic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.ci_bootstrap(read_raw_readings(spark, tables_dir), "basic", level=0.95, replicates=1000)
+    return I.ci_bootstrap(read_raw_readings(spark, tables_dir, spread_out=True), "basic", level=0.95, replicates=1000)
 
 
 def ci_bootstrap_bc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.ci_bootstrap(read_raw_readings(spark, tables_dir), "bc", level=0.95, replicates=1000)
+    return I.ci_bootstrap(read_raw_readings(spark, tables_dir, spread_out=True), "bc", level=0.95, replicates=1000)
 
 
 def ci_bootstrap_auto(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.ci_bootstrap_auto(read_raw_readings(spark, tables_dir), level=0.95, replicates=10000)
+    return I.ci_bootstrap_auto(read_raw_readings(spark, tables_dir, spread_out=True), level=0.95, replicates=10000)
 
 
 def ci_by_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.ci_by_shape(read_raw_readings(spark, tables_dir), level=0.95, replicates=1000)
+    return I.ci_by_shape(read_raw_readings(spark, tables_dir, spread_out=True), level=0.95, replicates=1000)
 
 
 def density_vs_laplace(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,7 +132,7 @@ def histogram_kde(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def measure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Moments, 10-bin histogram and shape-chosen 95% interval per measure, one row each."""
-    df = read_raw_readings(spark, tables_dir)
+    df = read_raw_readings(spark, tables_dir, spread_out=True)
     m = P.moments(df)
     h = P.histogram(df, bins=10)
     arrays = h.groupBy("column").agg(

@@ -17,9 +17,11 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan a table, spread over all cores if its files split into fewer tasks."""
-    return spread(spark.read.parquet(table_path(tables_dir, name)))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread_out: bool = False) -> DataFrame:
+    """Scan a table; with ``spread_out``, spread it over all cores when its
+    files split into fewer tasks (for CPU-heavy per-row work)."""
+    scan = spark.read.parquet(table_path(tables_dir, name))
+    return spread(scan) if spread_out else scan
 
 
 def read_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,6 +29,6 @@ def read_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nan_as_null(read_table(spark, tables_dir, "readings"))
 
 
-def read_raw_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_raw_readings(spark: SparkSession, tables_dir: str, spread_out: bool = False) -> DataFrame:
     """The readings table exactly as stored (NaN kept)."""
-    return read_table(spark, tables_dir, "readings")
+    return read_table(spark, tables_dir, "readings", spread_out)
