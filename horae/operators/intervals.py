@@ -217,11 +217,21 @@ def normalize_method(method: str) -> str:
     return method
 
 
-def ci_bootstrap_auto(df: DataFrame, columns=MEASURES, level=DEFAULT_LEVEL, replicates: int = 10000, method: str | None = None, seed=20250101) -> DataFrame:
+def ci_bootstrap_auto(
+    df: DataFrame,
+    columns=MEASURES,
+    level=DEFAULT_LEVEL,
+    replicates: int = 10000,
+    method: str | None = None,
+    seed=20250101,
+    literal_kurtosis: bool = False,
+) -> DataFrame:
     """Bootstrap interval whose method follows the column's shape unless given.
 
     With k = excess kurtosis + 3: percentile when |skew| < 0.5 and
     |k - 3| < 1, else basic when |skew| < 1 and |k - 3| < 2, else bc.
+    ``literal_kurtosis`` uses the excess kurtosis itself as k, the rule as
+    originally written (which sends normal data to bc).
     """
     if method is not None:
         method = normalize_method(method)
@@ -229,7 +239,7 @@ def ci_bootstrap_auto(df: DataFrame, columns=MEASURES, level=DEFAULT_LEVEL, repl
     if method is not None:
         return _pick(iv, F.lit(method))
     skew = F.abs(F.col("skewness"))
-    k3 = F.abs(F.col("kurtosis"))
+    k3 = F.abs(F.col("kurtosis") - 3) if literal_kurtosis else F.abs(F.col("kurtosis"))
     chosen = F.when((skew < 0.5) & (k3 < 1), F.lit("percentile")).when((skew < 1) & (k3 < 2), F.lit("basic")).otherwise(F.lit("bc"))
     return _pick(iv, chosen)
 

@@ -60,6 +60,29 @@ def hourly_stats_to_parquet(readings: DataFrame, target: str) -> DataFrame:
     return export_parquet(hourly_stats_of(readings), target)
 
 
+STAGES = ("transform", "aggregate", "full")
+
+
+def etl_job(readings: DataFrame, stage: str, fmt: str, uri: str) -> DataFrame:
+    """Run one stage over readings and write it as ``fmt`` (csv or parquet) to ``uri``.
+
+    ``transform`` writes the cleaned rows, ``aggregate`` the hourly
+    statistics, ``full`` the nearest-hour enrichment. Returns the rows written.
+    """
+    from horae.sinks.files import check_format
+
+    fmt = check_format(fmt)
+    if stage == "transform":
+        rows = C.clean(readings.select("column1", "column2", "column3", "column4"))
+    elif stage == "aggregate":
+        rows = hourly_stats_of(readings)
+    elif stage == "full":
+        rows = enrich_nearest_hour(readings)
+    else:
+        raise ValueError(f"unknown stage {stage!r}; choose transform, aggregate or full")
+    return export_csv(rows, uri) if fmt == "csv" else export_parquet(rows, uri)
+
+
 def query_to_csv(run_query, query: str, target: str) -> DataFrame:
     """Run ``query`` in the source engine (``run_query(text) -> DataFrame``) and write its result as CSV."""
     return export_csv(run_query(query), target)

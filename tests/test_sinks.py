@@ -58,3 +58,14 @@ def test_batched_export_resumes_without_loss_or_doubles(spark, scratch, fmt):
     back = read_batches(spark, target, fmt, SCHEMA)
     assert back.count() == src.count()
     assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+
+
+@pytest.mark.parametrize("stage, fmt", [("transform", "csv"), ("aggregate", "parquet"), ("full", "parquet")])
+def test_etl_job_stages(spark, small_dir, scratch, stage, fmt):
+    from horae.plans.exports import etl_job
+    from horae.plans.tables import read_readings
+
+    rows = etl_job(read_readings(spark, small_dir), stage, fmt, f"{scratch}/{stage}")
+    assert rows.count() > 0
+    with pytest.raises(ValueError):
+        etl_job(read_readings(spark, small_dir), "reshape", fmt, f"{scratch}/x")
