@@ -230,8 +230,8 @@ def ci_bootstrap_auto(
 
     With k = excess kurtosis + 3: percentile when |skew| < 0.5 and
     |k - 3| < 1, else basic when |skew| < 1 and |k - 3| < 2, else bc.
-    ``literal_kurtosis`` uses the excess kurtosis itself as k, the rule as
-    originally written (which sends normal data to bc).
+    ``literal_kurtosis`` takes the excess kurtosis itself as k, a variant
+    that sends normal data to bc.
     """
     if method is not None:
         method = normalize_method(method)

@@ -2,7 +2,7 @@
 
 Every random number is a hash of (seed, row id, stream), so a row is the
 same whichever task computes it and however the range is partitioned.
-Measures follow the export generator's laws: column1 normal(80, 20), not
+Measures follow these laws: column1 normal(80, 20), not
 clamped; column2 Laplace(80, 20) with probability 0.9, else
 25 + 15 * exponential(1.5), clamped to [25, 135]; labels of 7 to 15
 characters, letters and digits with probability 0.75, letters only

@@ -5,14 +5,14 @@
   ``dropDuplicates`` (state kept in the checkpoint) -> appended to a Parquet
   table by the exactly-once file sink.
 * ``HourlyState``: a ``foreachBatch`` job that keeps the cleaned rows in a
-  table partitioned by hour. Each micro-batch is cleaned, anti-joined with
-  the stored rows of only the hours it touches, appended under its own
-  batch id, and the statistics of exactly those hours are recomputed and
-  written with dynamic partition overwrite. Late rows therefore update
+  table partitioned by day. Each micro-batch is cleaned, anti-joined with
+  the stored rows of only the days it touches, appended under its own
+  batch id, and the hourly statistics of exactly those days are recomputed
+  and written with dynamic partition overwrite. Late rows therefore update
   their hours, and a replayed batch rewrites the same folders (no doubles).
-  With ``enrich`` on, the enriched rows of the touched hours and of the
-  hours before them (whose rows may use a touched hour as nearest hour)
-  are rewritten too.
+  With ``enrich`` on, the enriched rows of the touched days and of the days
+  before them (whose last half hour uses the next day's first hour) are
+  rewritten too.
 * ``hourly_stats_watermarked``: hourly statistics that close each hour
   after a lateness allowance (event-time watermark); later rows are dropped.
 """
@@ -33,7 +33,7 @@ from horae.operators import hourly as H
 from horae.sources.csv_records import records_from_lines
 
 READINGS = ("column1", "column2", "column3", "column4")
-NULL_HOUR = "__null__"
+NULL_DAY = "__null__"
 
 
 def ingest_csv(lines: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -45,17 +45,17 @@ def ingest_csv(lines: DataFrame, target: str, checkpoint: str, available_now: bo
     return writer.outputMode("append").start()
 
 
-def _hour_key(c):
-    """Partition value of an hour: its text, or a marker for rows without a time."""
-    return F.coalesce(F.date_format(c, "yyyy-MM-dd HH:mm:ss"), F.lit(NULL_HOUR))
+def _day_key(c):
+    """Partition value of a time's day: its date text, or a marker for rows without a time."""
+    return F.coalesce(F.date_format(c, "yyyy-MM-dd"), F.lit(NULL_DAY))
 
 
 class HourlyState:
     """Incremental hourly statistics (and optionally enrichment) over a readings stream.
 
     ``root`` holds three tables: ``rows`` (cleaned distinct rows, partitioned
-    by hour key and batch id), ``stats`` (one row per hour, partitioned by
-    hour key) and ``enriched`` (partitioned by base-hour key).
+    by day key and batch id), ``stats`` (one row per hour, partitioned by
+    day key) and ``enriched`` (partitioned by the day key of the base hour).
     """
 
     def __init__(self, spark: SparkSession, root: str, enrich: bool = False):
@@ -80,13 +80,13 @@ class HourlyState:
             stored = self.spark.read.parquet(self.rows_path)
         except AnalysisException:
             return None
-        return stored.where(F.col("hour_key").isin(keys) & (F.col("batch_id") < before_batch))
+        return stored.where(F.col("day_key").isin(keys) & (F.col("batch_id") < before_batch))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        fresh = C.clean(batch.select(*READINGS)).withColumn("hour_key", _hour_key(floor_hour("column4")))
+        fresh = C.clean(batch.select(*READINGS)).withColumn("day_key", _day_key(F.col("column4")))
         fresh = fresh.checkpoint()
-        keys = [r[0] for r in fresh.select("hour_key").distinct().collect()]
+        keys = [r[0] for r in fresh.select("day_key").distinct().collect()]
         if not keys:
             return
         stored = self._stored_rows(keys, batch_id)
@@ -94,31 +94,31 @@ class HourlyState:
         if stored is not None:
             cond = reduce(
                 lambda a, b: a & b,
-                [fresh[c].eqNullSafe(stored[c]) for c in READINGS] + [fresh["hour_key"] == stored["hour_key"]],
+                [fresh[c].eqNullSafe(stored[c]) for c in READINGS] + [fresh["day_key"] == stored["day_key"]],
             )
             new_rows = fresh.join(stored, cond, "left_anti")
         (
             new_rows.withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("hour_key", "batch_id").parquet(self.rows_path)
+            .partitionBy("day_key", "batch_id").parquet(self.rows_path)
         )
         rows = spark.read.parquet(self.rows_path)
-        touched = rows.where(F.col("hour_key").isin(keys)).select(*READINGS)
-        stats = H.hourly_stats(touched).withColumn("hour_key", _hour_key(F.col("hour")))
-        stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour_key").parquet(self.stats_path)
+        touched = rows.where(F.col("day_key").isin(keys)).select(*READINGS)
+        stats = H.hourly_stats(touched).withColumn("day_key", _day_key(F.col("hour")))
+        stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day_key").parquet(self.stats_path)
         if self.enrich:
             self._enrich(rows, keys)
 
     def _enrich(self, rows: DataFrame, keys) -> None:
-        fmt = "%Y-%m-%d %H:%M:%S"
+        fmt = "%Y-%m-%d"
         earlier = {
-            (datetime.strptime(k, fmt) - timedelta(hours=1)).strftime(fmt) for k in keys if k != NULL_HOUR
+            (datetime.strptime(k, fmt) - timedelta(days=1)).strftime(fmt) for k in keys if k != NULL_DAY
         }
         base_keys = sorted(set(keys) | earlier)
-        stats = self.spark.read.parquet(self.stats_path).drop("hour_key")
+        stats = self.spark.read.parquet(self.stats_path).drop("day_key")
         n = stats.count()
-        affected = rows.where(F.col("hour_key").isin(base_keys)).select(*READINGS)
-        out = H.join_nearest_fallback(affected, stats, n).withColumn("base_key", _hour_key(F.col("base_hour")))
+        affected = rows.where(F.col("day_key").isin(base_keys)).select(*READINGS)
+        out = H.join_nearest_fallback(affected, stats, n).withColumn("base_key", _day_key(F.col("base_hour")))
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("base_key").parquet(self.enriched_path)
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -9,7 +9,7 @@ from horae.operators import intervals as I
 from horae.operators import profiling as P
 from horae.plans import profile_queries as Q
 
-# The reference's 42-value sample.
+# A 42-value sample with known histogram, moments and KS figures.
 F3 = [1, 2, 5, 6, 7, 7, 8, 9, 10, 11, 11, 12, 12, 12, 17, 18, 19, 22, 27, 28, 29,
       30, 30, 31, 31, 32, 32, 35, 36, 37, 50, 50, 51, 52, 54, 56, 90, 91, 92, 100, 100, 101]
 
