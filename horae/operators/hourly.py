@@ -106,13 +106,13 @@ def hourly_stats(clean_rows: DataFrame, row_bound: int | None = None) -> DataFra
 
 
 def hourly_stats_approx(clean_rows: DataFrame) -> DataFrame:
-    """Hourly statistics with approximate distinct counts (2% RSD) and medians
-    (rank error 1e-4), for hours too large even for the exact search."""
+    """Hourly statistics with approximate distinct counts (1% RSD) and medians
+    (rank error 1e-4): bounded sketches per hour, one pass, no rank search."""
     rows = with_hour(clean_rows).where(F.col("hour").isNotNull())
     x1 = F.nanvl(F.col("column1"), F.lit(None).cast("double"))
     x2 = F.nanvl(F.col("column2"), F.lit(None).cast("double"))
     return rows.groupBy("hour").agg(
-        F.approx_count_distinct("column3", 0.02).cast("bigint").alias("unique_values_count"),
+        F.approx_count_distinct("column3", 0.01).cast("bigint").alias("unique_values_count"),
         F.avg(x1).alias("mean_column1"),
         F.percentile_approx(x1, 0.5, 10000).cast("double").alias("median_column1"),
         F.avg(x2).alias("mean_column2"),

@@ -118,7 +118,10 @@ def export_cleaned_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     view = "readings_" + scratch_path(spark, "v").rsplit("-", 1)[-1]
     read_readings(spark, tables_dir).createOrReplaceTempView(view)
-    return query_to_csv(spark.sql, CLEAN_QUERY_TEMPLATE.format(table=view), scratch_path(spark, "export-cleaned-query"))
+    try:
+        return query_to_csv(spark.sql, CLEAN_QUERY_TEMPLATE.format(table=view), scratch_path(spark, "export-cleaned-query"))
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 def sink_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
