@@ -69,26 +69,28 @@ def hourly_table(
     """Per-key distinct labels, means and exact medians; columns
     unique_values_count, mean_<m>, median_<m>. ``rows`` must hold the key.
 
-    When every key holds at most ``max_slice`` rows (proven by ``row_bound``,
-    an upper bound on the total row count, or else by one small count per
-    key), Spark's exact median runs with a bounded buffer per group.
-    Otherwise the medians come from the skew-safe rank search, which never
-    gathers a hot key's values into one task.
+    When every key holds at most ``max_slice`` values (proven by
+    ``row_bound``, an upper bound on the total row count, or else by the
+    per-key value counts), Spark's exact median runs with a bounded buffer
+    per group. Otherwise the medians come from the skew-safe rank search,
+    which never gathers a hot key's values into one task; the per-key
+    summaries that prove the bound also seed that search.
     """
     measures = list(measures)
     checkpoint_dir(rows.sparkSession)
     keyed = rows.select(key, label, *measures)
     counts = distinct_label_counts(keyed, key, label)
+    summaries = None
     largest = row_bound
     if largest is None or largest > max_slice:
-        largest = keyed.groupBy(key).count().agg(F.max("count")).first()[0]
+        summaries = _measure_summaries(keyed, key, measures).checkpoint()
+        largest = summaries.agg(F.max("n")).first()[0]
     if largest is None or largest <= max_slice:
         values = keyed.groupBy(key).agg(*[
             agg for m in measures
             for agg in (F.avg(m).alias(f"mean_{m}"), F.median(m).alias(f"median_{m}"))
         ])
     else:
-        summaries = _measure_summaries(keyed, key, measures).checkpoint()
         means = _means_from_summaries(summaries, key, measures)
         medians = exact_medians(keyed, [key], measures, max_slice=max_slice, summaries=summaries)
         values = _left_join(means, medians, key, null_safe)

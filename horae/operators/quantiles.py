@@ -148,7 +148,9 @@ def exact_medians(
     constant = targets.where(F.col("lo") == F.col("hi")).select(*keys, "_m", "t", F.col("lo").alias("v"))
     spread = targets.where(F.col("lo") < F.col("hi"))
     picked = _select_ranks(long, spread, keys, target_rows).unionByName(constant)
-    medians = picked.groupBy(*keys, "_m").agg(F.avg("v").alias("median"))
+    # Interpolate as Spark's and SQL's median do: lower + 0.5 * (upper - lower).
+    pair = picked.groupBy(*keys, "_m").agg(F.min_by("v", "t").alias("_lo"), F.max_by("v", "t").alias("_hi"))
+    medians = pair.select(*keys, "_m", (F.col("_lo") + F.lit(0.5) * (F.col("_hi") - F.col("_lo"))).alias("median"))
     out = medians.groupBy(*keys).agg(*[
         F.max(F.when(F.col("_m") == i, F.col("median"))).alias(f"median_{v}") for i, v in enumerate(values)
     ])
