@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from horae.functions.special import norm_cdf, norm_ppf, t_ppf
 from horae.session import checkpoint_dir
-from horae.operators.profiling import MEASURES, column_summaries, long_values
+from horae.operators.profiling import MEASURES, column_summaries
 
 DEFAULT_LEVEL = 0.95
 DEFAULT_REPLICATES = 1000

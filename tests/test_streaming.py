@@ -57,7 +57,7 @@ def test_hourly_state_matches_batch_with_restart(spark, small_dir, scratch):
         F.abs(got.mean_column2 - want_stats.mean_column2) > 1e-9
     )
     assert diff.count() == 0
-    rows, want_n = C.clean(allrows), None
+    rows = C.clean(allrows)
     stats, n = H.materialized_stats(H.hourly_stats(rows))
     want = H.join_nearest_fallback(rows, stats, n)
     enriched = state.enriched()
