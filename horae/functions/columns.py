@@ -146,6 +146,11 @@ def missing_to_null(c: ColumnOrName) -> Column:
     return F.when(~s.isin(*MISSING_TOKENS), s)
 
 
+def fill_missing(*cols: ColumnOrName) -> Column:
+    """The first value that is neither NULL nor NaN."""
+    return F.coalesce(*[nan_to_null(c) for c in cols])
+
+
 def clamp(c: ColumnOrName, lo: float, hi: float) -> Column:
     """Limit a measure to [lo, hi]; NULL and NaN give NULL."""
     x = nan_to_null(c)

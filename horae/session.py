@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest row count a side may have to be broadcast in a join. Hourly
-# statistics hold one row per hour, so a 10-year span is about 88k rows.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# statistics hold one row per hour (about 60 bytes), so 500k rows cover 57
+# years in about 30 MB, cheap to ship to every executor.
+DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

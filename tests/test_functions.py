@@ -84,3 +84,8 @@ def test_parse_number(spark):
     vals = ["1", "2.50", "1.123097e+02", "-3", "abc", "1e", "", None, "inf"]
     df = spark.createDataFrame([(v,) for v in vals], "s string")
     assert [r[0] for r in df.select(X.parse_number("s")).collect()] == [1.0, 2.5, 112.3097, -3.0, None, None, None, None, None]
+
+
+def test_fill_missing(spark):
+    df = spark.createDataFrame([(None, 2.0, 3.0), (float("nan"), None, 4.0), (1.0, 2.0, 3.0)], "a double, b double, c double")
+    assert [r[0] for r in df.select(X.fill_missing("a", "b", "c")).collect()] == [2.0, 4.0, 1.0]
