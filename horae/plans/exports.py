@@ -147,7 +147,7 @@ def sink_by_format(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -
 def _batched(spark: SparkSession, tables_dir: str, fmt: str) -> DataFrame:
     target = scratch_path(spark, f"batched-{fmt}")
     checkpoint = scratch_path(spark, f"batched-{fmt}-progress")
-    export_in_batches(read_table(spark, tables_dir, "readings"), target, fmt, checkpoint, batch_rows=1000)
+    export_in_batches(read_table(spark, tables_dir, "readings"), target, fmt, checkpoint, batch_rows=1000, stable_input=True)
     return read_batches(spark, target, fmt, READINGS_SCHEMA)
 
 

@@ -82,15 +82,21 @@ def export_in_batches(
     batch_rows: int = 1000,
     batches_per_job: int = 1000,
     max_jobs: int | None = None,
+    stable_input: bool = False,
 ) -> bool:
     """Copy ``df`` into ``target`` batch by batch; return True when every batch is written.
 
     ``max_jobs`` bounds the groups written in this call (a caller may stop
     early and call again later; the export resumes from ``checkpoint``).
+    Batch numbers must not change between jobs: a plain file scan numbers
+    its rows the same way every time (pass ``stable_input=True``); any other
+    input is first checkpointed with its numbers.
     """
     fmt = check_format(fmt)
     spark = df.sparkSession
-    numbered = number_batches(df, batch_rows).checkpoint()
+    numbered = number_batches(df, batch_rows)
+    if not stable_input:
+        numbered = numbered.checkpoint()
     total = numbered.agg(F.max(BATCH_COLUMN)).first()[0]
     total = 0 if total is None else int(total) + 1
     done, recorded_total = _progress(spark, checkpoint)

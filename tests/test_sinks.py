@@ -69,3 +69,13 @@ def test_etl_job_stages(spark, small_dir, scratch, stage, fmt):
     assert rows.count() > 0
     with pytest.raises(ValueError):
         etl_job(read_readings(spark, small_dir), "reshape", fmt, f"{scratch}/x")
+
+
+def test_batched_export_of_a_file_scan_without_copy(spark, small_dir, scratch):
+    src = spark.read.parquet(f"{small_dir}/readings.parquet")
+    calls = 0
+    while not export_in_batches(src, f"{scratch}/t", "parquet", f"{scratch}/ck", batch_rows=500, batches_per_job=3, max_jobs=1, stable_input=True):
+        calls += 1
+    back = read_batches(spark, f"{scratch}/t", "parquet", SCHEMA)
+    assert calls >= 2 and back.count() == src.count()
+    assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
