@@ -74,7 +74,7 @@ def test_etl_job_stages(spark, small_dir, scratch, stage, fmt):
 def test_batched_export_of_a_file_scan_without_copy(spark, small_dir, scratch):
     src = spark.read.parquet(f"{small_dir}/readings.parquet")
     calls = 0
-    while not export_in_batches(src, f"{scratch}/t", "parquet", f"{scratch}/ck", batch_rows=500, batches_per_job=3, max_jobs=1, stable_input=True):
+    while not export_in_batches(src, f"{scratch}/t", "parquet", f"{scratch}/ck", batch_rows=300, batches_per_job=2, max_jobs=1, stable_input=True):
         calls += 1
     back = read_batches(spark, f"{scratch}/t", "parquet", SCHEMA)
     assert calls >= 2 and back.count() == src.count()
