@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from horae.operators import cleaning as C
 from horae.plans.pipeline import enrich_nearest_hour, hourly_stats_of
 from horae.plans.tables import read_readings, read_table
-from horae.session import materialize, scratch_path
+from horae.session import ScratchSpace, materialize, scratch_path
 from horae.sinks.batches import export_in_batches, read_batches
 from horae.sinks.files import read_csv, write_csv, write_parquet
 from horae.sources.csv_records import records_from_lines
@@ -43,13 +43,22 @@ def export_parquet(rows: DataFrame, target: str) -> DataFrame:
     return rows.sparkSession.read.parquet(target)
 
 
+def _released(build, export, target: str, spark) -> DataFrame:
+    """Run ``export(build(scratch), target)``, then drop the job's intermediates."""
+    scratch = ScratchSpace(spark)
+    try:
+        return export(build(scratch), target)
+    finally:
+        scratch.release()
+
+
 def enrich_to_csv(records: DataFrame, target: str) -> DataFrame:
     readings = C.nan_as_null(records.select("column1", "column2", "column3", "column4"))
-    return export_csv(enrich_nearest_hour(readings), target)
+    return _released(lambda s: enrich_nearest_hour(readings, scratch=s), export_csv, target, records.sparkSession)
 
 
 def enrich_to_parquet(readings: DataFrame, target: str) -> DataFrame:
-    return export_parquet(enrich_nearest_hour(readings), target)
+    return _released(lambda s: enrich_nearest_hour(readings, scratch=s), export_parquet, target, readings.sparkSession)
 
 
 def clean_to_csv(records: DataFrame, target: str) -> DataFrame:
@@ -57,7 +66,7 @@ def clean_to_csv(records: DataFrame, target: str) -> DataFrame:
 
 
 def hourly_stats_to_parquet(readings: DataFrame, target: str) -> DataFrame:
-    return export_parquet(hourly_stats_of(readings), target)
+    return _released(lambda s: hourly_stats_of(readings, scratch=s), export_parquet, target, readings.sparkSession)
 
 
 STAGES = ("transform", "aggregate", "full")
@@ -75,12 +84,16 @@ def etl_job(readings: DataFrame, stage: str, fmt: str, uri: str) -> DataFrame:
     if stage == "transform":
         rows = C.clean(readings.select("column1", "column2", "column3", "column4"))
     elif stage == "aggregate":
-        rows = hourly_stats_of(readings)
+        return _released(lambda s: hourly_stats_of(readings, scratch=s), _exporter(fmt), uri, readings.sparkSession)
     elif stage == "full":
-        rows = enrich_nearest_hour(readings)
+        return _released(lambda s: enrich_nearest_hour(readings, scratch=s), _exporter(fmt), uri, readings.sparkSession)
     else:
         raise ValueError(f"unknown stage {stage!r}; choose transform, aggregate or full")
-    return export_csv(rows, uri) if fmt == "csv" else export_parquet(rows, uri)
+    return _exporter(fmt)(rows, uri)
+
+
+def _exporter(fmt: str):
+    return export_csv if fmt == "csv" else export_parquet
 
 
 def query_to_csv(run_query, query: str, target: str) -> DataFrame:

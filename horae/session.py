@@ -74,3 +74,28 @@ def spread(scan: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if scan.rdd.getNumPartitions() < target:
         return scan.repartition(target)
     return scan
+
+
+class ScratchSpace:
+    """Intermediate tables of one job, removed together when the job is done.
+
+    Paths are fresh names under the checkpoint folder, created by this
+    object; ``release`` deletes exactly those paths and nothing else.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def materialize(self, df: DataFrame, name: str = "table") -> DataFrame:
+        path = scratch_path(self.spark, name)
+        self.paths.append(path)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def release(self) -> None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        while self.paths:
+            path = jvm.org.apache.hadoop.fs.Path(self.paths.pop())
+            path.getFileSystem(conf).delete(path, True)

@@ -79,3 +79,16 @@ def test_batched_export_of_a_file_scan_without_copy(spark, small_dir, scratch):
     back = read_batches(spark, f"{scratch}/t", "parquet", SCHEMA)
     assert calls >= 2 and back.count() == src.count()
     assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+
+
+def test_export_job_releases_its_intermediates(spark, small_dir, scratch):
+    import glob
+
+    from horae.plans.exports import enrich_to_parquet
+    from horae.plans.tables import read_readings
+    from horae.session import checkpoint_dir
+
+    before = set(glob.glob(f"{checkpoint_dir(spark)}/clean-rows-*"))
+    rows = enrich_to_parquet(read_readings(spark, small_dir), f"{scratch}/out")
+    assert rows.count() > 0
+    assert set(glob.glob(f"{checkpoint_dir(spark)}/clean-rows-*")) == before
