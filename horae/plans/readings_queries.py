@@ -148,7 +148,12 @@ def _clean_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = H.with_hour(C.clean(read_readings(spark, tables_dir))).where(F.col("hour").isNotNull())
+    """Distinct labels per hour of cleaned readings.
+
+    A distinct count ignores how often a row repeats, so the full-row dedup
+    of the cleaning is skipped: one shuffle of (hour, label) pairs fewer.
+    """
+    rows = H.with_hour(C.clean_keep_duplicates(read_readings(spark, tables_dir))).where(F.col("hour").isNotNull())
     return H.distinct_label_counts(rows)
 
 
