@@ -36,12 +36,25 @@ READINGS = ("column1", "column2", "column3", "column4")
 NULL_DAY = "__null__"
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def ingest_csv(lines: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the CSV ingest stream; ``lines`` is a streaming (file_name, line_no, line) source."""
+    """Start the CSV ingest stream; ``lines`` is a streaming (file_name, line_no, line) source.
+
+    The dedup state holds every distinct row ever written, so a session
+    that names no state store gets Spark's RocksDB store (state on local
+    disk, snapshots in the checkpoint) instead of executor memory; a store
+    the session already names is kept.
+    """
+    spark = lines.sparkSession
     records = records_from_lines(lines)
     cleaned = C.clean_keep_duplicates(records.select(*READINGS)).dropDuplicates(list(READINGS))
     writer = cleaned.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    if not spark.conf.get(STATE_STORE_CONF, None):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
     return writer.outputMode("append").start()
 
 
