@@ -154,9 +154,22 @@ def _brute_scores(examples):
     return per, totals
 
 
-def test_metrics_match_brute_force_on_the_whole_table(spark, small_dir):
+@pytest.fixture(params=["small", "odd"])
+def text_dir(request, small_dir, data_dir):
+    import os
+
+    if request.param == "small":
+        return small_dir
+    odd = os.path.join(data_dir, "odd")
+    if not os.path.exists(os.path.join(odd, "eval_examples.parquet")):
+        pytest.skip("no odd tables")
+    return odd
+
+
+def test_metrics_match_brute_force_on_the_whole_table(spark, text_dir):
     from horae.plans import text_queries as Q
 
+    small_dir = text_dir
     pdf = spark.read.parquet(f"{small_dir}/eval_examples.parquet").toPandas()
     per, (num, den, c, r) = _brute_scores(pdf)
     got_b = {x.example_id: x.bleu for x in Q.bleu_by_example(spark, small_dir).collect()}
@@ -174,11 +187,12 @@ def test_metrics_match_brute_force_on_the_whole_table(spark, small_dir):
     assert (corpus.hyp_length, corpus.ref_length) == (c, r)
 
 
-def test_centroid_cosine_matches_numpy(spark, small_dir):
+def test_centroid_cosine_matches_numpy(spark, text_dir):
     import numpy as np
 
     from horae.plans import text_queries as Q
 
+    small_dir = text_dir
     pdf = spark.read.parquet(f"{small_dir}/eval_vectors.parquet").toPandas()
     pdf = pdf.drop_duplicates(subset=["example_id", "role", "ref_no"])
     want = {}
