@@ -75,19 +75,28 @@ def _initial_targets(summaries: DataFrame, keys) -> DataFrame:
 
 
 def _refine(long: DataFrame, big: DataFrame, keys, buckets: int, big_rows: int) -> DataFrame:
-    """One bucket round for the targets in ``big``; returns their narrowed ranges."""
+    """One bucket round for the targets in ``big``; returns their narrowed ranges.
+
+    Targets that share a range (the two middle ranks usually do) are
+    counted once: the values of each (group, measure, range) are bucketed by
+    one partial aggregation, and every target rank then picks its bucket
+    from the same counts.
+    """
     on = list(keys) + ["_m"]
-    rows = _join_on_keys(long, big.select(*on, "t", "k", "lo", "hi"), on, big_rows)
+    ranges = big.groupBy(*on, "lo", "hi").agg(F.collect_list(F.struct("t", "k")).alias("ranks"))
+    rows = _join_on_keys(long, ranges.drop("ranks"), on, big_rows)
     rows = rows.where((F.col("_x") >= F.col("lo")) & (F.col("_x") <= F.col("hi")))
     # Halving both sides keeps the width finite for values near the double limits.
     scaled = (F.col("_x") / 2 - F.col("lo") / 2) / (F.col("hi") / 2 - F.col("lo") / 2)
     bucket = F.least(F.lit(buckets - 1), F.floor(scaled * buckets)).cast("int")
-    counts = rows.groupBy(*on, "t", "k", bucket.alias("_b")).agg(
+    counts = rows.groupBy(*on, "lo", "hi", bucket.alias("_b")).agg(
         F.count(F.lit(1)).alias("c"), F.min("_x").alias("blo"), F.max("_x").alias("bhi")
     )
-    w = Window.partitionBy(*on, "t").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy(*on, "lo", "hi").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counts = counts.withColumn("_cum", F.sum("c").over(w))
-    hit = counts.where((F.col("_cum") - F.col("c") <= F.col("k")) & (F.col("k") < F.col("_cum")))
+    with_ranks = _join_on_keys(counts, ranges, on + ["lo", "hi"], big_rows)
+    picked = with_ranks.select(*on, "c", "blo", "bhi", "_cum", F.inline("ranks"))
+    hit = picked.where((F.col("_cum") - F.col("c") <= F.col("k")) & (F.col("k") < F.col("_cum")))
     return hit.select(
         *on, "t", (F.col("k") - (F.col("_cum") - F.col("c"))).alias("k"),
         F.col("blo").alias("lo"), F.col("bhi").alias("hi"), F.col("c").alias("cnt"),
