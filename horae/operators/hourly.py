@@ -122,11 +122,11 @@ def hourly_stats_approx(clean_rows: DataFrame) -> DataFrame:
     )
 
 
-def hourly_stats_sql(raw_rows: DataFrame) -> DataFrame:
+def hourly_stats_sql(raw_rows: DataFrame, row_bound: int | None = None) -> DataFrame:
     """Per-hour statistics of uncleaned rows under database names, with a
     NULL-time group, sorted by hour with NULL last."""
     rows = with_hour(raw_rows, name="hour_column4")
-    stats = hourly_table(rows, key="hour_column4", null_safe=True)
+    stats = hourly_table(rows, key="hour_column4", null_safe=True, row_bound=row_bound)
     return stats.select(
         "hour_column4",
         F.col("unique_values_count").alias("unique_column3_count"),

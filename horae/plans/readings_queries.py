@@ -198,7 +198,9 @@ def hourly_stats_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_stats_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return H.hourly_stats_sql(read_readings(spark, tables_dir))
+    raw = read_readings(spark, tables_dir)
+    # A Parquet row count comes from file footers, so the size bound is cheap.
+    return H.hourly_stats_sql(raw, row_bound=raw.count())
 
 
 HOURLY_STATS_SQL_SQL = f"""WITH {READINGS_CTE}
