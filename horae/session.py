@@ -20,12 +20,22 @@ DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set once if it is missing."""
+    """The shared checkpoint folder of the session, set once if it is missing.
+
+    ``spark.checkpoint.dir`` is read from the session; only a session that
+    lacks it (a local test) gets a fresh folder of its own. The context's
+    RDD checkpoint folder is set only when it has none yet, since each
+    setting creates a new subfolder.
+    """
     conf = spark.conf.get("spark.checkpoint.dir", None)
+    context_dir = spark.sparkContext._jsc.getCheckpointDir()
+    if not conf and context_dir.isPresent():
+        conf = context_dir.get()
     if not conf:
         conf = tempfile.mkdtemp(prefix="horae-checkpoint-")
         spark.conf.set("spark.checkpoint.dir", conf)
-    spark.sparkContext.setCheckpointDir(conf)
+    if not context_dir.isPresent():
+        spark.sparkContext.setCheckpointDir(conf)
     return conf
 
 
