@@ -189,3 +189,10 @@ def profile_ci_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return profile_ci(spark, tables_dir, percent=95.0, method="t")
 
+
+def profile_ci_bootstrap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The profile interval job with the percentile bootstrap (1,000 replicates)."""
+    from horae.plans.csv_queries import profile_ci
+
+    return profile_ci(spark, tables_dir, percent=95.0, method="bootstrap")
+
