@@ -36,6 +36,7 @@ class _Session:
 
 
 def test_url_and_properties_keep_credentials_out_of_the_url():
+    # Host, user and password are made up for the test.
     url = jdbc.jdbc_url("db.example", 5432, "readings_db")
     props = jdbc.connection_properties("user1", "made-up-secret", fetch_size=1000)
     assert url == "jdbc:postgresql://db.example:5432/readings_db"
@@ -68,6 +69,7 @@ def test_column_read_selects_one_column():
 
 
 def test_batched_read_uses_one_connection_and_fetch_size():
+    # The credentials are made up for the test.
     s = _Session()
     jdbc.read_batched(s, "h", 5432, "d", "u", "made-up-secret", "readings", fetch_size=1000)
     call = s.log[0]
