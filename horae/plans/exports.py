@@ -108,18 +108,22 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_enrich_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearest-hour enrichment of the CSV records, written as CSV."""
     return enrich_to_csv(_records(spark, tables_dir), scratch_path(spark, "csv-enrich-export"))
 
 
 def db_enrich_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearest-hour enrichment of the readings table, written as Parquet."""
     return enrich_to_parquet(read_readings(spark, tables_dir), scratch_path(spark, "db-enrich-export"))
 
 
 def csv_clean_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default-cleaned CSV records, written as CSV."""
     return clean_to_csv(_records(spark, tables_dir), scratch_path(spark, "csv-clean-export"))
 
 
 def db_hourly_stats_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly statistics of the readings table, written as Parquet."""
     return hourly_stats_to_parquet(read_readings(spark, tables_dir), scratch_path(spark, "db-hourly-stats-export"))
 
 
@@ -138,18 +142,21 @@ def export_cleaned_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sink_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The readings table written as CSV and read back."""
     target = scratch_path(spark, "sink-csv")
     write_csv(read_table(spark, tables_dir, "readings"), target)
     return read_csv(spark, target, READINGS_SCHEMA)
 
 
 def sink_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The readings table written as Parquet and read back."""
     target = scratch_path(spark, "sink-parquet")
     write_parquet(read_table(spark, tables_dir, "readings"), target)
     return spark.read.parquet(target)
 
 
 def sink_by_format(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The readings table written in a chosen format and read back."""
     from horae.sinks.files import read_by_format, write_by_format
 
     target = scratch_path(spark, f"sink-{fmt}")
@@ -165,26 +172,31 @@ def _batched(spark: SparkSession, tables_dir: str, fmt: str) -> DataFrame:
 
 
 def batched_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The readings table copied batch by batch into CSV folders, read back."""
     return _batched(spark, tables_dir, "csv")
 
 
 def batched_parquet_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The readings table copied batch by batch into Parquet folders, read back."""
     return _batched(spark, tables_dir, "parquet")
 
 
 def profile_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Histogram job over the CSV column1."""
     from horae.plans.csv_queries import profile_histogram
 
     return profile_histogram(spark, tables_dir)
 
 
 def profile_moments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moments job over the CSV column1."""
     from horae.plans.csv_queries import profile_moments
 
     return profile_moments(spark, tables_dir)
 
 
 def profile_ci_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """t interval job for the mean of the CSV column2."""
     from horae.plans.csv_queries import profile_ci
 
     return profile_ci(spark, tables_dir, percent=95.0, method="t")

@@ -46,6 +46,7 @@ GROUP BY b."column", b.bin, b.e0, b.e1"""
 
 
 def column_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minimum and maximum of each measure."""
     return P.column_range(read_raw_readings(spark, tables_dir))
 
 
@@ -54,6 +55,7 @@ SELECT "column", min(x) AS min_value, max(x) AS max_value FROM v GROUP BY 1"""
 
 
 def histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten equal-width bins of each measure over its range, empty bins kept."""
     return P.histogram(read_raw_readings(spark, tables_dir)).drop("n")
 
 
@@ -61,6 +63,7 @@ HISTOGRAM_SQL = f"""SELECT "column", bin, bin_lo, bin_hi, count FROM ({histogram
 
 
 def histogram_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Histogram bins of each measure with centres and percents."""
     return P.histogram_percent(read_raw_readings(spark, tables_dir))
 
 
@@ -70,6 +73,7 @@ FROM ({histogram_sql(10)})"""
 
 
 def moments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, sample std, skewness and excess kurtosis of each measure."""
     return P.moments(read_raw_readings(spark, tables_dir))
 
 
@@ -87,34 +91,42 @@ FROM c"""
 
 
 def ci_t(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Student t 95% interval for the mean of each measure."""
     return I.ci_t(read_raw_readings(spark, tables_dir), level=0.95)
 
 
 def bootstrap_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """1,000 Poisson-bootstrap replicate means of each measure."""
     return I.bootstrap_means(read_raw_readings(spark, tables_dir, spread_out=True), replicates=1000)
 
 
 def ci_bootstrap_percentile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percentile bootstrap 95% interval for each measure's mean."""
     return I.ci_bootstrap(read_raw_readings(spark, tables_dir, spread_out=True), "percentile", level=0.95, replicates=1000)
 
 
 def ci_bootstrap_basic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Basic (reflected) bootstrap 95% interval for each measure's mean."""
     return I.ci_bootstrap(read_raw_readings(spark, tables_dir, spread_out=True), "basic", level=0.95, replicates=1000)
 
 
 def ci_bootstrap_bc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bias-corrected bootstrap 95% interval for each measure's mean."""
     return I.ci_bootstrap(read_raw_readings(spark, tables_dir, spread_out=True), "bc", level=0.95, replicates=1000)
 
 
 def ci_bootstrap_auto(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bootstrap interval whose method follows each measure's shape (10,000 replicates)."""
     return I.ci_bootstrap_auto(read_raw_readings(spark, tables_dir, spread_out=True), level=0.95, replicates=10000)
 
 
 def ci_by_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """t interval for near-normal measures, percentile bootstrap otherwise."""
     return I.ci_by_shape(read_raw_readings(spark, tables_dir, spread_out=True), level=0.95, replicates=1000)
 
 
 def density_vs_laplace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """50-bin density histogram of column2 beside a Laplace(80, 20) density."""
     return P.density_vs_laplace(read_raw_readings(spark, tables_dir), "column2", bins=50, loc=80.0, scale=20.0)
 
 
@@ -127,6 +139,7 @@ FROM ({histogram_sql(50, _COLUMN2_ONLY)})"""
 
 
 def histogram_kde(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaussian kernel density of each measure on a 200-point grid."""
     return P.histogram_kde(read_raw_readings(spark, tables_dir), points=200, bins=50)
 
 
@@ -152,16 +165,20 @@ def measure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_distributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maximum-likelihood fits of six families to each measure."""
     return D.fit_distributions(read_raw_readings(spark, tables_dir))
 
 
 def ks_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """KS test of each measure against its fitted normal and exponential laws."""
     return D.ks_test(read_raw_readings(spark, tables_dir))
 
 
 def best_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per measure, the fitted family with the highest KS p-value."""
     return D.best_fit(read_raw_readings(spark, tables_dir))
 
 
 def fitted_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Central 95% range of each measure under its best-fitting family."""
     return D.fitted_interval(read_raw_readings(spark, tables_dir), level=0.95)

@@ -38,6 +38,7 @@ READINGS = ("column1", "column2", "column3", "column4")
 # ---------------------------------------------------------------- row filters
 
 def drop_blank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings whose label is not NULL, empty or white space only."""
     return C.drop_blank(read_readings(spark, tables_dir))
 
 
@@ -45,6 +46,7 @@ DROP_BLANK_SQL = f"WITH {READINGS_CTE} SELECT * FROM r WHERE NOT ({IS_BLANK})"
 
 
 def drop_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings whose label is neither NULL nor ''; white-space labels stay."""
     return C.drop_empty(read_readings(spark, tables_dir))
 
 
@@ -52,6 +54,7 @@ DROP_EMPTY_SQL = f"WITH {READINGS_CTE} SELECT * FROM r WHERE column3 IS NOT NULL
 
 
 def exclude_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings outside 01:00-02:59; rows without a time stay."""
     return C.exclude_hours(read_readings(spark, tables_dir), keep_null_times=True)
 
 
@@ -59,6 +62,7 @@ EXCLUDE_HOURS_SQL = f"WITH {READINGS_CTE} SELECT * FROM r WHERE {NOT_EXCLUDED_HO
 
 
 def exclude_hours_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings with a time outside 01:00-02:59; rows without a time go."""
     return C.exclude_hours(read_readings(spark, tables_dir), keep_null_times=False)
 
 
@@ -68,6 +72,7 @@ EXCLUDE_HOURS_SQL_SQL = (
 
 
 def blank_without_digit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading, its label set to '' unless it holds a Unicode digit."""
     return C.blank_without_digit(read_readings(spark, tables_dir))
 
 
@@ -78,6 +83,7 @@ SELECT column1, column2, CASE WHEN {HAS_DIGIT} THEN column3 ELSE '' END AS colum
 # ------------------------------------------------------------------ cleaning
 
 def clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings after the default cleaning, repeated rows removed."""
     return C.clean(read_readings(spark, tables_dir))
 
 
@@ -85,6 +91,7 @@ CLEAN_SQL = f"WITH {READINGS_CTE}, {CLEAN_CTE} SELECT * FROM c"
 
 
 def clean_keep_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings after the default cleaning, with their multiplicity."""
     return C.clean_keep_duplicates(read_readings(spark, tables_dir))
 
 
@@ -92,6 +99,7 @@ CLEAN_KEEP_DUPLICATES_SQL = f"WITH {READINGS_CTE}, {CLEAN_KEEP_CTE} SELECT * FRO
 
 
 def clean_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default-cleaned distinct readings with their hour attached."""
     return C.clean_by_hour(read_readings(spark, tables_dir))
 
 
@@ -99,6 +107,7 @@ CLEAN_BY_HOUR_SQL = f"WITH {READINGS_CTE}, {CLEAN_CTE} SELECT *, date_trunc('hou
 
 
 def clean_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings after the database-style cleaning, then distinct."""
     return C.clean_sql(read_readings(spark, tables_dir))
 
 
@@ -109,6 +118,7 @@ WHERE column3 IS NOT NULL AND column3 <> '' AND column4 IS NOT NULL AND hour(col
 
 
 def clean_sql_dedup_first(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Database-style cleaning of the distinct raw readings; later repeats stay."""
     return C.clean_sql_dedup_first(read_readings(spark, tables_dir))
 
 
@@ -116,6 +126,7 @@ CLEAN_SQL_DEDUP_FIRST_SQL = f"WITH {READINGS_CTE}, {CLEAN_SQL_DEDUP_FIRST_CTE} S
 
 
 def dedup_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct readings, NULLs comparing equal."""
     return C.dedup_rows(read_readings(spark, tables_dir))
 
 
@@ -123,6 +134,7 @@ DEDUP_ROWS_SQL = f"WITH {READINGS_CTE} SELECT DISTINCT * FROM r"
 
 
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row counting what each default cleaning step removes or changes."""
     return C.cleaning_audit(read_readings(spark, tables_dir))
 
 
@@ -163,6 +175,7 @@ FROM c WHERE column4 IS NOT NULL GROUP BY 1"""
 
 
 def hourly_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean of each measure per hour of cleaned readings."""
     rows = H.with_hour(C.clean(read_readings(spark, tables_dir))).where(F.col("hour").isNotNull())
     return rows.groupBy("hour").agg(F.avg("column1").alias("mean_column1"), F.avg("column2").alias("mean_column2"))
 
@@ -173,6 +186,7 @@ FROM c WHERE column4 IS NOT NULL GROUP BY 1"""
 
 
 def hourly_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact interpolated median of each measure per hour of cleaned readings."""
     clean_rows = _clean_rows(spark, tables_dir)
     rows = H.with_hour(clean_rows).where(F.col("hour").isNotNull())
     stats = H.hourly_table(rows, row_bound=clean_rows.count())
@@ -185,6 +199,7 @@ FROM c WHERE column4 IS NOT NULL GROUP BY 1"""
 
 
 def hourly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct labels, means and exact medians per hour of cleaned readings."""
     from horae.plans.pipeline import hourly_stats_of
 
     return hourly_stats_of(read_readings(spark, tables_dir))
@@ -194,6 +209,7 @@ HOURLY_STATS_SQL = f"WITH {READINGS_CTE}, {CLEAN_CTE}, {STATS_CTE} SELECT * FROM
 
 
 def hourly_stats_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly statistics with sketch-based distinct counts and medians."""
     return H.hourly_stats_approx(C.clean(read_readings(spark, tables_dir)))
 
 
@@ -220,6 +236,7 @@ def _rows_and_stats(spark: SparkSession, tables_dir: str):
 
 
 def join_floor_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cleaned reading with the statistics of its own hour."""
     return H.join_floor_hour(*_rows_and_stats(spark, tables_dir))
 
 
@@ -231,6 +248,7 @@ FROM c LEFT JOIN s o ON o.hour = {BASE_HOUR}"""
 
 
 def join_nearest_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cleaned reading with the statistics of its nearest hour, NULL when absent."""
     return H.join_nearest_hour(*_rows_and_stats(spark, tables_dir))
 
 
@@ -240,6 +258,7 @@ FROM c LEFT JOIN s n ON n.hour = {NEAREST_HOUR}"""
 
 
 def join_nearest_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearest-hour statistics, falling back to the own hour when the nearest has no column1 mean."""
     return H.join_nearest_fallback(*_rows_and_stats(spark, tables_dir))
 
 
@@ -250,6 +269,7 @@ FROM c LEFT JOIN s n ON n.hour = {NEAREST_HOUR} LEFT JOIN s o ON o.hour = {BASE_
 
 
 def join_nearest_existing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearest-hour statistics when that hour has a row, else the own hour's."""
     return H.join_nearest_existing(*_rows_and_stats(spark, tables_dir))
 
 
@@ -260,6 +280,7 @@ FROM c LEFT JOIN s n ON n.hour = {NEAREST_HOUR} LEFT JOIN s o ON o.hour = {BASE_
 
 
 def join_nearest_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearest-hour statistics with each missing statistic filled from the own hour."""
     return H.join_nearest_fill(*_rows_and_stats(spark, tables_dir))
 
 
@@ -291,6 +312,7 @@ ENRICH_NEAREST_HOUR_SQL = JOIN_NEAREST_FALLBACK_SQL
 # ------------------------------------------------------ database-style jobs
 
 def sql_enrich_own_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Database-style cleaned rows with their own hour's statistics."""
     from horae.plans.pipeline import sql_enrich
 
     return sql_enrich(read_readings(spark, tables_dir), "own")
@@ -305,6 +327,7 @@ FROM t LEFT JOIN a ON date_trunc('hour', t.column4) = a.hour_column4"""
 
 
 def sql_enrich_nearest_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Database-style cleaned rows with their nearest hour's statistics, NULL when absent."""
     from horae.plans.pipeline import sql_enrich
 
     return sql_enrich(read_readings(spark, tables_dir), "nearest")
@@ -316,6 +339,7 @@ FROM t LEFT JOIN a ON date_trunc('hour', t.column4 + INTERVAL 30 MINUTE) = a.hou
 
 
 def sql_enrich_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Database-style cleaned rows with nearest-hour statistics, else own-hour ones."""
     from horae.plans.pipeline import sql_enrich
 
     return sql_enrich(read_readings(spark, tables_dir), "fallback")
@@ -332,6 +356,7 @@ FROM j LEFT JOIN a ON j.adjusted_hour = a.hour_column4"""
 # ------------------------------------------------------------ column helpers
 
 def format_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reading's time as colon-fraction text with milliseconds."""
     df = read_raw_readings(spark, tables_dir)
     return df.select("column4", X.format_colon_timestamp("column4").alias("time_text"))
 
@@ -340,6 +365,7 @@ FORMAT_TIMESTAMP_SQL = "SELECT column4, strftime(column4, '%Y-%m-%d %H:%M:%S:%g'
 
 
 def time_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hour of day and minute of hour of each reading's time."""
     df = read_raw_readings(spark, tables_dir)
     return df.select("column4", X.hour_of_day("column4").alias("hour"), X.minute_of_hour("column4").alias("minute"))
 
@@ -348,6 +374,7 @@ TIME_PARTS_SQL = "SELECT column4, hour(column4)::INTEGER AS hour, minute(column4
 
 
 def floor_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reading's time truncated to its hour."""
     df = read_raw_readings(spark, tables_dir)
     return df.select("column4", X.floor_hour("column4").alias("hour"))
 
@@ -356,6 +383,7 @@ FLOOR_HOUR_SQL = "SELECT column4, date_trunc('hour', column4) AS hour FROM readi
 
 
 def next_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reading's time plus one hour."""
     df = read_raw_readings(spark, tables_dir)
     return df.select("column4", X.next_hour("column4").alias("plus_hour"))
 
@@ -364,6 +392,7 @@ NEXT_HOUR_SQL = "SELECT column4, column4 + INTERVAL 1 HOUR AS plus_hour FROM rea
 
 
 def round_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reading's time rounded to the nearest hour, half past going up."""
     df = read_raw_readings(spark, tables_dir)
     return df.select("column4", X.round_hour("column4").alias("nearest_hour"))
 
@@ -372,6 +401,7 @@ ROUND_HOUR_SQL = "SELECT column4, date_trunc('hour', column4 + INTERVAL 30 MINUT
 
 
 def contains_digit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each label holds a Unicode digit and whether it holds 0-9."""
     df = read_raw_readings(spark, tables_dir)
     return df.select(
         "column3",
@@ -387,6 +417,7 @@ FROM readings"""
 
 
 def clamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """column1 limited to [25, 135]."""
     df = read_raw_readings(spark, tables_dir)
     return df.select("column1", X.clamp("column1", 25.0, 135.0).alias("clamped"))
 

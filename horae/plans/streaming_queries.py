@@ -28,6 +28,7 @@ def _stream(spark: SparkSession, tables_dir: str, table: str, schema: str) -> Da
 
 
 def stream_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CSV lines ingested as a stream: parsed, cleaned, deduplicated across batches."""
     target = scratch_path(spark, "stream-csv-ingest")
     query = ingest_csv(_stream(spark, tables_dir, "csv_lines", LINES_SCHEMA), target, scratch_path(spark, "stream-csv-ingest-ck"))
     query.awaitTermination()
@@ -42,14 +43,17 @@ def _hourly_state(spark: SparkSession, tables_dir: str, enrich: bool) -> HourlyS
 
 
 def stream_hourly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly statistics kept current over the readings stream."""
     return _hourly_state(spark, tables_dir, enrich=False).stats()
 
 
 def stream_enrich_nearest_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearest-hour enrichment kept current over the readings stream."""
     return _hourly_state(spark, tables_dir, enrich=True).enriched()
 
 
 def stream_hourly_stats_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly statistics closed two hours after each hour ends."""
     target = scratch_path(spark, "stream-watermark")
     stats = hourly_stats_watermarked(_stream(spark, tables_dir, "readings", READINGS_SCHEMA), lateness="2 hours")
     query = (

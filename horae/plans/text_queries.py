@@ -14,26 +14,32 @@ def _examples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bleu_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corpus BLEU-4 of all hypotheses."""
     return T.bleu_corpus(_examples(spark, tables_dir))
 
 
 def bleu_by_example(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentence BLEU-4 of each hypothesis."""
     return T.bleu_by_example(_examples(spark, tables_dir))
 
 
 def rouge1(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unigram-overlap F1 of each hypothesis, averaged over its references."""
     return T.rouge1(_examples(spark, tables_dir))
 
 
 def rouge_l(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest-common-subsequence F1 of each hypothesis, averaged over its references."""
     return T.rouge_l(_examples(spark, tables_dir))
 
 
 def centroid_cosine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cosine of each hypothesis embedding with its references' mean embedding."""
     return T.centroid_cosine(read_table(spark, tables_dir, "eval_vectors"))
 
 
 def combined_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corpus means of the text metrics and their weighted sum."""
     ex = _examples(spark, tables_dir)
     per_metric = {
         "bleu": T.bleu_by_example(ex).select(F.col("bleu").alias("score")),
