@@ -6,11 +6,22 @@ unless it says otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from horae.llm import licenses
+from horae.llm import decontamination, exact_copies, licenses, near_copies, packing, token_files, toxicity
+from horae.llm.tokens import read_vocabulary
 from horae.plans.tables import read_table
+from horae.session import scratch_path
+
+SEQUENCE_TOKENS = 4096
+
+
+def word_vocabulary() -> str:
+    """The word vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
+    return read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 def joined_labels(matches: Column) -> Column:
@@ -39,3 +50,50 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
         (most / (most + 1.0)).cast("double").alias("score"),
         every.alias("matches"),
     )
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of documents that repeat a benchmark item: one row for each document and item."""
+    docs, benchmark = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    return decontamination.find_passages(docs, benchmark).drop("text_hash")
+
+
+def coded_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's token ids lie in the token files written from all documents, and their checksum."""
+    path = scratch_path(spark, "token-files")
+    token_files.write_token_files(read_table(spark, tables_dir, "documents"), word_vocabulary(), path)
+    ids = token_files.read_token_files(spark, path)
+    return ids.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents have equal texts, and which of them stays: that with the largest ``doc_id``."""
+    found = exact_copies.find_copies(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is labelled toxic, with its toxic passages.
+
+    ``held_out`` marks the documents whose labels the model hasn't seen.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    model = toxicity.train_toxicity(docs, read_table(spark, tables_dir, "labels"))
+    judged = docs.select("doc_id", toxicity.toxicity(F.col("text"), model).alias("found"))
+    return judged.select(
+        "doc_id",
+        toxicity.is_held_out(F.col("doc_id")).alias("held_out"),
+        "found.score",
+        (F.col("found.score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        "found.passages",
+    )
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents' tokens packed into training sequences: one row for each piece of a document."""
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), word_vocabulary(), SEQUENCE_TOKENS)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of similar documents that each belongs to, and its number of links."""
+    return near_copies.join_near(read_table(spark, tables_dir, "documents"))
