@@ -40,8 +40,13 @@ def text_words(text: Column) -> Column:
 
 def shingles(words: Column) -> Column:
     """A 64-bit hash for each place where five words stand; none for shorter texts."""
-    places = F.when(F.size(words) >= WORDS, F.sequence(F.lit(1), F.size(words) - (WORDS - 1))).otherwise(F.array().cast("array<int>"))
-    return F.transform(places, lambda at: F.xxhash64(F.slice(words, at, WORDS)))
+
+    def hashed(words: Column) -> Column:
+        places = F.when(F.size(words) >= WORDS, F.sequence(F.lit(1), F.size(words) - (WORDS - 1))).otherwise(F.array().cast("array<int>"))
+        return F.transform(places, lambda at: F.xxhash64(F.slice(words, at, WORDS)))
+
+    # As the variable of a function, the words are split once and not for each place.
+    return F.transform(F.array(words), hashed)[0]
 
 
 def weighted(passages: DataFrame) -> DataFrame:
