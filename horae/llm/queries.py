@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from horae.llm import decontamination, exact_copies, licenses, near_copies, packing, token_files, toxicity
+from horae.llm import archives, decontamination, exact_copies, licenses, near_copies, packing, personal_data, quality, token_files, toxicity
 from horae.llm.tokens import read_vocabulary
 from horae.plans.tables import read_table
 from horae.session import scratch_path
@@ -97,3 +97,28 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of similar documents that each belongs to, and its number of links."""
     return near_copies.join_near(read_table(spark, tables_dir, "documents"))
+
+
+def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is good text, learned from heuristics and no labels; ``kept`` from one half up."""
+    docs = read_table(spark, tables_dir, "documents")
+    judged = docs.select("doc_id", quality.quality(F.col("text"), quality.train_quality(docs)).alias("score"))
+    return judged.select("doc_id", "score", (F.col("score") >= 0.5).alias("kept"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each page stands in the archives written from all pages: in full, or as a revisit of an equal one."""
+    path = scratch_path(spark, "archives")
+    archives.write_archives(read_table(spark, tables_dir, "pages"), path)
+    found = archives.resolved_heads(archives.read_archives(spark, path))
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds personal data: ``spans`` lists all as kind:start:end."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = docs.select("doc_id", personal_data.personal_data(F.col("text"), personal_data.train_tagger(docs)).alias("found"))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    kinds = F.transform("found.base", lambda x: x["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined(F.col("found.base")), 256).alias("base_sha256"), joined(F.col("found.every")).alias("spans"))
