@@ -124,14 +124,12 @@ def parse_colon_timestamp(c: ColumnOrName) -> Column:
     return F.when(fits & (part(6).cast("int") < 60), stamp)
 
 
-def to_timestamp_ntz(c: ColumnOrName) -> Column:
-    """Timestamps pass through as ``timestamp_ntz``; text is parsed by the colon format."""
-    return parse_colon_timestamp(c)
-
-
 def format_colon_timestamp(c: ColumnOrName) -> Column:
     """``yyyy-MM-dd HH:mm:ss:SSS``; sub-millisecond digits are cut, not rounded."""
-    return F.date_format(_col(c), "yyyy-MM-dd HH:mm:ss:SSS")
+    # As text, a zone-free time stays clear of the session's zone.
+    text = _col(c).cast("timestamp_ntz").cast("string")
+    fraction = F.when(F.contains(text, F.lit(".")), F.substring_index(text, ".", -1)).otherwise(F.lit(""))
+    return F.concat(F.substring_index(text, ".", 1), F.lit(":"), F.rpad(F.substring(fraction, 1, 3), 3, "0"))
 
 
 def parse_number(c: ColumnOrName) -> Column:

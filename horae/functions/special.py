@@ -53,96 +53,53 @@ def norm_ppf(p: float) -> float:
     return x
 
 
-def _betacf(a, b, x, iterations=300):
-    """Continued fraction of the incomplete beta function (modified Lentz), vectorized in x."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = np.ones_like(x)
-    d = 1.0 - qab * x / qap
-    d = np.where(np.abs(d) < tiny, tiny, d)
-    d = 1.0 / d
-    h = d.copy()
-    for m in range(1, iterations + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < tiny, tiny, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < tiny, tiny, c)
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < tiny, tiny, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < tiny, tiny, c)
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if np.all(np.abs(delta - 1.0) < 1e-15):
-            break
-    return h
+def _beta_series(a, b, x):
+    """1 + sum of (a+b)...(a+b+n) / ((a+1)...(a+1+n)) x^(n+1): all terms are positive."""
+    term, total, n = np.ones_like(x), np.ones_like(x), 0
+    while np.any(term > total * 1e-17):
+        term = term * x * ((a + b + n) / (a + 1.0 + n))
+        total, n = total + term, n + 1
+    return total
 
 
 def betainc(a: float, b: float, x):
-    """Regularized incomplete beta I_x(a, b), vectorized in x."""
+    """Regularized incomplete beta I_x(a, b), vectorized in x.
+
+    I_x(a, b) = x^a (1 - x)^b / (a B(a, b)) times the series above, taken from the
+    side of the mean where it falls fast.
+    """
     x = np.clip(np.asarray(x, dtype=float), 0.0, 1.0)
-    out = np.empty_like(x)
-    lbeta = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-    inner = (x > 0.0) & (x < 1.0)
-    xi = x[inner]
-    front = np.exp(lbeta + a * np.log(xi) + b * np.log1p(-xi))
-    direct = xi < (a + 1.0) / (a + b + 2.0)
-    res = np.empty_like(xi)
-    if np.any(direct):
-        res[direct] = front[direct] * _betacf(a, b, xi[direct]) / a
-    if np.any(~direct):
-        res[~direct] = 1.0 - front[~direct] * _betacf(b, a, 1.0 - xi[~direct]) / b
-    out[inner] = res
-    out[x <= 0.0] = 0.0
-    out[x >= 1.0] = 1.0
+    flip = x > a / (a + b)
+    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+    out = np.where(x >= 1.0, 1.0, 0.0)
+    for side, p, q in ((~flip, a, b), (flip, b, a)):
+        own = side & (x > 0.0) & (x < 1.0)
+        y = x[own] if p is a and side is not flip else 1.0 - x[own]
+        part = np.exp(p * np.log(y) + q * np.log1p(-y) - log_beta) / p * _beta_series(p, q, y)
+        out[own] = 1.0 - part if side is flip else part
     return out
 
 
 def gammainc(a: float, x):
-    """Regularized lower incomplete gamma P(a, x), vectorized in x."""
+    """Regularized lower incomplete gamma P(a, x), vectorized in x.
+
+    Up to the mean, by the series of positive terms x^n / ((a+1)...(a+n)); beyond
+    it, 1 - Q(a, x) by Legendre's continued fraction, from its far end backwards.
+    """
     x = np.maximum(np.asarray(x, dtype=float), 0.0)
-    out = np.zeros_like(x)
-    gln = math.lgamma(a)
-    series = (x > 0) & (x < a + 1.0)
-    if np.any(series):
-        xs = x[series]
-        ap = np.full_like(xs, a)
-        term = np.full_like(xs, 1.0 / a)
-        total = term.copy()
-        for _ in range(1000):
-            ap += 1.0
-            term *= xs / ap
-            total += term
-            if np.all(np.abs(term) < np.abs(total) * 1e-16):
-                break
-        out[series] = total * np.exp(-xs + a * np.log(xs) - gln)
-    frac = x >= a + 1.0
-    if np.any(frac):
-        xf = x[frac]
-        tiny = 1e-300
-        b = xf + 1.0 - a
-        c = np.full_like(xf, 1.0 / tiny)
-        d = 1.0 / b
-        h = d.copy()
-        for i in range(1, 1000):
-            an = -i * (i - a)
-            b += 2.0
-            d = an * d + b
-            d = np.where(np.abs(d) < tiny, tiny, d)
-            c = b + an / c
-            c = np.where(np.abs(c) < tiny, tiny, c)
-            d = 1.0 / d
-            delta = d * c
-            h *= delta
-            if np.all(np.abs(delta - 1.0) < 1e-15):
-                break
-        out[frac] = 1.0 - np.exp(-xf + a * np.log(xf) - gln) * h
+    out, log_gamma = np.zeros_like(x), math.lgamma(a)
+    low, high = (x > 0) & (x <= a + 1.0), x > a + 1.0
+    y = x[low]
+    term, total, n = np.ones_like(y), np.ones_like(y), 1
+    while np.any(term > total * 1e-17):
+        term = term * y / (a + n)
+        total, n = total + term, n + 1
+    out[low] = total * np.exp(a * np.log(y) - y - log_gamma) / a
+    y = x[high]
+    tail = np.zeros_like(y)
+    for k in range(200 + int(20 * math.sqrt(a)), 0, -1):
+        tail = k * (k - a) / (y + (2 * k + 1 - a) - tail)
+    out[high] = 1.0 - np.exp(a * np.log(y) - y - log_gamma) / (y + 1.0 - a - tail)
     return out
 
 

@@ -129,7 +129,7 @@ def bootstrap_means(df: DataFrame, columns=MEASURES, replicates: int = DEFAULT_R
     """
     columns = tuple(columns)
     xs = [F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c) for c in columns]
-    wide = df.select(*xs).where(F.coalesce(*[F.col(c).isNotNull() for c in columns]))
+    wide = df.select(*xs).where(F.coalesce(*columns).isNotNull())
     partial = wide.mapInPandas(
         _bootstrap_partition(replicates, seed, columns),
         "column string, replicate bigint, wx double, w double",

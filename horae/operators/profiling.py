@@ -154,12 +154,12 @@ def histogram_kde(df: DataFrame, columns=MEASURES, points: int = 200, bins: int
     far inside a 1e-3 relative tolerance, and the cost no longer grows with
     the row count. Each cell only reaches the grid points within
     ``KERNEL_REACH`` bandwidths, so no cell is paired with the whole grid. ``count_scale`` puts the curve on the count axis of a
-    ``bins``-bin histogram.
+    ``bins``-bin histogram. A column of equal values has no density (NULL).
     """
     s = column_summaries(df, columns).where(F.col("n") > 0)
     frame = s.select(
         "column", "n", "lo", "hi",
-        (F.col("std") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("h"),
+        F.nullif(F.col("std") * F.pow(F.col("n").cast("double"), F.lit(-0.2)), F.lit(0.0)).alias("h"),
     )
     values = long_values(df, columns).join(F.broadcast(frame), "column")
     width = F.col("hi") - F.col("lo")
@@ -168,7 +168,7 @@ def histogram_kde(df: DataFrame, columns=MEASURES, points: int = 200, bins: int
         F.count(F.lit(1)).alias("w"), F.avg("x").alias("xm")
     )
     cells = cells.join(F.broadcast(frame), "column")
-    step = (F.col("hi") - F.col("lo")) / F.lit(float(points - 1))
+    step = F.nullif(F.col("hi") - F.col("lo"), F.lit(0.0)) / F.lit(float(points - 1))
     reach = F.lit(KERNEL_REACH) * F.col("h")
     first = F.greatest(F.lit(0), F.ceil((F.col("xm") - reach - F.col("lo")) / step)).cast("int")
     last = F.least(F.lit(points - 1), F.floor((F.col("xm") + reach - F.col("lo")) / step)).cast("int")

@@ -21,6 +21,7 @@ Only per-group summaries (a few rows per group) are written between rounds.
 
 from __future__ import annotations
 
+import sys
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -86,9 +87,12 @@ def _refine(long: DataFrame, big: DataFrame, keys, buckets: int, big_rows: int)
     ranges = big.groupBy(*on, "lo", "hi").agg(F.collect_list(F.struct("t", "k")).alias("ranks"))
     rows = _join_on_keys(long, ranges.drop("ranks"), on, big_rows)
     rows = rows.where((F.col("_x") >= F.col("lo")) & (F.col("_x") <= F.col("hi")))
-    # Halving both sides keeps the width finite for values near the double limits.
-    scaled = (F.col("_x") / 2 - F.col("lo") / 2) / (F.col("hi") / 2 - F.col("lo") / 2)
-    bucket = F.least(F.lit(buckets - 1), F.floor(scaled * buckets)).cast("int")
+    # Halving both sides keeps the width finite for values near the double limits;
+    # infinite values have a bucket of their own at either end.
+    most = F.lit(sys.float_info.max)
+    lo, hi = F.greatest("lo", -most) / 2, F.least("hi", most) / 2
+    inner = F.least(F.lit(buckets - 1), F.floor((F.col("_x") / 2 - lo) / F.nullif(hi - lo, F.lit(0.0)) * buckets))
+    bucket = F.when(F.col("_x") > most, buckets).when(F.col("_x") < -most, -1).otherwise(F.coalesce(inner, F.lit(0))).cast("int")
     counts = rows.groupBy(*on, "lo", "hi", bucket.alias("_b")).agg(
         F.count(F.lit(1)).alias("c"), F.min("_x").alias("blo"), F.max("_x").alias("bhi")
     )
@@ -159,7 +163,7 @@ def exact_medians(
     picked = _select_ranks(long, spread, keys, target_rows).unionByName(constant)
     # Interpolate as Spark's and SQL's median do: lower + 0.5 * (upper - lower).
     pair = picked.groupBy(*keys, "_m").agg(F.min_by("v", "t").alias("_lo"), F.max_by("v", "t").alias("_hi"))
-    medians = pair.select(*keys, "_m", (F.col("_lo") + F.lit(0.5) * (F.col("_hi") - F.col("_lo"))).alias("median"))
+    medians = pair.select(*keys, "_m", F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).otherwise(F.col("_lo") + F.lit(0.5) * (F.col("_hi") - F.col("_lo"))).alias("median"))
     out = medians.groupBy(*keys).agg(*[
         F.max(F.when(F.col("_m") == i, F.col("median"))).alias(f"median_{v}") for i, v in enumerate(values)
     ])

@@ -20,14 +20,16 @@ from horae.sources.csv_records import records_from_lines
 READINGS_SCHEMA = "column1 double, column2 double, column3 string, column4 timestamp_ntz"
 
 # Database-style cleaning as one statement, to run where the data lives.
-CLEAN_QUERY_TEMPLATE = """SELECT DISTINCT
-    column1,
-    column2,
-    CASE WHEN column3 RLIKE '[0-9]' THEN column3 ELSE '' END AS column3,
-    column4
-FROM {table}
-WHERE column3 IS NOT NULL AND column3 <> ''
-  AND column4 IS NOT NULL AND EXTRACT(HOUR FROM column4) NOT BETWEEN 1 AND 2"""
+# Removing the digits changes a label that has any, in every SQL dialect.
+CLEAN_QUERY_TEMPLATE = """SELECT column1, column2, label AS column3, column4
+FROM (
+    SELECT column1, column2, column4, EXTRACT(HOUR FROM column4) AS day_hour,
+           CASE TRANSLATE(column3, '0123456789', '') WHEN column3 THEN '' ELSE column3 END AS label
+    FROM {table}
+    WHERE LENGTH(column3) > 0
+) AS labelled
+WHERE day_hour < 1 OR day_hour >= 3
+GROUP BY column1, column2, label, column4"""
 
 
 def export_csv(rows: DataFrame, target: str) -> DataFrame:
@@ -167,7 +169,7 @@ def sink_by_format(spark: SparkSession, tables_dir: str, fmt: str = "parquet") -
 def _batched(spark: SparkSession, tables_dir: str, fmt: str) -> DataFrame:
     target = scratch_path(spark, f"batched-{fmt}")
     checkpoint = scratch_path(spark, f"batched-{fmt}-progress")
-    export_in_batches(read_table(spark, tables_dir, "readings"), target, fmt, checkpoint, batch_rows=1000, stable_input=True)
+    export_in_batches(read_table(spark, tables_dir, "readings"), target, fmt, checkpoint, batch_rows=1000)
     return read_batches(spark, target, fmt, READINGS_SCHEMA)
 
 

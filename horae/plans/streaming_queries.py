@@ -18,13 +18,12 @@ READINGS_SCHEMA = "column1 double, column2 double, column3 string, column4 times
 
 
 def _stream(spark: SparkSession, tables_dir: str, table: str, schema: str) -> DataFrame:
-    """The table's files in the dataset folder as a file stream, one file per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(tables_dir)
-    )
+    """The table's files as a file stream, one file per micro-batch.
+
+    A table may be one file or a folder of files. The source takes a single
+    file only by a pattern, so the name is written as one that matches itself.
+    """
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{tables_dir.rstrip('/')}/{table}.parque[t]")
 
 
 def stream_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,14 +20,18 @@ row exactly once, however often the export was stopped.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from horae.session import broadcast_if_small
 from horae.sinks.files import CSV_WRITE_OPTIONS, check_format, read_by_format
 
 BATCH_COLUMN = "batch"
+JOB_COLUMN = "batch_job"
 
 
 def number_batches(df: DataFrame, batch_rows: int) -> DataFrame:
@@ -50,18 +54,19 @@ def number_batches(df: DataFrame, batch_rows: int) -> DataFrame:
     return numbered.withColumn(BATCH_COLUMN, F.floor(ordinal / batch_rows).cast("bigint")).drop("_p", "_id", "_pos", "_start")
 
 
+PROGRESS = "done bigint, total bigint, per_job bigint, rows string"
+
+
 def _progress(spark: SparkSession, checkpoint: str):
+    """``done`` and ``total`` batches and the folder of numbered ``rows``, or None before the first job."""
     try:
-        row = spark.read.json(f"{checkpoint}/progress").agg(F.max("done"), F.max("total")).first()
-        return (row[0], row[1]) if row and row[0] is not None else (None, None)
+        return spark.read.schema(PROGRESS).json(f"{checkpoint}/progress").orderBy(F.desc("done")).first()
     except AnalysisException:
-        return None, None
+        return None
 
 
-def _record(spark: SparkSession, checkpoint: str, done: int, total: int) -> None:
-    spark.createDataFrame([(done, total)], "done bigint, total bigint").coalesce(1).write.mode("overwrite").json(
-        f"{checkpoint}/progress"
-    )
+def _record(spark: SparkSession, checkpoint: str, done: int, total: int, per_job: int = 1, rows: str = "") -> None:
+    spark.createDataFrame([(done, total, per_job, rows)], PROGRESS).coalesce(1).write.mode("overwrite").json(f"{checkpoint}/progress")
 
 
 def _write_group(rows: DataFrame, target: str, fmt: str, first: bool) -> None:
@@ -82,39 +87,42 @@ def export_in_batches(
     batch_rows: int = 1000,
     batches_per_job: int = 1000,
     max_jobs: int | None = None,
-    stable_input: bool = False,
 ) -> bool:
     """Copy ``df`` into ``target`` batch by batch; return True when every batch is written.
 
     ``max_jobs`` bounds the groups written in this call (a caller may stop
     early and call again later; the export resumes from ``checkpoint``).
-    Batch numbers must not change between jobs: a plain file scan numbers
-    its rows the same way every time (pass ``stable_input=True``); any other
-    input is first checkpointed with its numbers.
+    Rows are numbered once. The numbered copy lies under ``checkpoint`` in a
+    folder for each job, so that each job reads its own part only, and a
+    restart finds the same rows in the same batches.
     """
     fmt = check_format(fmt)
     spark = df.sparkSession
-    numbered = number_batches(df, batch_rows)
-    if not stable_input:
-        numbered = numbered.checkpoint()
-    total = numbered.agg(F.max(BATCH_COLUMN)).first()[0]
-    total = 0 if total is None else int(total) + 1
-    done, recorded_total = _progress(spark, checkpoint)
-    if done is None or recorded_total != total:
-        done = 0
+    progress = _progress(spark, checkpoint)
+    if progress is None:
+        path = f"{checkpoint}/rows-{uuid.uuid4().hex}"
+        numbered = number_batches(df, batch_rows)
+        job = F.floor(F.col(BATCH_COLUMN) / batches_per_job).alias(JOB_COLUMN)
+        numbered.select("*", job).write.partitionBy(JOB_COLUMN).parquet(path)
+        total = spark.read.parquet(path).agg(F.max(BATCH_COLUMN)).first()[0] if df.take(1) else None
+        _record(spark, checkpoint, 0, 0 if total is None else int(total) + 1, batches_per_job, path)
+        progress = _progress(spark, checkpoint)
+    done, total, per_job, path = progress
+    schema = StructType(list(df.schema.fields)).add(BATCH_COLUMN, "long").add(JOB_COLUMN, "long")
+    numbered = spark.read.schema(schema).parquet(path)
     jobs = 0
     while done < total:
         if max_jobs is not None and jobs >= max_jobs:
             return False
-        upto = min(total, done + batches_per_job)
-        group = numbered.where((F.col(BATCH_COLUMN) >= done) & (F.col(BATCH_COLUMN) < upto))
+        # The first batch left tells the job, and so the only folder to read.
+        group = numbered.where(F.col(JOB_COLUMN) == done // per_job).drop(JOB_COLUMN)
+        upto = min(total, done + per_job)
         _write_group(group, target, fmt, first=(done == 0))
-        _record(spark, checkpoint, upto, total)
+        _record(spark, checkpoint, upto, total, per_job, path)
         done = upto
         jobs += 1
     if total == 0:
-        _write_group(numbered, target, fmt, first=True)
-        _record(spark, checkpoint, 0, 0)
+        _write_group(numbered.drop(JOB_COLUMN), target, fmt, first=True)
     return True
 
 
@@ -129,8 +137,8 @@ def write_batches(batches, target: str, fmt: str, checkpoint: str) -> None:
     for i, batch in enumerate(batches):
         spark = batch.sparkSession
         if done is None:
-            done, _ = _progress(spark, checkpoint)
-            done = done or 0
+            progress = _progress(spark, checkpoint)
+            done = progress.done if progress else 0
         if i < done:
             continue
         _write_group(batch.withColumn(BATCH_COLUMN, F.lit(i).cast("bigint")), target, fmt, first=(i == 0))

@@ -30,6 +30,8 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": CSV_TIME_FORMAT,
+    # A quoted label may hold line breaks.
+    "multiLine": "true",
 }
 
 

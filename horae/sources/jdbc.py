@@ -22,7 +22,7 @@ def jdbc_url(host: str, port: int | str, database: str, protocol: str = "postgre
 
 
 def connection_properties(user: str, password: str, fetch_size: int = DEFAULT_FETCH_SIZE, driver: str = POSTGRES_DRIVER) -> dict:
-    return {"user": user, "password": password, "fetchsize": str(fetch_size), "driver": driver}
+    return {"user": user, "password": password, "fetchsize": str(fetch_size), "driver": driver, "preferTimestampNTZ": "true"}
 
 
 def _query_table(query: str) -> str:

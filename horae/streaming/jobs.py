@@ -37,6 +37,8 @@ NULL_DAY = "__null__"
 
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+# Declared, since day keys of a batch without missing times would be read as dates.
+ROWS_SCHEMA = "column1 double, column2 double, column3 string, column4 timestamp_ntz, day_key string, batch_id bigint"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -90,7 +92,7 @@ class HourlyState:
 
     def _stored_rows(self, keys, before_batch: int) -> DataFrame | None:
         try:
-            stored = self.spark.read.parquet(self.rows_path)
+            stored = self.spark.read.schema(ROWS_SCHEMA).parquet(self.rows_path)
         except AnalysisException:
             return None
         return stored.where(F.col("day_key").isin(keys) & (F.col("batch_id") < before_batch))
@@ -115,7 +117,7 @@ class HourlyState:
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("day_key", "batch_id").parquet(self.rows_path)
         )
-        rows = spark.read.parquet(self.rows_path)
+        rows = spark.read.schema(ROWS_SCHEMA).parquet(self.rows_path)
         touched = rows.where(F.col("day_key").isin(keys)).select(*READINGS)
         stats = H.hourly_stats(touched).withColumn("day_key", _day_key(F.col("hour")))
         stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day_key").parquet(self.stats_path)

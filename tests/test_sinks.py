@@ -13,6 +13,7 @@ def test_csv_round_trip_keeps_text_and_microseconds(spark, scratch):
         (1.5, 2.0, "  padded\t", dt.datetime(2025, 1, 1, 0, 0, 0, 123456)),
         (None, 3.0, "x,y\"z", None),
         (4.0, None, "ünï ٣", dt.datetime(2025, 1, 2)),
+        (5.0, None, "two\nlines", None),
     ]
     df = spark.createDataFrame(rows, SCHEMA)
     write_csv(df, f"{scratch}/out")
@@ -71,11 +72,15 @@ def test_etl_job_stages(spark, small_dir, scratch, stage, fmt):
         etl_job(read_readings(spark, small_dir), "reshape", fmt, f"{scratch}/x")
 
 
-def test_batched_export_of_a_file_scan_without_copy(spark, small_dir, scratch):
-    src = spark.read.parquet(f"{small_dir}/readings.parquet")
+def test_batched_export_survives_other_splits(spark, small_dir, scratch):
+    spark.read.parquet(f"{small_dir}/readings.parquet").repartition(7).write.option("parquet.block.size", 20_000).parquet(f"{scratch}/in")
+    src = spark.read.parquet(f"{scratch}/in")
     calls = 0
-    while not export_in_batches(src, f"{scratch}/t", "parquet", f"{scratch}/ck", batch_rows=300, batches_per_job=2, max_jobs=1, stable_input=True):
+    while not export_in_batches(src, f"{scratch}/t", "parquet", f"{scratch}/ck", batch_rows=300, batches_per_job=2, max_jobs=1):
         calls += 1
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(10_000 * calls))
+        src = spark.read.parquet(f"{scratch}/in")
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
     back = read_batches(spark, f"{scratch}/t", "parquet", SCHEMA)
     assert calls >= 2 and back.count() == src.count()
     assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
