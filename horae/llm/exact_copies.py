@@ -30,6 +30,8 @@ def add_documents(docs: DataFrame, folder: str, digest: Column | None = None) ->
     rows.write.mode("append").option("compression", "zstd").parquet(f"{folder}/texts")
     own = spark.newSession()  # its settings leave those of the caller alone
     own.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    # Reserved log space of some MB for each of many partitions would exceed the state itself.
+    own.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     own.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     arrived = own.readStream.schema("doc_id long, digest binary").parquet(f"{folder}/texts").withColumn("file", F.col("_metadata.file_path"))
     groups = arrived.groupBy("digest").agg(F.max("doc_id"), F.count("*"), F.max_by("file", "doc_id"))
