@@ -9,11 +9,13 @@ one without words has none and no links. Case (A-Z) and punctuation don't count.
 2. Texts that agree on a whole band meet in a bucket, by a shuffle on the band's
    hash. Exact copies go there once.
 3. In its buckets, a text is compared with the ``PIVOTS`` texts that come first in an
-   order that all buckets share. Groups of up to ``PIVOTS`` + 1 near copies are so
-   compared pair by pair. In larger ones, the work grows with their size and not its
-   square; their texts are linked through the pivots.
-4. Each pair is verified on the full sets.
-5. Linked texts form classes, found by contracting links to stars.
+   order that all buckets share. Each pair is verified on the full sets. Buckets of up
+   to ``PIVOTS`` + 1 texts are so compared pair by pair.
+4. Linked texts form classes, found by contracting links to stars.
+5. A larger bucket whose texts are still in several classes gets more pivots, from
+   outside its largest class, until each pair of its texts was compared or is in one
+   class. A large group of near copies so costs work in proportion to its size, not
+   its square, and no link that would join two classes is missed.
 """
 
 from __future__ import annotations
@@ -77,18 +79,20 @@ def band_hashes(grams: np.ndarray, bands: int, rows: int) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, bands: int, rows: int) -> DataFrame:
-    """``doc_id``, ``node`` and ``buckets`` of each row."""
+    """``doc_id``, ``node``, ``size`` (number of different n-grams) and ``buckets`` of each row."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            buckets = []
+            sizes, buckets = [], []
             for text in batch.column(2):
                 grams = ngrams(text.as_py())
+                sizes.append(len(grams))
                 buckets.append(band_hashes(grams, bands, rows) if len(grams) else [])
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(buckets, pa.list_(pa.int64()))], names=["doc_id", "node", "buckets"])
+            columns = [batch.column(0), batch.column(1), pa.array(sizes, pa.int32()), pa.array(buckets, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "node", "size", "buckets"])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.substring(text_digest(), 1, NODE_BYTES).alias("node"), text_or_empty().cast("binary").alias("text"))
-    return texts.mapInArrow(sign, "doc_id long, node binary, buckets array<long>")
+    return texts.mapInArrow(sign, "doc_id long, node binary, size int, buckets array<long>")
 
 
 def ngram_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -104,14 +108,27 @@ def ngram_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return texts.join(sent_if_small(nodes), "node", "left_semi").dropDuplicates(["node"]).mapInArrow(collect, "node binary, grams array<long>")
 
 
-def candidate_pairs(signed: DataFrame, scratch: ScratchSpace) -> DataFrame:
-    """Pairs ``a`` < ``b`` of nodes that share a bucket, one of them being a pivot there."""
-    members = signed.select("node", "buckets").dropDuplicates(["node"]).select("node", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = scratch.materialize(members.join(shared, "bucket"), "members")
-    first = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
-    pivots = scratch.materialize(members.withColumn("rank", first).where(F.col("rank") <= PIVOTS).select("bucket", F.col("node").alias("pivot")), "pivots")
-    met = members.join(pivots, "bucket").where("node != pivot")
+def shared_buckets(signed: DataFrame) -> DataFrame:
+    """``bucket``, ``node`` and ``size`` of the texts that share a bucket; ``large`` if pivots may not settle it at once."""
+    members = signed.select("node", "size", "buckets").dropDuplicates(["node"]).select("node", "size", F.explode("buckets").alias("bucket"))
+    counts = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    return members.join(counts.select("bucket", (F.col("n") > PIVOTS + 1).alias("large")), "bucket")
+
+
+def first_in_bucket(members: DataFrame, most: int) -> DataFrame:
+    """The first ``most`` members of each bucket as its pivots, in an order that all buckets share."""
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
+    first = members.withColumn("place", place).where(F.col("place") <= most)
+    return first.drop("place").withColumnsRenamed({"node": "pivot", "size": "pivot_size", "class": "pivot_class"})
+
+
+def candidate_pairs(members: DataFrame, pivots: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a`` < ``b`` of a member and a pivot of one bucket, but none whose sizes alone rule
+    the similarity out, and none within a class if the pivots' are known."""
+    smaller, larger = F.least("size", "pivot_size"), F.greatest("size", "pivot_size")
+    met = members.join(pivots, "bucket").where((F.col("node") != F.col("pivot")) & (smaller / larger >= threshold))
+    if "pivot_class" in pivots.columns:
+        met = met.where("class != pivot_class")
     return met.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
 
 
@@ -146,21 +163,49 @@ def link_classes(links: DataFrame, scratch: ScratchSpace) -> DataFrame:
         before = now
 
 
+def find_links(members: DataFrame, sets: DataFrame, threshold: float, scratch: ScratchSpace) -> tuple[DataFrame, DataFrame]:
+    """The verified links between members of :func:`shared_buckets`, and their :func:`link_classes`."""
+    most = PIVOTS
+    pivots = scratch.materialize(first_in_bucket(members.select("bucket", "node", "size"), most), "pivots")
+    links = scratch.materialize(verified_links(candidate_pairs(members, pivots, threshold), sets, threshold), "links")
+    classes = link_classes(links, scratch)
+    rest = members.where("large").select("bucket", "node", "size", F.lit(False).alias("tried"))
+    while True:
+        used = pivots.select("bucket", F.col("pivot").alias("node"), F.lit(True).alias("used"))
+        rest = rest.join(used, ["bucket", "node"], "left").join(classes, "node", "left")
+        tried = F.col("tried") | F.col("used").isNotNull()
+        rest = scratch.materialize(rest.select("bucket", "node", "size", tried.alias("tried"), F.coalesce("root", "node").alias("class")), "rest")
+        counts = rest.groupBy("bucket", "class").agg(F.count("*").alias("n"))
+        split = counts.groupBy("bucket").agg(F.max(F.struct("n", "class")).alias("main"), F.count("*").alias("classes")).where("classes > 1")
+        rest = rest.join(split.select("bucket", F.col("main.class").alias("main")), "bucket")
+        # More at a time, so that the number of rounds grows with the logarithm of a bucket's size.
+        most *= 4
+        pivots = scratch.materialize(first_in_bucket(rest.where("not tried and class != main").select("bucket", "node", "size", "class"), most), "pivots")
+        if pivots.isEmpty():
+            return links, classes
+        pairs = candidate_pairs(rest.join(pivots.select("bucket").distinct(), "bucket", "left_semi"), pivots, threshold)
+        found = scratch.materialize(verified_links(pairs, sets, threshold), "links")
+        rest = rest.drop("class", "main")
+        if not found.isEmpty():
+            links = scratch.materialize(links.unionByName(found).dropDuplicates(["a", "b"]), "links")
+            classes = link_classes(links, scratch)
+
+
 def near_groups(docs: DataFrame, scratch: ScratchSpace, threshold: float = THRESHOLD, recall: float = RECALL) -> tuple[DataFrame, DataFrame]:
     """The documents' ``doc_id`` and ``node``; and of each node with links or copies:
     ``n_links``, ``class_id``, ``class_node`` (node of the document ``class_id``), ``keep_id``
     (its least ``doc_id``) and ``copies`` (rows with that ``doc_id``)."""
     signed = scratch.materialize(signatures(docs, *choose_bands(threshold, recall)), "signatures")
-    pairs = scratch.materialize(candidate_pairs(signed, scratch), "pairs")
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    links = scratch.materialize(verified_links(pairs, scratch.materialize(ngram_sets(docs, nodes), "sets"), threshold), "links")
+    members = scratch.materialize(shared_buckets(signed), "members")
+    sets = scratch.materialize(ngram_sets(docs, members.select("node").distinct()), "sets")
+    links, classes = find_links(members, sets, threshold, scratch)
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     rows = signed.groupBy("node", "doc_id").agg(F.count("*").alias("n"))
     # NULL sorts after all ids.
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "n"))
     texts = rows.groupBy("node").agg(first.alias("first"), F.sum("n").alias("total"))
     texts = texts.join(degrees, "node", "left").where("total > 1 or n_links is not null")
-    texts = texts.join(link_classes(links, scratch), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    texts = texts.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
     texts = scratch.materialize(texts, "texts")
     heads = texts.groupBy("root").agg(F.min(F.struct("first.none", "first.doc_id", "node")).alias("head"))
     groups = texts.join(heads, "root").select(
@@ -179,7 +224,8 @@ def join_near(docs: DataFrame, threshold: float = THRESHOLD, recall: float = REC
 
     ``class_id`` is the least ``doc_id`` among the documents that links and exact copies
     join to this one; its own if there are none. ``n_links`` counts the verified links of
-    its text to other texts. The intermediate tables stay in the session's checkpoint folder.
+    its text to other texts: all of them where its buckets hold up to ``PIVOTS`` + 1 texts, else
+    those that the classes needed. The intermediate tables stay in the session's checkpoint folder.
     """
     rows, groups = near_groups(docs, ScratchSpace(docs.sparkSession), threshold, recall)
     found = rows.join(groups.select("node", "n_links", "class_id"), "node", "left")

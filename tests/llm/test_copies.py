@@ -7,6 +7,7 @@ import pytest
 from horae.llm import exact_copies, near_copies
 from horae.llm.exact_copies import add_documents, copies_of, drop_copies, find_copies
 from horae.llm.near_copies import choose_bands, drop_near, join_near
+from horae.session import ScratchSpace
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, digest int, node string"
@@ -110,3 +111,24 @@ def test_large_group_and_empty_table(spark):
     found = join_near(table(spark, rows)).collect()
     assert {r.class_id for r in found} == {0} and min(r.n_links for r in found) >= 1
     assert join_near(table(spark, []).limit(0)).collect() == [] and drop_near(table(spark, [])).collect() == []
+
+
+def test_classes_within_a_crowded_bucket_are_whole(spark, scratch):
+    """Pairs that are near only each other, in a bucket far larger than its pivots."""
+    sets, members, expected = [], [], {}
+    for i in range(60):
+        own = list(range(1000 * (i // 3), 1000 * (i // 3) + 100))
+        own[i % 3] = 10**6 + i
+        node = bytes([i * 37 % 60])
+        sets.append((node, own))
+        members.append((1, node, len(own), True))
+        expected.setdefault(i // 3, set()).add(node)
+    space = ScratchSpace(spark)
+    _, classes = near_copies.find_links(
+        spark.createDataFrame(members, "bucket long, node binary, size int, large boolean"), spark.createDataFrame(sets, "node binary, grams array<long>"), 0.8, space
+    )
+    found = {}
+    for r in classes.collect():
+        found.setdefault(bytes(r.root), {bytes(r.root)}).add(bytes(r.node))
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected.values()))
+    space.release()
