@@ -22,7 +22,7 @@ from horae.llm.common import text_or_empty
 
 HASH_BITS = 16
 RUN = 5
-# Texts that the scorer learns from, in the order of a hash, and the characters at most
+# Different texts that the scorer learns from, in the order of a hash, and the characters at most
 # that one of them gives features from at a time.
 MAX_TEXTS = 10_000
 PART = 1_000_000
@@ -130,7 +130,11 @@ def train_quality(docs: DataFrame, max_texts: int = MAX_TEXTS) -> QualityModel:
         return QualityModel(np.zeros(FEATURES), 0.0)
     patterns = np.array([r.votes for r in voted])
     good = dict(zip(map(tuple, patterns.tolist()), fit_votes(patterns, np.array([r["count"] for r in voted], float))))
-    rows = texts.orderBy(F.xxhash64("text")).limit(max_texts).select(features("text").alias("x")).collect()
+    # The sample is found by hashes alone, so that only its own texts are shuffled.
+    place = F.xxhash64("text").alias("place")
+    last = texts.select(place).distinct().orderBy("place").limit(max_texts).agg(F.max("place")).first()[0]
+    sample = texts.where(F.xxhash64("text") <= last).distinct()
+    rows = sorted(sample.select(place, features("text").alias("x")).collect(), key=lambda r: r.place)
     target = np.array([good[tuple(r.x.votes)] for r in rows])
     row = np.repeat(np.arange(len(rows)), [len(r.x.ids) for r in rows])
     ids, shares = (np.concatenate([np.asarray(getattr(r.x, name)) for r in rows]) for name in ("ids", "shares"))
