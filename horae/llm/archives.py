@@ -28,9 +28,12 @@ RECORD = "record_id string, record_type string, refers_to string, target_uri str
 BATCH_BYTES = 16_000_000
 
 
-def sha1_base32(payload: Column) -> Column:
-    """A payload's SHA-1, 20 bits (5 hex digits, 4 letters) at a time."""
-    digits = F.sha1(payload)
+def base32(digits: Column) -> Column:
+    """A SHA-1 of 40 hex digits in base 32, 20 bits (5 digits, 4 letters) at a time.
+
+    ``digits`` stands in the result once for each letter. It has to be a column that
+    was already computed, or every letter would hash the payload anew.
+    """
     letters = []
     for at in range(0, 40, 5):
         value = F.conv(F.substring(digits, at + 1, 5), 16, 10).cast("int")
@@ -47,13 +50,13 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     empty payload. Other columns are left out.
     """
     payload = F.coalesce("html", F.lit(""))
-    digest = sha1_base32(payload.cast("binary")).alias("digest")
+    digest = F.sha1(payload.cast("binary")).alias("sha1")
     heads = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), digest, F.octet_length(payload).alias("bytes"))
-    heads = heads.groupBy("digest", "bytes", "page_id", "url").agg(F.count("*").alias("n"))
+    heads = heads.groupBy("sha1", "bytes", "page_id", "url").agg(F.count("*").alias("n"))
     order = F.struct(F.col("page_id").isNull().alias("a"), F.col("page_id").alias("b"), F.col("url").isNull().alias("c"), F.col("url").alias("d"))
-    firsts = heads.where(F.col("bytes") >= least_bytes).groupBy("digest").agg(F.min(order).alias("first"))
+    firsts = heads.where(F.col("bytes") >= least_bytes).groupBy("sha1").agg(F.min(order).alias("first"))
     first = F.col("first").isNull() | (order.eqNullSafe(F.col("first")) & (F.col("copy") == 1))
-    records = heads.join(firsts, "digest", "left").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n")))).withColumn("is_first", first)
+    records = heads.join(firsts, "sha1", "left").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n")))).withColumn("is_first", first).withColumn("digest", base32(F.col("sha1")))
     scratch = ScratchSpace(pages.sparkSession)
     records = scratch.materialize(records, "heads")
 
@@ -75,8 +78,8 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     original = F.concat(F.lit("<"), identity(F.col("first.b")), F.lit(":"), F.substring("digest", 1, 8), F.lit(":1>"))
     revisit = lines(("WARC-Type", "revisit"), *common, ("WARC-Profile", PROFILE), ("WARC-Refers-To", original), ("Content-Length", "0"))
 
-    payloads = pages.select(digest, payload.alias("payload")).dropDuplicates(["digest"])
-    texts = records.where("is_first").join(payloads, "digest").select(response.alias("value")).unionByName(records.where("not is_first").select(revisit.alias("value")))
+    payloads = pages.select(digest, payload.alias("payload")).dropDuplicates(["sha1"])
+    texts = records.where("is_first").join(payloads, "sha1").select(response.alias("value")).unionByName(records.where("not is_first").select(revisit.alias("value")))
     texts.write.option("lineSep", END).option("compression", "gzip").text(path)
     scratch.release()
 
