@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from horae.session import scratch_path
-from horae.streaming.jobs import HourlyState, hourly_stats_watermarked, ingest_csv
+from horae.streaming.jobs import READINGS, DayRows, HourlyState, hourly_stats_watermarked, ingest_csv
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
 READINGS_SCHEMA = "column1 double, column2 double, column3 string, column4 timestamp_ntz"
@@ -31,7 +31,7 @@ def stream_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = scratch_path(spark, "stream-csv-ingest")
     query = ingest_csv(_stream(spark, tables_dir, "csv_lines", LINES_SCHEMA), target, scratch_path(spark, "stream-csv-ingest-ck"))
     query.awaitTermination()
-    return spark.read.schema(READINGS_SCHEMA).parquet(target)
+    return DayRows(spark, target).read().select(*READINGS)
 
 
 def _hourly_state(spark: SparkSession, tables_dir: str, enrich: bool) -> HourlyState:

@@ -1,15 +1,14 @@
 """Structured Streaming versions of the readings jobs.
 
-* ``ingest_csv``: CSV line files as they land -> typed records -> default
-  cleaning -> repeats removed across all batches with streaming
-  ``dropDuplicates`` (state kept in the checkpoint) -> appended to a Parquet
-  table by the exactly-once file sink.
-* ``HourlyState``: a ``foreachBatch`` job that keeps the cleaned rows in a
-  table partitioned by day. Each micro-batch is cleaned, anti-joined with
-  the stored rows of only the days it touches, appended under its own
-  batch id, and the hourly statistics of exactly those days are recomputed
-  and written with dynamic partition overwrite. Late rows therefore update
-  their hours, and a replayed batch rewrites the same folders (no doubles).
+* ``DayRows``: a table of cleaned, distinct rows, partitioned by day. Each
+  micro-batch is cleaned, anti-joined with the stored rows of only the days it
+  touches and appended under its own batch id. The table is its own memory of
+  what was seen, so that no state store grows with it, and a replayed batch
+  rewrites the same folders (no doubles).
+* ``ingest_csv``: CSV line files as they land -> typed records -> ``DayRows``.
+* ``HourlyState``: a ``foreachBatch`` job that keeps ``DayRows`` and recomputes
+  the hourly statistics of exactly the days a micro-batch touches, written with
+  dynamic partition overwrite. Late rows therefore update their hours.
   With ``enrich`` on, the enriched rows of the touched days and of the days
   before them (whose last half hour uses the next day's first hour) are
   rewritten too.
@@ -36,51 +35,82 @@ READINGS = ("column1", "column2", "column3", "column4")
 NULL_DAY = "__null__"
 
 
-STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 # Declared, since day keys of a batch without missing times would be read as dates.
 ROWS_SCHEMA = "column1 double, column2 double, column3 string, column4 timestamp_ntz, day_key string, batch_id bigint"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _day_key(c):
+    """Partition value of a time's day: its date text, or a marker for rows without a time."""
+    return F.coalesce(F.date_format(c, "yyyy-MM-dd"), F.lit(NULL_DAY))
+
+
+class DayRows:
+    """Cleaned, distinct readings in a table partitioned by day key and batch id."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def read(self) -> DataFrame:
+        """All stored rows with their partition columns; none before the first batch."""
+        try:
+            return self.spark.read.schema(ROWS_SCHEMA).parquet(self.path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], ROWS_SCHEMA)
+
+    def append(self, batch: DataFrame, batch_id: int) -> list[str]:
+        """Add the rows of ``batch`` that earlier batches didn't bring; returns the day keys it touches."""
+        fresh = C.clean(batch.select(*READINGS)).withColumn("day_key", _day_key(F.col("column4"))).checkpoint()
+        keys = [r[0] for r in fresh.select("day_key").distinct().collect()]
+        if not keys:
+            return keys
+        stored = self.read().where(F.col("day_key").isin(keys) & (F.col("batch_id") < batch_id))
+        same = reduce(
+            lambda a, b: a & b,
+            [fresh[c].eqNullSafe(stored[c]) for c in READINGS] + [fresh["day_key"] == stored["day_key"]],
+        )
+        (
+            fresh.join(stored, same, "left_anti").withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day_key", "batch_id").parquet(self.path)
+        )
+        return keys
+
+
+def _start(stream: DataFrame, process, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def ingest_csv(lines: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start the CSV ingest stream; ``lines`` is a streaming (file_name, line_no, line) source.
 
-    The dedup state holds every distinct row ever written, so a session
-    that names no state store gets Spark's RocksDB store (state on local
-    disk, snapshots in the checkpoint) instead of executor memory; a store
-    the session already names is kept.
+    ``target`` becomes a table as of :class:`DayRows`.
     """
-    spark = lines.sparkSession
-    records = records_from_lines(lines)
-    cleaned = C.clean_keep_duplicates(records.select(*READINGS)).dropDuplicates(list(READINGS))
-    writer = cleaned.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    if not spark.conf.get(STATE_STORE_CONF, None):
-        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
-    return writer.outputMode("append").start()
+    rows = DayRows(lines.sparkSession, target)
 
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows.append(batch, batch_id)
 
-def _day_key(c):
-    """Partition value of a time's day: its date text, or a marker for rows without a time."""
-    return F.coalesce(F.date_format(c, "yyyy-MM-dd"), F.lit(NULL_DAY))
+    return _start(records_from_lines(lines), process, checkpoint, available_now)
 
 
 class HourlyState:
     """Incremental hourly statistics (and optionally enrichment) over a readings stream.
 
-    ``root`` holds three tables: ``rows`` (cleaned distinct rows, partitioned
-    by day key and batch id), ``stats`` (one row per hour, partitioned by
-    day key) and ``enriched`` (partitioned by the day key of the base hour).
+    ``root`` holds three tables: ``rows`` (as of :class:`DayRows`), ``stats``
+    (one row per hour, partitioned by day key) and ``enriched`` (partitioned by
+    the day key of the base hour).
     """
 
     def __init__(self, spark: SparkSession, root: str, enrich: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.enrich = enrich
-
-    @property
-    def rows_path(self):
-        return f"{self.root}/rows"
+        self.rows = DayRows(spark, f"{self.root}/rows")
 
     @property
     def stats_path(self):
@@ -90,34 +120,11 @@ class HourlyState:
     def enriched_path(self):
         return f"{self.root}/enriched"
 
-    def _stored_rows(self, keys, before_batch: int) -> DataFrame | None:
-        try:
-            stored = self.spark.read.schema(ROWS_SCHEMA).parquet(self.rows_path)
-        except AnalysisException:
-            return None
-        return stored.where(F.col("day_key").isin(keys) & (F.col("batch_id") < before_batch))
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        fresh = C.clean(batch.select(*READINGS)).withColumn("day_key", _day_key(F.col("column4")))
-        fresh = fresh.checkpoint()
-        keys = [r[0] for r in fresh.select("day_key").distinct().collect()]
+        keys = self.rows.append(batch, batch_id)
         if not keys:
             return
-        stored = self._stored_rows(keys, batch_id)
-        new_rows = fresh
-        if stored is not None:
-            cond = reduce(
-                lambda a, b: a & b,
-                [fresh[c].eqNullSafe(stored[c]) for c in READINGS] + [fresh["day_key"] == stored["day_key"]],
-            )
-            new_rows = fresh.join(stored, cond, "left_anti")
-        (
-            new_rows.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day_key", "batch_id").parquet(self.rows_path)
-        )
-        rows = spark.read.schema(ROWS_SCHEMA).parquet(self.rows_path)
+        rows = self.rows.read()
         touched = rows.where(F.col("day_key").isin(keys)).select(*READINGS)
         stats = H.hourly_stats(touched).withColumn("day_key", _day_key(F.col("hour")))
         stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day_key").parquet(self.stats_path)
@@ -137,9 +144,7 @@ class HourlyState:
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("base_key").parquet(self.enriched_path)
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        return writer.start()
+        return _start(stream, self.process, checkpoint, available_now)
 
     def stats(self) -> DataFrame:
         return self.spark.read.parquet(self.stats_path).select("hour", *H.STAT_COLUMNS)

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from horae.operators import cleaning as C
 from horae.operators import hourly as H
-from horae.streaming.jobs import HourlyState, hourly_stats_watermarked, ingest_csv
+from horae.streaming.jobs import DayRows, HourlyState, hourly_stats_watermarked, ingest_csv
 from horae.sources.csv_records import records_from_lines
 
 READINGS = "column1 double, column2 double, column3 string, column4 timestamp_ntz"
@@ -24,7 +24,7 @@ def test_csv_ingest_equals_batch_clean(spark, small_dir, scratch):
     _land(lines, f"{scratch}/in", 4)
     stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).option("pathGlobFilter", "*.parquet").parquet(f"{scratch}/in")
     ingest_csv(stream, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
-    got = spark.read.parquet(f"{scratch}/out")
+    got = DayRows(spark, f"{scratch}/out").read().select("column1", "column2", "column3", "column4")
     want = C.clean(records_from_lines(lines).select("column1", "column2", "column3", "column4"))
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
