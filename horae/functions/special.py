@@ -12,10 +12,25 @@ import math
 
 import numpy as np
 
+# erfc and its slope's size at 0, 1/1024, ..., 6. Beyond 6, erfc is under 3e-17.
+ERFC_STEPS, ERFC_END = 1024, 6
+ERFC_AT = np.arange(ERFC_STEPS * ERFC_END + 1) / ERFC_STEPS
+ERFC_VALUES = np.array([math.erfc(x) for x in ERFC_AT])
+ERFC_SLOPES = 2.0 / math.sqrt(math.pi) * np.exp(-ERFC_AT * ERFC_AT)
+
+
 def _erfc(z):
-    """Element-wise complementary error function (math.erfc is exact to 1 ulp)."""
+    """Element-wise complementary error function, to an absolute error under 1e-15.
+
+    Taylor's series to the fourth power around the nearest point of the table.
+    """
     z = np.asarray(z, dtype=float)
-    return np.fromiter((math.erfc(v) for v in z.ravel()), dtype=float, count=z.size).reshape(z.shape)
+    size = np.minimum(np.abs(z), ERFC_END)
+    near = np.rint(np.nan_to_num(size) * ERFC_STEPS).astype(np.int64)
+    x = ERFC_AT[near]
+    h, square = size - x, 2.0 * x * x
+    out = ERFC_VALUES[near] - ERFC_SLOPES[near] * h * (1.0 - h * (x - h * ((square - 1.0) / 3.0 - h * x * (square - 3.0) / 6.0)))
+    return np.where(z < 0, 2.0 - out, out)
 
 
 def norm_cdf(z):

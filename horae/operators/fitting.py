@@ -408,7 +408,12 @@ def ks_statistics(df: DataFrame, params: DataFrame, columns=MEASURES, partitions
     )
     w = Window.partitionBy("column", "family").orderBy("first_x").rowsBetween(Window.unboundedPreceding, -1)
     shifted = local.withColumn("_offset", F.coalesce(F.sum("count").over(w), F.lit(0.0)))
-    p = params.select("column", "family", "n", "shape_a", "shape_b", "loc", "scale")
+    # From the collected rows, so that the parameters aren't computed again.
+    names = ("column", "family", "n", "shape_a", "shape_b", "loc", "scale")
+    p = spark.createDataFrame(
+        [tuple(row[name] for name in names) for row in plist],
+        "column string, family string, n bigint, shape_a double, shape_b double, loc double, scale double",
+    )
     joined = shifted.join(F.broadcast(p), ["column", "family"])
     gap = F.greatest(
         F.col("_offset") / F.col("n") + F.col("above"),

@@ -98,6 +98,36 @@ def test_fit_recovers_normal(spark):
     assert 30 < iv.lower < 50 and 110 < iv.upper < 130
 
 
+def test_error_function_against_the_exact_one():
+    import numpy as np
+
+    from horae.functions.special import norm_cdf
+
+    z = np.concatenate([np.linspace(-9, 9, 20011), [-np.inf, np.inf, 0.0]])
+    exact = np.array([0.5 * math.erfc(-v / math.sqrt(2)) for v in z])
+    assert np.max(np.abs(norm_cdf(z) - exact)) < 1e-15
+    assert np.isnan(norm_cdf(np.array([np.nan]))).all()
+
+
+def test_fits_recover_known_parameters(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    drawn = {
+        "lognorm": (5 + 10 * np.exp(0.8 * rng.standard_normal(20000)), {"shape_a": 0.8, "scale": 10}),
+        "gamma": (1 + rng.gamma(3, 2, 20000), {"shape_a": 3, "scale": 2}),
+        "weibull_min": (2 + 10 * rng.weibull(2, 20000), {"shape_a": 2, "scale": 10}),
+        "beta": (3 + 4 * rng.beta(2, 3, 20000), {"shape_a": 2, "shape_b": 3, "scale": 4}),
+    }
+    df = spark.createDataFrame(list(zip(*(x.tolist() for x, _ in drawn.values()))), ", ".join(f"{name} double" for name in drawn))
+    fits = {r.family: r for r in D.fit_distributions(df, tuple(drawn)).collect() if r.family == r.column}
+    for family, (_, known) in drawn.items():
+        for name, value in known.items():
+            assert abs(fits[family][name] / value - 1) < 0.15, (family, name, fits[family])
+    best = {r.column: r.family for r in D.best_fit(df, tuple(drawn)).collect()}
+    assert best == {name: name for name in drawn}
+
+
 def test_bootstrap_laws(spark, medium_dir):
     from pyspark.sql import functions as F
 
