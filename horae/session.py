@@ -19,11 +19,17 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 500_000
 
 
+def is_single_process(master: str) -> bool:
+    """Whether the driver's own process runs all tasks (``local-cluster`` starts others)."""
+    return master == "local" or master.startswith("local[")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set once if it is missing.
 
     ``spark.checkpoint.dir`` is read from the session; only a session that
-    lacks it (a local test) gets a fresh folder of its own. The context's
+    lacks it (a local test) gets a fresh folder of its own. On a cluster that is
+    an error, since executors couldn't read each other's files there. The context's
     RDD checkpoint folder is set only when it has none yet, since each
     setting creates a new subfolder.
     """
@@ -32,6 +38,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not conf and context_dir.isPresent():
         conf = context_dir.get()
     if not conf:
+        if not is_single_process(spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         conf = tempfile.mkdtemp(prefix="horae-checkpoint-")
         spark.conf.set("spark.checkpoint.dir", conf)
     if not context_dir.isPresent():

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from horae.functions.columns import nan_to_null
+
 DEFAULT_PARTITIONS = 10
 DEFAULT_FETCH_SIZE = 1000
 POSTGRES_DRIVER = "org.postgresql.Driver"
@@ -80,10 +82,14 @@ def read_query(
 
 
 def read_column(spark: SparkSession, url: str, table: str, column: str, properties: dict, partition_column: str | None = None) -> DataFrame:
-    """One column of the table; Spark sends only that column in the SELECT list."""
+    """One column of the table, NaN as NULL; Spark sends only that column in the SELECT list."""
     if partition_column:
-        return read_table_ranges(spark, url, table, partition_column, properties).select(column)
-    return spark.read.jdbc(url, table, properties=properties).select(column)
+        rows = read_table_ranges(spark, url, table, partition_column, properties)
+    else:
+        rows = spark.read.jdbc(url, table, properties=properties)
+    if dict(rows.dtypes)[column] in ("float", "double"):
+        return rows.select(nan_to_null(column).alias(column))
+    return rows.select(column)
 
 
 def read_batched(

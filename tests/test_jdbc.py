@@ -9,6 +9,8 @@ class _Row(dict):
 
 
 class _Frame:
+    dtypes = [("column1", "double"), ("column2", "double"), ("column3", "string"), ("column4", "timestamp_ntz")]
+
     def __init__(self, log, args, kwargs):
         self.log, self.args, self.kwargs = log, args, kwargs
 
@@ -64,8 +66,17 @@ def test_query_is_sent_whole_as_a_derived_table():
 
 def test_column_read_selects_one_column():
     s = _Session()
-    jdbc.read_column(s, "jdbc:postgresql://h:1/d", "readings", "column1", {"user": "u"})
-    assert ("select", ("column1",)) in s.log
+    jdbc.read_column(s, "jdbc:postgresql://h:1/d", "readings", "column3", {"user": "u"})
+    assert ("select", ("column3",)) in s.log
+
+
+def test_column_read_turns_nan_into_null(spark):
+    rows = spark.createDataFrame([(1.0, "a"), (float("nan"), "b"), (None, "c")], "column1 double, column3 string")
+    s = _Session()
+    s.read.jdbc = lambda *args, **kwargs: rows
+    found = jdbc.read_column(s, "jdbc:postgresql://h:1/d", "readings", "column1", {"user": "u"})
+    assert found.columns == ["column1"]
+    assert sorted((r.column1 for r in found.collect()), key=str) == [1.0, None, None]
 
 
 def test_batched_read_uses_one_connection_and_fetch_size():
