@@ -13,6 +13,8 @@ END_ID = 1
 KEPT_CHARS = 20_000_000
 # Longer texts are encoded in parts of about this size, cut at spaces.
 PART_CHARS = 1_000_000
+# Characters that may stand between words encoded together.
+MARKS = "¦¶§|"
 
 
 def read_vocabulary(path: str) -> str:
@@ -35,6 +37,8 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.by_word = self.ids("One, two\nthree") == [x for word in ("One,", "two", "three") for x in self.ids(word)] and not self.ids(" \n")
+        # A rare character that is one id of its own, unlike unknown ones.
+        self.mark = next((x for x in MARKS if len(self.ids(x)) == 1 and self.ids(x) != self.ids("\uE000")), None)
         self.known: dict[str, bytes] = {}
         self.kept = 0
 
@@ -54,11 +58,24 @@ class TextEncoder:
         if fresh := list(set(words).difference(self.known)):
             if self.kept > KEPT_CHARS:
                 self.known, self.kept, fresh = {}, 0, list(set(words))
-            found = self.tokenizer.encode_batch(fresh, add_special_tokens=False)
-            self.known.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(fresh, found))
+            self.known.update(zip(fresh, self.encode_each(fresh)))
             self.kept += sum(map(len, fresh))
         return b"".join(map(self.known.__getitem__, words))
 
+    def encode_each(self, words: list[str]) -> list[bytes]:
+        """The ids of each word.
+
+        They are encoded as one text with a mark between them, which takes less time than
+        encoding each alone.
+        """
+        if self.mark:
+            ids = np.array(self.ids(f" {self.mark} ".join(words)), "<u4")
+            ends = np.flatnonzero(ids == self.ids(self.mark)[0])
+            if len(ends) == len(words) - 1:  # else a word itself holds the mark
+                data = ids.tobytes()
+                return [data[a:b] for a, b in zip([0, *(4 * ends + 4).tolist()], [*(4 * ends).tolist(), len(data)])]
+        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+
 
 def parts(text: str) -> Iterator[str]:
     start = 0
