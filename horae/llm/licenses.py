@@ -40,10 +40,11 @@ PHRASES = (
     Template("mit", "MIT License", phrase=True),
 )
 
+# Typographic quotes aren't ASCII and so belong to the words in them; hence the patterns for "as is".
 NOTICES = (
     Template("apache-2.0", "Apache License <<optional>>Version<</optional>> 2 <<optional>>0<</optional>>"),
-    Template("gpl-2.0", "GNU General Public License <<optional>>as published by the Free Software Foundation either<</optional>> <<optional>>version<</optional>> 2"),
-    Template("gpl-3.0", "GNU General Public License <<optional>>as published by the Free Software Foundation either<</optional>> <<optional>>version<</optional>> 3"),
+    Template("gpl-2.0", "GNU General Public License <<optional>>as published by the Free Software Foundation <<optional>>either<</optional>><</optional>> <<optional>>version<</optional>> 2"),
+    Template("gpl-3.0", "GNU General Public License <<optional>>as published by the Free Software Foundation <<optional>>either<</optional>><</optional>> <<optional>>version<</optional>> 3"),
     Template("cc-by-nc", "CC BY NC <<optional>><<words 1-2 [0-9]>><</optional>>"),
     Template("cc-by-sa", "CC BY SA <<optional>><<words 1-2 [0-9]>><</optional>>"),
     Template("cc-by-nd", "CC BY ND <<optional>><<words 1-2 [0-9]>><</optional>>"),
@@ -53,17 +54,48 @@ NOTICES = (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
         "<<optional>>and associated documentation files (the <<words 1-2 .+>>)<</optional>>, to deal in <<words 1-3 .+>> "
         "without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, "
-        "sublicense, and/or sell copies",
+        "sublicense, and/or sell copies of the <<words 1-2 .+>>, and to permit persons to whom the <<words 1-2 .+>> is furnished "
+        "to do so, subject to the following conditions: "
+        "The above copyright notice and this permission notice <<optional>>(including the next paragraph)<</optional>> "
+        "shall be included in all copies or substantial portions of the <<words 1-2 .+>>. "
+        "The <<words 1-2 .+>> is provided <<words 1-1 [^0-9a-z]*as>> <<words 1-1 is[^0-9a-z]*>>, without warranty of any kind, express or implied, including but not limited "
+        "to the warranties of merchantability, fitness for a particular purpose and noninfringement. "
+        "In no event shall <<words 1-20 .+>> be liable for any claim, damages or other liability, whether in an action of "
+        "contract, tort or otherwise, arising from, out of or in connection with the <<words 1-2 .+>> or the use or other "
+        "dealings in the <<words 1-1 .+>>",
     ),
     Template(
         "isc-text",
         "Permission to use, copy, modify, <<optional>>and<</optional>> <<optional>>or<</optional>> distribute this software "
-        "<<optional>>and its documentation<</optional>> for any purpose with or without fee is hereby granted",
+        "<<optional>>and its documentation<</optional>> for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies. "
+        "The software is provided <<words 1-1 [^0-9a-z]*as>> <<words 1-1 is[^0-9a-z]*>> and <<words 1-20 .+>> <<words 1-1 disclaims?>> all warranties with regard to this "
+        "software including all implied warranties of merchantability and fitness. "
+        "In no event shall <<words 1-20 .+>> be liable for any special, direct, indirect, or consequential damages or any "
+        "damages whatsoever resulting from loss of use, data or profits, whether in an action of contract, negligence or "
+        "other tortious action, arising out of or in connection with the use or performance of this software",
     ),
     Template(
         "bsd-text",
         "Redistribution and use <<optional>>of this software<</optional>> in source and binary forms, with or without "
-        "modification, are permitted provided that the following conditions are met",
+        "modification, are permitted provided that the following conditions are met: "
+        "<<words 0-1 [0-9a-z]>> Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer. "
+        "<<words 0-1 [0-9a-z]>> Redistributions in binary form must reproduce the above copyright notice, this list of "
+        "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. "
+        "<<optional>><<words 0-1 [0-9a-z]>> All advertising materials mentioning features or use of this software must display "
+        "the following acknowledgement: This product includes software developed by <<words 1-20 .+>><</optional>> "
+        "<<optional>><<words 0-1 [0-9a-z]>> Neither the name <<words 1-20 .+>> nor the names of its contributors may be used "
+        "to endorse or promote products derived from this software without specific prior written permission<</optional>> "
+        "<<optional>><<words 0-1 [0-9a-z]>> The name of <<words 1-20 .+>> may not be used "
+        "to endorse or promote products derived from this software without specific prior written permission<</optional>> "
+        "This software is provided by <<words 1-20 .+>> <<words 1-1 [^0-9a-z]*as>> <<words 1-1 is[^0-9a-z]*>> and any express or implied warranties, including, but not "
+        "limited to, the implied warranties of merchantability and fitness for a particular purpose are disclaimed. "
+        "In no event shall <<words 1-20 .+>> be liable for any direct, indirect, incidental, special, exemplary, or "
+        "consequential damages (including, but not limited to, procurement of substitute goods or services; loss of use, "
+        "data, or profits; or business interruption) however caused and on any theory of liability, whether in contract, "
+        "strict liability, or tort (including negligence or otherwise) arising in any way out of the use of this software, "
+        "even if advised of the possibility of such damage",
     ),
 )
 
