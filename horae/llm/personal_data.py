@@ -233,19 +233,18 @@ def train_tagger(docs: DataFrame, max_windows: int = MAX_WINDOWS) -> Tagger | No
 def tagged_spans(text: str, tagger: Tagger) -> list[Span]:
     """What the tagger finds in a whole text."""
     starts = window_starts(text)
-    found: dict[int, tuple[int, int]] = {}  # of each character, the distance from the window's middle and the tag
+    # Of each character, the distance from the middle of the window that sees it best, and the tag there.
+    away, best = np.full(len(text) + WINDOW, WINDOW, np.uint8), np.zeros(len(text) + WINDOW, np.uint8)
+    distance = np.abs(2 * np.arange(WINDOW) + 1 - WINDOW)
     for first in range(0, len(starts), 256):
         group = starts[first : first + 256]
         for start, tags in zip(group, tagger.decode(characters(text, group))):
-            for at in np.flatnonzero(tags):
-                found[start + at] = min(found.get(start + at, (WINDOW, 0)), (abs(2 * at + 1 - WINDOW), int(tags[at])))
-            for at in range(WINDOW):  # a window that sees a character better may leave it outside
-                if start + at in found and not tags[at]:
-                    found[start + at] = min(found[start + at], (abs(2 * at + 1 - WINDOW), 0))
+            nearer = np.flatnonzero(distance < away[start : start + WINDOW])
+            away[start + nearer], best[start + nearer] = distance[nearer], tags[nearer]
     spans: list[list[int]] = []
-    for at in sorted(found):
-        tag = found[at][1]
-        if tag and spans and tag % 2 == 0 and spans[-1][2] == at and spans[-1][1] == (tag - 1) // 2:
+    for at in np.flatnonzero(best[: len(text)]):
+        tag = int(best[at])
+        if spans and tag % 2 == 0 and spans[-1][2] == at and spans[-1][1] == (tag - 1) // 2:
             spans[-1][2] = at + 1
         elif tag % 2 == 1:
             spans.append([at, tag // 2, at + 1])

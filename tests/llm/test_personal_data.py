@@ -62,6 +62,27 @@ def test_gradient():
         tagger.values[name][at] = value
 
 
+def test_the_window_that_sees_a_character_best_decides():
+    class Fixed:
+        """Gives the windows of a text fixed tags."""
+
+        def __init__(self, *tags):
+            self.tags = np.zeros((2, 64), np.int64)
+            for window, start, end in tags:
+                self.tags[window, start:end] = 8
+                self.tags[window, start] = 7
+
+        def decode(self, chars):
+            return self.tags
+
+    # Windows start at 0 and 32.
+    text = "x" * 40 + "1" + "x" * 59
+    assert tagged_spans(text, Fixed((1, 4, 14))) == []
+    assert tagged_spans(text, Fixed((0, 50, 60))) == []
+    assert tagged_spans(text, Fixed((0, 36, 46))) == [(36, 3, 46)]
+    assert tagged_spans(text, Fixed((0, 40, 56), (1, 8, 24))) == [(40, 3, 56)]
+
+
 def test_documents(spark, data_dir, odd_dir):
     texts = {}
     for r in spark.read.parquet(f"{odd_dir}/documents.parquet").collect():
