@@ -14,8 +14,11 @@ one without words has none and no links. Case (A-Z) and punctuation don't count.
 4. Linked texts form classes, found by contracting links to stars.
 5. A larger bucket whose texts are still in several classes gets more pivots, from
    outside its largest class, until each pair of its texts was compared or is in one
-   class. A large group of near copies so costs work in proportion to its size, not
-   its square, and no link that would join two classes is missed.
+   class. Finding the classes so costs work in proportion to a group's size, not its
+   square, and no link that would join two classes is missed.
+6. Where links are counted, all texts of a class are compared with each other, in blocks
+   of bounded size. That takes work with the square of a class's size, but only sums
+   for each text leave a block, never pairs.
 """
 
 from __future__ import annotations
@@ -35,6 +38,10 @@ WORDS = 5
 THRESHOLD = 0.8
 RECALL = 0.999
 PIVOTS = 8
+# Bounds of a block of texts whose links are counted together: texts, and n-grams in all.
+BLOCK_TEXTS, BLOCK_GRAMS = 2048, 2_000_000
+# An n-gram that more pairs of a block share is counted by matrix product.
+COMMON = 16_384
 # A node stands for all documents with one text: the first 16 bytes of its SHA-256.
 NODE_BYTES = 16
 
@@ -191,45 +198,115 @@ def find_links(members: DataFrame, sets: DataFrame, threshold: float, scratch: S
             classes = link_classes(links, scratch)
 
 
-def near_groups(docs: DataFrame, scratch: ScratchSpace, threshold: float = THRESHOLD, recall: float = RECALL) -> tuple[DataFrame, DataFrame]:
-    """The documents' ``doc_id`` and ``node``; and of each node with links or copies:
-    ``n_links``, ``class_id``, ``class_node`` (node of the document ``class_id``), ``keep_id``
-    (its least ``doc_id``) and ``copies`` (rows with that ``doc_id``)."""
+def shared_counts(rows: np.ndarray, grams: np.ndarray, left: int, right: int) -> np.ndarray:
+    """How many n-grams each text before ``left`` shares with each from ``right`` on.
+
+    ``rows`` and ``grams`` say which text has which n-gram; texts are numbered from 0.
+    """
+    _, codes = np.unique(grams, return_inverse=True)
+    order = np.argsort(codes, kind="stable")
+    rows, codes = rows[order], codes[order]
+    n, first, second = int(rows.max()) + 1, rows < left, rows >= right
+    both = np.zeros((left, n - right), np.float32)
+    a, a_codes, b, b_codes = rows[first], codes[first], rows[second] - right, codes[second]
+    a_held, b_held = (np.bincount(x, minlength=codes[-1] + 1) for x in (a_codes, b_codes))
+    common = a_held * b_held > COMMON
+    wide = np.flatnonzero(common)
+    for start in range(0, len(wide), 1024):
+        place = np.full(len(common), -1)
+        place[wide[start : start + 1024]] = np.arange(len(wide[start : start + 1024]))
+        sides = []
+        for texts, held, count in ((a, place[a_codes], left), (b, place[b_codes], n - right)):
+            side = np.zeros((count, min(1024, len(wide) - start)), np.float32)
+            side[texts[held >= 0], held[held >= 0]] = 1
+            sides.append(side)
+        both += sides[0] @ sides[1].T
+    # The others pair by pair: each entry of the left with the run of its n-gram on the right.
+    runs = np.cumsum(b_held) - b_held
+    rare = ~common[a_codes]
+    a, a_codes = a[rare], a_codes[rare]
+    ends = np.cumsum(b_held[a_codes])
+    at = 0
+    while at < len(a):
+        done = ends[at - 1] if at else 0
+        stop = max(at + 1, int(np.searchsorted(ends, done + 4_000_000, "right")))
+        lengths = b_held[a_codes[at:stop]]
+        partner = np.arange(lengths.sum()) + np.repeat(runs[a_codes[at:stop]] - (ends[at:stop] - lengths - done), lengths)
+        np.add.at(both.reshape(-1), np.repeat(a[at:stop], lengths) * (n - right) + b[partner], np.float32(1))
+        at = stop
+    return both
+
+
+def count_links(sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``node`` and ``n_links`` of all texts in ``sets`` (``node``, ``root`` and ``grams``): the
+    number of other texts with the same ``root`` that have at least the given similarity.
+
+    The texts of a root are dealt to blocks by hash, and each two blocks are compared in a task.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("own").combine_chunks()
+        own, lists = table["own"].to_numpy(), table["grams"].combine_chunks()
+        sizes = np.diff(lists.offsets.to_numpy())
+        low, high = table["low"][0].as_py(), table["high"][0].as_py()
+        alone = low == high
+        left = len(own) if alone else int(np.searchsorted(own, high))
+        right = 0 if alone else left
+        counts = np.zeros(len(own), np.int64)
+        if left and right < len(own):
+            both = shared_counts(np.repeat(np.arange(len(own)), sizes), lists.flatten().to_numpy(), left, right).astype(np.float64)
+            linked = both / (sizes[:left, None] + sizes[None, right:] - both) >= threshold
+            counts[:left] = linked.sum(axis=1) - alone
+            if not alone:
+                counts[right:] = linked.sum(axis=0)
+        return pa.table({"node": table["node"], "n": pa.array(counts)})
+
+    sizes = sets.groupBy("root").agg(F.count("*").alias("n"), F.sum(F.size("grams")).alias("total"))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("total") / BLOCK_GRAMS))
+    dealt = sets.join(sent_if_small(sizes.select("root", blocks.alias("blocks"))), "root")
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("node"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    met = dealt.select("root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "grams")
+    return met.groupBy("root", "low", "high").applyInArrow(compare, "node binary, n long").groupBy("node").agg(F.sum("n").alias("n_links"))
+
+
+def near_groups(docs: DataFrame, scratch: ScratchSpace, threshold: float = THRESHOLD, recall: float = RECALL) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The documents' ``doc_id`` and ``node``; of each node with links or copies: ``class_id``,
+    ``class_node`` (node of the document ``class_id``), ``keep_id`` (its least ``doc_id``) and
+    ``copies`` (rows with that ``doc_id``); and ``node``, ``root`` and ``grams`` of those with links."""
     signed = scratch.materialize(signatures(docs, *choose_bands(threshold, recall)), "signatures")
     members = scratch.materialize(shared_buckets(signed), "members")
     sets = scratch.materialize(ngram_sets(docs, members.select("node").distinct()), "sets")
-    links, classes = find_links(members, sets, threshold, scratch)
-    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+    _, classes = find_links(members, sets, threshold, scratch)
+    linked = classes.unionByName(classes.select(F.col("root").alias("node"), "root").distinct())
     rows = signed.groupBy("node", "doc_id").agg(F.count("*").alias("n"))
     # NULL sorts after all ids.
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "n"))
     texts = rows.groupBy("node").agg(first.alias("first"), F.sum("n").alias("total"))
-    texts = texts.join(degrees, "node", "left").where("total > 1 or n_links is not null")
-    texts = texts.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    texts = texts.join(linked, "node", "left").where("total > 1 or root is not null").withColumn("root", F.coalesce("root", "node"))
     texts = scratch.materialize(texts, "texts")
     heads = texts.groupBy("root").agg(F.min(F.struct("first.none", "first.doc_id", "node")).alias("head"))
     groups = texts.join(heads, "root").select(
         "node",
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.col("head.doc_id").alias("class_id"),
         F.col("head.node").alias("class_node"),
         F.col("first.doc_id").alias("keep_id"),
         F.col("first.n").alias("copies"),
     )
-    return signed.select("doc_id", "node"), groups
+    return signed.select("doc_id", "node"), groups, sets.join(sent_if_small(linked), "node")
 
 
 def join_near(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
     """``doc_id``, ``class_id`` and ``n_links`` of each row of ``docs``.
 
     ``class_id`` is the least ``doc_id`` among the documents that links and exact copies
-    join to this one; its own if there are none. ``n_links`` counts the verified links of
-    its text to other texts: all of them where its buckets hold up to ``PIVOTS`` + 1 texts, else
-    those that the classes needed. The intermediate tables stay in the session's checkpoint folder.
+    join to this one; its own if there are none. ``n_links`` counts all links of its text to
+    other texts. The intermediate tables stay in the session's checkpoint folder.
     """
-    rows, groups = near_groups(docs, ScratchSpace(docs.sparkSession), threshold, recall)
-    found = rows.join(groups.select("node", "n_links", "class_id"), "node", "left")
-    alone = F.col("n_links").isNull()
+    scratch = ScratchSpace(docs.sparkSession)
+    rows, groups, sets = near_groups(docs, scratch, threshold, recall)
+    counts = scratch.materialize(count_links(sets, threshold), "counts")
+    found = rows.join(groups.join(counts, "node", "left").select("node", "n_links", "class_id", F.lit(True).alias("grouped")), "node", "left")
+    alone = F.col("grouped").isNull()
     return found.select("doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
 
 
@@ -238,6 +315,6 @@ def drop_near(docs: DataFrame, threshold: float = THRESHOLD, recall: float = REC
 
     All columns stay. Of rows that share text and ``doc_id``, any one stays.
     """
-    _, groups = near_groups(docs, ScratchSpace(docs.sparkSession), threshold, recall)
+    _, groups, _ = near_groups(docs, ScratchSpace(docs.sparkSession), threshold, recall)
     chosen = groups.select(F.col("node").alias("digest"), (F.col("node") == F.col("class_node")).alias("stays"), "keep_id", "copies")
     return keep_chosen(docs, F.substring(text_digest(), 1, NODE_BYTES), chosen)

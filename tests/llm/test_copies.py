@@ -100,7 +100,9 @@ def test_near_copies_as_all_pairs(spark, seed):
     assert Counter(top(r.text or "") for r in stay.collect()) == Counter(ids.keys())
 
 
-def test_large_group_and_empty_table(spark):
+@pytest.mark.parametrize("block", [2048, 40])
+def test_large_group_and_empty_table(spark, monkeypatch, block):
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", block)
     rng = random.Random(3)
     base = [f"v{i}" for i in range(400)]
     rows = []
@@ -109,7 +111,7 @@ def test_large_group_and_empty_table(spark):
         own[rng.randrange(400)] = f"x{i}"
         rows.append((i, " ".join(own)))
     found = join_near(table(spark, rows)).collect()
-    assert {r.class_id for r in found} == {0} and min(r.n_links for r in found) >= 1
+    assert {(r.class_id, r.n_links) for r in found} == {(0, 149)}
     assert join_near(table(spark, []).limit(0)).collect() == [] and drop_near(table(spark, [])).collect() == []
 
 
