@@ -77,21 +77,29 @@ def _beta_series(a, b, x):
     return total
 
 
+def _beta_terms(a, b, x):
+    """About how many terms the series above needs: it falls once n exceeds the first part."""
+    return np.maximum(x * (a + b) - a - 1.0, 0.0) / (1.0 - x) + 40.0 / (1.0 - x)
+
+
 def betainc(a: float, b: float, x):
     """Regularized incomplete beta I_x(a, b), vectorized in x.
 
-    I_x(a, b) = x^a (1 - x)^b / (a B(a, b)) times the series above, taken from the
-    side of the mean where it falls fast.
+    I_x(a, b) = x^a (1 - x)^b / (a B(a, b)) times the series above. As it equals
+    1 - I_(1-x)(b, a), the side that needs fewer terms is taken. A series too large
+    for a double means that x lies far above the mean, where the integral is 1.
     """
     x = np.clip(np.asarray(x, dtype=float), 0.0, 1.0)
-    flip = x > a / (a + b)
     log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
-    out = np.where(x >= 1.0, 1.0, 0.0)
-    for side, p, q in ((~flip, a, b), (flip, b, a)):
-        own = side & (x > 0.0) & (x < 1.0)
-        y = x[own] if p is a and side is not flip else 1.0 - x[own]
-        part = np.exp(p * np.log(y) + q * np.log1p(-y) - log_beta) / p * _beta_series(p, q, y)
-        out[own] = 1.0 - part if side is flip else part
+    out, inner = np.where(x >= 1.0, 1.0, 0.0), (x > 0.0) & (x < 1.0)
+    with np.errstate(over="ignore", invalid="ignore", divide="ignore"):
+        flip = inner & (_beta_terms(b, a, 1.0 - x) < _beta_terms(a, b, x))
+        for own, p, q, y in ((inner & ~flip, a, b, x), (flip, b, a, 1.0 - x)):
+            y = y[own]
+            series = _beta_series(p, q, y)
+            part = np.exp(p * np.log(y) + q * np.log1p(-y) - log_beta) / p * series
+            part = np.where(np.isfinite(series), np.minimum(part, 1.0), 1.0)
+            out[own] = 1.0 - part if own is flip else part
     return out
 
 
@@ -119,28 +127,41 @@ def gammainc(a: float, x):
 
 
 def t_cdf(t: float, nu: float) -> float:
-    x = nu / (nu + t * t)
-    tail = 0.5 * float(betainc(nu / 2.0, 0.5, np.array([x]))[0])
-    return 1.0 - tail if t > 0 else tail
+    inner = float(betainc(0.5, nu / 2.0, np.array([t * t / (nu + t * t)]))[0])
+    return 0.5 * (1.0 + math.copysign(inner, t))
+
+
+# From here on the expansion in powers of 1 / nu is exact to a double's precision.
+LARGE_NU = 1_000
 
 
 def t_ppf(p: float, nu: float) -> float:
-    """Student t quantile by Newton steps on the exact CDF."""
+    """Student t quantile: the normal one expanded in 1 / nu, polished on the exact CDF for small nu."""
     if nu is None or nu <= 0 or not 0.0 < p < 1.0:
         return math.nan
     if p == 0.5:
         return 0.0
     z = norm_ppf(p)
-    # Cornish-Fisher start, then Newton on the CDF.
-    g1 = (z ** 3 + z) / 4.0
-    g2 = (5 * z ** 5 + 16 * z ** 3 + 3 * z) / 96.0
-    x = z + g1 / nu + g2 / nu ** 2
+    s = z * z
+    x = z * (
+        1.0
+        + (s + 1.0) / (4.0 * nu)
+        + ((5.0 * s + 16.0) * s + 3.0) / (96.0 * nu ** 2)
+        + (((3.0 * s + 19.0) * s + 17.0) * s - 15.0) / (384.0 * nu ** 3)
+        + ((((79.0 * s + 776.0) * s + 1482.0) * s - 1920.0) * s - 945.0) / (92160.0 * nu ** 4)
+    )
+    if nu >= LARGE_NU:
+        return x
     logc = math.lgamma((nu + 1) / 2.0) - math.lgamma(nu / 2.0) - 0.5 * math.log(nu * math.pi)
+    last = math.inf
     for _ in range(50):
         pdf = math.exp(logc - (nu + 1) / 2.0 * math.log1p(x * x / nu))
         step = (t_cdf(x, nu) - p) / pdf
-        x -= step
-        if abs(step) < 1e-14 * max(1.0, abs(x)):
+        # Below this size steps are rounding errors, which no longer shrink.
+        if abs(step) < 1e-9 * max(1.0, abs(x)) and abs(step) >= last:
+            break
+        x, last = x - step, abs(step)
+        if last == 0.0:
             break
     return x
 
@@ -163,14 +184,17 @@ def trigamma(x: float) -> float:
     return result + 1.0 / x + f / 2.0 + f / x * (1.0 / 6 - f * (1.0 / 30 - f * (1.0 / 42 - f / 30)))
 
 
+# Sample sizes up to this one get the exact Kolmogorov-Smirnov distribution.
+EXACT_KS_SIZE = 1000
+
+
 def kolmogorov_sf(n: int, d: float) -> float:
     """P(D_n >= d) for the two-sided one-sample Kolmogorov-Smirnov statistic.
 
-    For n up to 1,000 (and a moderate matrix) the exact finite-sample value
-    by the matrix method of Marsaglia, Tsang and Wang (2003). Beyond that the
-    Kolmogorov series at the finite-n corrected argument of Vrbik (2018),
-    sqrt(n) d + 1/(6 sqrt(n)) + (sqrt(n) d - 1)/(4n), which stays within
-    2e-5 of the exact value from n = 1,000 on and improves with n.
+    Exact up to ``EXACT_KS_SIZE`` values. Beyond that the Kolmogorov series at
+    the finite-n corrected argument of Vrbik (2018), sqrt(n) d + 1/(6 sqrt(n)) +
+    (sqrt(n) d - 1)/(4n), which stays within 2e-5 of the exact value from
+    n = 1,000 on and improves with n.
     """
     if n <= 0 or d is None or math.isnan(d):
         return math.nan
@@ -178,9 +202,8 @@ def kolmogorov_sf(n: int, d: float) -> float:
         return 1.0
     if d >= 1:
         return 0.0
-    k = int(math.floor(n * d)) + 1
-    if n <= 1000 and 2 * k - 1 <= 1000:
-        return _mtw_sf(n, d)
+    if n <= EXACT_KS_SIZE:
+        return exact_kolmogorov_sf(n, d)
     rn = math.sqrt(n)
     return _asymptotic_sf(rn * d + 1.0 / (6.0 * rn) + (rn * d - 1.0) / (4.0 * n))
 
@@ -197,47 +220,30 @@ def _asymptotic_sf(lam: float) -> float:
     return max(0.0, min(1.0, 2.0 * total))
 
 
-def _mtw_sf(n: int, d: float) -> float:
-    k = int(math.floor(n * d)) + 1
-    m = 2 * k - 1
-    h = k - n * d
-    idx = np.arange(m)
-    diff = idx[:, None] - idx[None, :] + 1
-    H = (diff >= 0).astype(float)
-    powers = h ** (idx + 1.0)
-    H[:, 0] -= powers
-    H[m - 1, :] -= powers[::-1]
-    if 2 * h - 1 > 0:
-        H[m - 1, 0] += (2 * h - 1) ** m
-    inv_fact = np.exp(-np.array([math.lgamma(v + 1.0) if v > 0 else 0.0 for v in diff.ravel()])).reshape(m, m)
-    H = np.where(diff > 0, H * inv_fact, H)
-    # Matrix power with the scale tracked in a separate exponent of 10.
-    result = np.eye(m)
-    res_exp = 0
-    base = H.copy()
-    base_exp = 0
-    e = n
-    while e > 0:
-        if e & 1:
-            result = result @ base
-            res_exp += base_exp
-            big = np.abs(result).max()
-            if big > 1e140:
-                result /= 1e140
-                res_exp += 140
-        e >>= 1
-        if e:
-            base = base @ base
-            base_exp *= 2
-            big = np.abs(base).max()
-            if big > 1e140:
-                base /= 1e140
-                base_exp += 140
-    s = result[k - 1, k - 1]
-    for i in range(1, n + 1):
-        s = s * i / n
-        if s < 1e-140:
-            s *= 1e140
-            res_exp -= 140
-    cdf = s * 10.0 ** res_exp if res_exp > -300 else 0.0
-    return max(0.0, min(1.0, 1.0 - cdf))
+def exact_kolmogorov_sf(n: int, d: float) -> float:
+    """P(D_n >= d), by following how many of n uniform values lie below a moving point.
+
+    That number is a Poisson process of rate n, given that it ends at n. The
+    statistic stays below d if the number stays between n (t - d) and n (t + d) at
+    every t. These bounds pass a whole number only at the times i/n - d and i/n + d;
+    between two such times the allowed numbers don't change, and the number never
+    falls, so it is enough to look at both ends.
+    """
+    whole = np.arange(n + 1) / n
+    times = np.concatenate([[0.0, 1.0], whole - d, whole + d])
+    times = np.unique(times[(times >= 0.0) & (times <= 1.0)])
+    steps = np.arange(40)
+    log_factorials = np.array([math.lgamma(k + 1.0) for k in steps])
+    chance = np.zeros(n + 1)
+    chance[0] = 1.0
+    for start, end in zip(times[:-1], times[1:]):
+        middle, rate = (start + end) / 2.0, n * (end - start)
+        low, high = max(0, math.ceil(n * (middle - d))), min(n, math.floor(n * (middle + d)))
+        if low > high:
+            return 1.0
+        growth = np.exp(steps * math.log(rate) - rate - log_factorials)
+        moved = np.convolve(chance[low:high + 1], growth)[:high + 1 - low]
+        chance[:] = 0.0
+        chance[low:high + 1] = moved
+    ends_at_n = math.exp(n * math.log(n) - n - math.lgamma(n + 1.0))
+    return min(1.0, max(0.0, 1.0 - chance[n] / ends_at_n))

@@ -12,31 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from horae.operators import cleaning as C
 from horae.plans.pipeline import enrich_nearest_hour, hourly_stats_of
 from horae.plans.tables import read_readings, read_table
-from horae.session import ScratchSpace, materialize, scratch_path
+from horae.session import ScratchSpace, scratch_path
 from horae.sinks.batches import export_in_batches, read_batches
 from horae.sinks.files import read_csv, write_csv, write_parquet
 from horae.sources.csv_records import records_from_lines
 
 READINGS_SCHEMA = "column1 double, column2 double, column3 string, column4 timestamp_ntz"
 
-# Database-style cleaning as one statement, to run where the data lives.
-# Removing the digits changes a label that has any, in every SQL dialect.
-CLEAN_QUERY_TEMPLATE = """SELECT column1, column2, label AS column3, column4
-FROM (
-    SELECT column1, column2, column4, EXTRACT(HOUR FROM column4) AS day_hour,
-           CASE TRANSLATE(column3, '0123456789', '') WHEN column3 THEN '' ELSE column3 END AS label
-    FROM {table}
-    WHERE LENGTH(column3) > 0
-) AS labelled
-WHERE day_hour < 1 OR day_hour >= 3
-GROUP BY column1, column2, label, column4"""
+# Database-style cleaning as one statement, to run where the data lives. A label that
+# removing the digits leaves as it is holds none; databases differ in their regular expressions.
+CLEAN_QUERY_TEMPLATE = """
+SELECT DISTINCT
+    column1,
+    column2,
+    CASE WHEN TRANSLATE(column3, '0123456789', '') = column3 THEN '' ELSE column3 END AS column3,
+    column4
+FROM {table}
+WHERE column3 <> '' AND EXTRACT(HOUR FROM column4) NOT IN (1, 2)"""
 
 
 def export_csv(rows: DataFrame, target: str) -> DataFrame:
-    """Write rows as CSV (header, replaced on rerun) and return them from a materialized copy."""
-    rows = materialize(rows, "export-rows")
+    """Write rows as CSV (header, replaced on rerun) and return the written files read back."""
     write_csv(rows, target)
-    return rows
+    return read_csv(rows.sparkSession, target, rows.schema)
 
 
 def export_parquet(rows: DataFrame, target: str) -> DataFrame:

@@ -1,6 +1,9 @@
 import datetime as dt
+import re
+import statistics
 
 import duckdb
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -100,7 +103,7 @@ def test_refined_hourly_table_matches_direct(spark, small_dir):
 QUERIES = [
     "hourly_distinct", "hourly_mean", "hourly_median", "hourly_stats", "hourly_stats_sql",
     "join_floor_hour", "join_nearest_hour", "join_nearest_fallback", "join_nearest_existing", "join_nearest_fill",
-    "enrich_nearest_hour", "sql_enrich_own_hour", "sql_enrich_nearest_hour", "sql_enrich_fallback",
+    "enrich_nearest_hour", "sql_enrich_own_hour", "sql_enrich_nearest_hour",
     "format_timestamp", "time_parts", "floor_hour", "next_hour", "round_hour", "contains_digit", "clamp",
 ]
 
@@ -110,6 +113,31 @@ def test_against_sql(spark, small_dir, name):
     assert_same_rows(getattr(Q, name)(spark, small_dir), duck(small_dir, getattr(Q, name.upper() + "_SQL")))
 
 
+def test_database_style_fallback_against_plain_loops(spark, small_dir):
+    rows = {tuple(None if x != x else x for x in r) for r in spark.read.parquet(f"{small_dir}/readings.parquet").collect()}
+    hour = lambda t: t.replace(minute=0, second=0, microsecond=0)
+    kept, hours = [], {}
+    for a, b, label, time in rows:
+        if label and time is not None and time.hour not in (1, 2):
+            row = (a, b, label if re.search("[0-9]", label) else "", time)
+            kept.append(row)
+            hours.setdefault(hour(time), []).append(row)
+    stats = {}
+    for key, members in hours.items():
+        values = [[r[i] for r in members if r[i] is not None] for i in (0, 1)]
+        stats[key] = (
+            key, len({r[2] for r in members}),
+            *[f(x) if x else None for f in (statistics.fmean, statistics.median) for x in values],
+        )
+    want = []
+    for row in kept:
+        near = hour(row[3] + dt.timedelta(minutes=30))
+        chosen = near if near in stats else hour(row[3])
+        want.append((chosen, *row, *stats[chosen]))
+    got = Q.sql_enrich_fallback(spark, small_dir)
+    assert_same_rows(got, pd.DataFrame(want, columns=got.columns))
+
+
 def test_hourly_stats_sql_order(spark, small_dir):
     got = Q.hourly_stats_sql(spark, small_dir)
     assert_same_rows(got, duck(small_dir, Q.HOURLY_STATS_SQL_SQL), ordered=True)

@@ -1,9 +1,11 @@
 import math
+import time
 
+import numpy as np
 import pytest
 
 from compare import assert_same_rows, duck
-from horae.functions.special import kolmogorov_sf, t_ppf
+from horae.functions.special import betainc, exact_kolmogorov_sf, kolmogorov_sf, t_cdf, t_ppf
 from horae.operators import fitting as D
 from horae.operators import intervals as I
 from horae.operators import profiling as P
@@ -64,6 +66,23 @@ def test_t_interval_golden(spark):
 def test_t_quantile():
     assert abs(t_ppf(0.975, 4) - 2.7764451051977987) < 1e-12
     assert abs(t_ppf(0.975, 41) - 2.0195409704413767) < 1e-12
+    assert abs(t_ppf(0.975, 1) - 12.706204736174707) < 1e-11
+    # Both sides of the size from which the expansion alone is used, and a billion rows.
+    for nu in (999, 1_000, 240_000, 10**9):
+        start = time.perf_counter()
+        x = t_ppf(0.975, nu)
+        assert time.perf_counter() - start < 0.5
+        assert abs(x - 1.959963984540054 - 2.372271 / nu) < 1e-5
+        assert abs(t_cdf(t_ppf(0.975, min(nu, 1_000)), min(nu, 1_000)) - 0.975) < 1e-12
+
+
+def test_incomplete_beta_from_both_sides():
+    x = np.linspace(0.0, 1.0, 101)
+    for a, b in ((1, 1), (1, 7), (0.5, 0.5), (300, 500), (1, 1e4), (2e5, 0.5)):
+        got = betainc(a, b, x)
+        assert np.all(np.diff(got) > -1e-10) and got[0] == 0 and got[-1] == 1
+        assert np.max(np.abs(got + betainc(b, a, 1 - x) - 1)) < 1e-9
+    assert np.allclose(betainc(1, 7, x), 1 - (1 - x) ** 7, atol=1e-13)
 
 
 def test_ks_golden(f3):
@@ -83,9 +102,16 @@ def test_kolmogorov_tail_against_exact():
     for n in (1500, 3000):
         for lam in (0.6, 1.0, 1.5):
             d = lam / math.sqrt(n)
-            from horae.functions.special import _mtw_sf
+            assert abs(kolmogorov_sf(n, d) - exact_kolmogorov_sf(n, d)) < 1e-4
+
 
-            assert abs(kolmogorov_sf(n, d) - _mtw_sf(n, d)) < 1e-4
+def test_exact_kolmogorov_tail_by_simulation():
+    rng = np.random.default_rng(5)
+    for n, d in ((1, 0.7), (2, 0.6), (5, 0.3), (5, 0.09), (40, 0.15)):
+        u = np.sort(rng.random((200_000, n)), axis=1)
+        steps = np.arange(n + 1) / n
+        gaps = np.maximum(steps[1:] - u, u - steps[:-1]).max(axis=1)
+        assert abs(exact_kolmogorov_sf(n, d) - np.mean(gaps >= d)) < 0.005
 
 
 def test_fit_recovers_normal(spark):
@@ -99,8 +125,6 @@ def test_fit_recovers_normal(spark):
 
 
 def test_error_function_against_the_exact_one():
-    import numpy as np
-
     from horae.functions.special import norm_cdf
 
     z = np.concatenate([np.linspace(-9, 9, 20011), [-np.inf, np.inf, 0.0]])
@@ -110,8 +134,6 @@ def test_error_function_against_the_exact_one():
 
 
 def test_fits_recover_known_parameters(spark):
-    import numpy as np
-
     rng = np.random.default_rng(3)
     drawn = {
         "lognorm": (5 + 10 * np.exp(0.8 * rng.standard_normal(20000)), {"shape_a": 0.8, "scale": 10}),
@@ -158,8 +180,6 @@ def test_unknown_bootstrap_method(spark, f3):
 
 
 def test_kde_matches_direct_sum(spark, small_dir):
-    import numpy as np
-
     got = Q.histogram_kde(spark, small_dir).toPandas()
     pdf = spark.read.parquet(f"{small_dir}/readings.parquet").toPandas()
     for c in ("column1", "column2"):
