@@ -218,3 +218,18 @@ def union_matched_fallback(rows: DataFrame, stats: DataFrame, stats_rows: int) -
     retried = r.where(F.col("near.mean_column1").isNull())
     lead = ("base_hour", "adjusted_hour")
     return _flatten(matched, F.col("near"), lead).unionByName(_flatten(retried, F.col("own"), lead))
+
+
+def fill_from_hour(rows: DataFrame, measures=MEASURES) -> DataFrame:
+    """Each missing measure filled with the mean of its own hour; all else as it is.
+
+    Means are taken over the values that were present, so filling doesn't change
+    them. A value stays NULL if its hour has none or the row has no time. The means
+    are one row for each hour, attached without a shuffle of the rows while they are
+    few. NaN measures must have been read as NULL.
+    """
+    keyed = with_hour(rows, name="_hour")
+    means = keyed.where(F.col("_hour").isNotNull()).groupBy("_hour").agg(*[F.avg(m).alias(f"_mean_{m}") for m in measures])
+    means, hours = materialized_stats(means)
+    filled = _left_join(keyed, broadcast_if_small(means, hours), "_hour", null_safe=False)
+    return filled.select(*[F.coalesce(F.col(c), F.col(f"_mean_{c}")).alias(c) if c in measures else F.col(c) for c in rows.columns])

@@ -14,6 +14,7 @@ from horae.plans.pipeline import enrich_nearest_hour, hourly_stats_of
 from horae.plans.tables import read_readings, read_table
 from horae.session import ScratchSpace, scratch_path
 from horae.sinks.batches import export_in_batches, read_batches
+from horae.sinks.csv_load import load_csv_lines
 from horae.sinks.files import read_csv, write_csv, write_parquet
 from horae.sources.csv_records import records_from_lines
 
@@ -141,6 +142,12 @@ def export_cleaned_query(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark.catalog.dropTempView(view)
 
 
+def csv_load_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the CSV lines into a typed table; returned are the lines set aside, with the reason."""
+    lines = read_table(spark, tables_dir, "csv_lines", spread_out=True)
+    return load_csv_lines(lines, scratch_path(spark, "csv-load")).quarantine
+
+
 def sink_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The readings table written as CSV and read back."""
     target = scratch_path(spark, "sink-csv")

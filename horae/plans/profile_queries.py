@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from horae.operators import fitting as D
 from horae.operators import intervals as I
 from horae.operators import profiling as P
+from horae.operators.drift import daily_drift as daily_distance
 from horae.plans.tables import read_raw_readings
 
 # Both measures of readings as (column, x), NaN read as NULL, NULLs dropped.
@@ -138,6 +139,25 @@ DENSITY_VS_LAPLACE_SQL = f"""SELECT bin, bin_lo, bin_hi, (bin_lo + bin_hi) / 2 A
 FROM ({histogram_sql(50, _COLUMN2_ONLY)})"""
 
 
+def daily_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each day's distribution of each measure departs from that of the whole table."""
+    return daily_distance(read_raw_readings(spark, tables_dir))
+
+
+# Both running shares at every value of the column, for every day.
+DAILY_DRIFT_SQL = """WITH v AS (
+  SELECT 'column1' AS "column", column4::DATE AS day, column1 AS x FROM readings
+  UNION ALL SELECT 'column2', column4::DATE, column2 FROM readings),
+w AS (SELECT * FROM v WHERE x IS NOT NULL AND NOT isnan(x)),
+f AS (SELECT "column", x, sum(count(*)) OVER (PARTITION BY "column" ORDER BY x) / sum(count(*)) OVER (PARTITION BY "column") AS share
+      FROM w GROUP BY "column", x),
+d AS (SELECT "column", day, count(*) AS n, avg(x) AS mean FROM w WHERE day IS NOT NULL GROUP BY "column", day),
+e AS (SELECT "column", day, x, count(*) AS m FROM w GROUP BY "column", day, x),
+g AS (SELECT d.*, f.share, sum(coalesce(e.m, 0)) OVER (PARTITION BY d."column", d.day ORDER BY f.x) / d.n AS own
+      FROM d JOIN f ON f."column" = d."column" LEFT JOIN e ON e."column" = d."column" AND e.day = d.day AND e.x = f.x)
+SELECT "column", day, n, mean, max(abs(own - share)) AS drift FROM g GROUP BY "column", day, n, mean"""
+
+
 def histogram_kde(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gaussian kernel density of each measure on a 200-point grid."""
     return P.histogram_kde(read_raw_readings(spark, tables_dir), points=200, bins=50)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from horae.functions import columns as X
 from horae.operators import cleaning as C
 from horae.operators import hourly as H
+from horae.operators import lateness as L
 from horae.plans.readings_sql import (
     BASE_HOUR,
     CLEAN_CTE,
@@ -29,7 +30,7 @@ from horae.plans.readings_sql import (
     STATS_CTE,
     pick_stats,
 )
-from horae.plans.tables import read_raw_readings, read_readings
+from horae.plans.tables import read_raw_readings, read_readings, read_table
 from horae.session import materialize
 
 READINGS = ("column1", "column2", "column3", "column4")
@@ -294,6 +295,35 @@ SELECT {_READ_C}, {BASE_HOUR} AS base_hour, {NEAREST_HOUR} AS adjusted_hour, n.h
 FROM c LEFT JOIN s n ON n.hour = {NEAREST_HOUR} LEFT JOIN s o ON o.hour = {BASE_HOUR}"""
 
 
+def fill_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned readings, each missing measure filled with its hour's mean of that measure."""
+    return H.fill_from_hour(_clean_rows(spark, tables_dir))
+
+
+FILL_MISSING_SQL = f"""WITH {READINGS_CTE}, {CLEAN_CTE},
+h AS (SELECT date_trunc('hour', column4) AS hour, avg(column1) AS m1, avg(column2) AS m2 FROM c GROUP BY 1)
+SELECT coalesce(c.column1, h.m1) AS column1, coalesce(c.column2, h.m2) AS column2, c.column3, c.column4
+FROM c LEFT JOIN h ON h.hour = date_trunc('hour', c.column4)"""
+
+
+def hourly_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of the live feed: rows on time and late, and both means at closing and in the end."""
+    return L.hourly_restatement(read_table(spark, tables_dir, "readings_feed"))
+
+
+HOURLY_RESTATEMENT_SQL = f"""WITH r AS (
+  SELECT CASE WHEN isnan(column1) THEN NULL ELSE column1 END AS column1,
+         CASE WHEN isnan(column2) THEN NULL ELSE column2 END AS column2, column3, column4, arrived_at
+  FROM readings_feed),
+f AS (SELECT column1, column2, CASE WHEN {HAS_DIGIT} THEN column3 ELSE '' END AS column3, column4, min(arrived_at) AS arrived_at
+      FROM r WHERE NOT ({IS_BLANK}) AND hour(column4) NOT IN (1, 2) GROUP BY 1, 2, 3, 4),
+t AS (SELECT *, date_trunc('hour', column4) AS hour, arrived_at < date_trunc('hour', column4) + INTERVAL 3 HOUR AS on_time FROM f)
+SELECT hour, count(*) FILTER (WHERE on_time)::BIGINT AS rows_on_time, count(*) FILTER (WHERE NOT on_time)::BIGINT AS rows_late,
+       avg(column1) FILTER (WHERE on_time) AS mean_column1_closed, avg(column1) AS mean_column1_final,
+       avg(column2) FILTER (WHERE on_time) AS mean_column2_closed, avg(column2) AS mean_column2_final
+FROM t GROUP BY hour"""
+
+
 def union_matched_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fallback join as matched rows UNION ALL retried rows (same rows as the fallback join)."""
     return H.union_matched_fallback(*_rows_and_stats(spark, tables_dir))

@@ -30,6 +30,8 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": CSV_TIME_FORMAT,
+    # What stands for a field without text. Any text but '' keeps quoted empty labels from being NULL.
+    "nullValue": "\u0000",
     # A quoted label may hold line breaks.
     "multiLine": "true",
 }

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
 import duckdb
 import pandas as pd
 
-TABLES = ("readings", "csv_lines", "eval_examples", "eval_vectors", "metric_weights")
+TABLES = ("readings", "csv_lines", "eval_examples", "eval_vectors", "metric_weights", "readings_feed")
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:
@@ -31,6 +32,8 @@ def _norm(v, digits):
         return float(f"{v:.{digits}g}")
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if type(v) is dt.date:
+        return dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "tolist"):
         return tuple(_norm(x, digits) for x in v.tolist())
     if isinstance(v, (list, tuple)):
