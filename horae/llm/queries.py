@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from horae.llm import archives, decontamination, exact_copies, licenses, near_copies, packing, personal_data, quality, token_files, toxicity
+from horae.llm import archives, decontamination, exact_copies, licenses, near_copies, packing, personal_data, quality, secret_scan, token_files, toxicity, vector_codes
 from horae.llm.tokens import read_vocabulary
 from horae.plans.tables import read_table
 from horae.session import scratch_path
@@ -122,3 +122,18 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     kinds = F.transform("found.base", lambda x: x["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(joined(F.col("found.base")), 256).alias("base_sha256"), joined(F.col("found.every")).alias("spans"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds secrets: ``spans`` lists all as kind:start:end."""
+    found = secret_scan.scan_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    base = [rule.kind for rule in secret_scan.BASE_RULES]
+    joined = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    kinds = F.transform("secrets", lambda x: x["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in base]
+    return found.select("doc_id", *counts, F.sha2(joined(F.filter("secrets", lambda x: x["kind"].isin(base))), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding as 16 codebook indexes, with the squared error that this leaves."""
+    return vector_codes.compress_vectors(read_table(spark, tables_dir, "embeddings"))
