@@ -12,13 +12,13 @@ one without words has none and no links. Case (A-Z) and punctuation don't count.
    order that all buckets share. Each pair is verified on the full sets. Buckets of up
    to ``PIVOTS`` + 1 texts are so compared pair by pair.
 4. Linked texts form classes, found by contracting links to stars.
-5. A larger bucket whose texts are still in several classes gets more pivots, from
-   outside its largest class, until each pair of its texts was compared or is in one
-   class. Finding the classes so costs work in proportion to a group's size, not its
-   square, and no link that would join two classes is missed.
-6. Where links are counted, all texts of a class are compared with each other, in blocks
-   of bounded size. That takes work with the square of a class's size, but only sums
-   for each text leave a block, never pairs.
+5. In a larger bucket whose texts are still in several classes, all texts outside its
+   largest class are compared with every text, in blocks of bounded size. A block
+   returns only links that join classes, fewer than it has texts, and never its pairs.
+   So no link that would join two classes is missed.
+6. Where links are counted, all texts of a class are compared with each other in blocks as
+   well. That takes work with the square of a class's size, but only sums for each text
+   leave a block.
 """
 
 from __future__ import annotations
@@ -116,26 +116,23 @@ def ngram_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def shared_buckets(signed: DataFrame) -> DataFrame:
-    """``bucket``, ``node`` and ``size`` of the texts that share a bucket; ``large`` if pivots may not settle it at once."""
+    """``bucket``, ``node`` and ``size`` of the texts that share a bucket; ``large`` if it has more than its pivots can compare."""
     members = signed.select("node", "size", "buckets").dropDuplicates(["node"]).select("node", "size", F.explode("buckets").alias("bucket"))
     counts = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     return members.join(counts.select("bucket", (F.col("n") > PIVOTS + 1).alias("large")), "bucket")
 
 
-def first_in_bucket(members: DataFrame, most: int) -> DataFrame:
-    """The first ``most`` members of each bucket as its pivots, in an order that all buckets share."""
+def first_in_bucket(members: DataFrame) -> DataFrame:
+    """The first ``PIVOTS`` members of each bucket as its pivots, in an order that all buckets share."""
     place = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
-    first = members.withColumn("place", place).where(F.col("place") <= most)
-    return first.drop("place").withColumnsRenamed({"node": "pivot", "size": "pivot_size", "class": "pivot_class"})
+    first = members.select("bucket", F.col("node").alias("pivot"), F.col("size").alias("pivot_size"), place.alias("place"))
+    return first.where(F.col("place") <= PIVOTS).drop("place")
 
 
 def candidate_pairs(members: DataFrame, pivots: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a`` < ``b`` of a member and a pivot of one bucket, but none whose sizes alone rule
-    the similarity out, and none within a class if the pivots' are known."""
+    """Pairs ``a`` < ``b`` of a member and a pivot of one bucket, but none whose sizes alone rule the similarity out."""
     smaller, larger = F.least("size", "pivot_size"), F.greatest("size", "pivot_size")
     met = members.join(pivots, "bucket").where((F.col("node") != F.col("pivot")) & (smaller / larger >= threshold))
-    if "pivot_class" in pivots.columns:
-        met = met.where("class != pivot_class")
     return met.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
 
 
@@ -170,32 +167,14 @@ def link_classes(links: DataFrame, scratch: ScratchSpace) -> DataFrame:
         before = now
 
 
-def find_links(members: DataFrame, sets: DataFrame, threshold: float, scratch: ScratchSpace) -> tuple[DataFrame, DataFrame]:
-    """The verified links between members of :func:`shared_buckets`, and their :func:`link_classes`."""
-    most = PIVOTS
-    pivots = scratch.materialize(first_in_bucket(members.select("bucket", "node", "size"), most), "pivots")
-    links = scratch.materialize(verified_links(candidate_pairs(members, pivots, threshold), sets, threshold), "links")
+def find_classes(members: DataFrame, sets: DataFrame, threshold: float, scratch: ScratchSpace) -> DataFrame:
+    """The :func:`link_classes` of the members of :func:`shared_buckets`."""
+    pairs = candidate_pairs(members, first_in_bucket(members), threshold)
+    links = scratch.materialize(verified_links(pairs, sets, threshold).select("a", "b"), "links")
     classes = link_classes(links, scratch)
-    rest = members.where("large").select("bucket", "node", "size", F.lit(False).alias("tried"))
-    while True:
-        used = pivots.select("bucket", F.col("pivot").alias("node"), F.lit(True).alias("used"))
-        rest = rest.join(used, ["bucket", "node"], "left").join(classes, "node", "left")
-        tried = F.col("tried") | F.col("used").isNotNull()
-        rest = scratch.materialize(rest.select("bucket", "node", "size", tried.alias("tried"), F.coalesce("root", "node").alias("class")), "rest")
-        counts = rest.groupBy("bucket", "class").agg(F.count("*").alias("n"))
-        split = counts.groupBy("bucket").agg(F.max(F.struct("n", "class")).alias("main"), F.count("*").alias("classes")).where("classes > 1")
-        rest = rest.join(split.select("bucket", F.col("main.class").alias("main")), "bucket")
-        # More at a time, so that the number of rounds grows with the logarithm of a bucket's size.
-        most *= 4
-        pivots = scratch.materialize(first_in_bucket(rest.where("not tried and class != main").select("bucket", "node", "size", "class"), most), "pivots")
-        if pivots.isEmpty():
-            return links, classes
-        pairs = candidate_pairs(rest.join(pivots.select("bucket").distinct(), "bucket", "left_semi"), pivots, threshold)
-        found = scratch.materialize(verified_links(pairs, sets, threshold), "links")
-        rest = rest.drop("class", "main")
-        if not found.isEmpty():
-            links = scratch.materialize(links.unionByName(found).dropDuplicates(["a", "b"]), "links")
-            classes = link_classes(links, scratch)
+    rest = members.where("large").join(classes, "node", "left").select("bucket", "node", "size", F.coalesce("root", "node").alias("class"))
+    joining = scratch.materialize(crowded_links(rest, sets, threshold), "links")
+    return classes if joining.isEmpty() else link_classes(links.unionByName(joining), scratch)
 
 
 def shared_counts(rows: np.ndarray, grams: np.ndarray, left: int, right: int) -> np.ndarray:
@@ -237,6 +216,72 @@ def shared_counts(rows: np.ndarray, grams: np.ndarray, left: int, right: int) ->
     return both
 
 
+def compare_blocks(table: pa.Table, threshold: float) -> tuple[pa.Table, int, int, np.ndarray]:
+    """Which texts of one or two blocks are similar.
+
+    Rows have ``own``, the number of their block; ``low`` and ``high``, those of both blocks;
+    and ``grams``. Returns the rows sorted by block, the ends of the first and the start of the second block
+    (all rows, if there is one block), and for each two of their texts whether they are similar.
+    """
+    table = table.sort_by("own").combine_chunks()
+    own, lists = table["own"].to_numpy(), table["grams"].combine_chunks()
+    sizes = np.diff(lists.offsets.to_numpy())
+    alone = table["low"][0] == table["high"][0]
+    left = len(own) if alone else int(np.searchsorted(own, table["high"][0].as_py()))
+    right = 0 if alone else left
+    if not left or right == len(own):
+        return table, left, right, np.zeros((left, len(own) - right), bool)
+    both = shared_counts(np.repeat(np.arange(len(own)), sizes), lists.flatten().to_numpy(), left, right).astype(np.float64)
+    linked = both / (sizes[:left, None] + sizes[None, right:] - both) >= threshold
+    if alone:
+        np.fill_diagonal(linked, False)
+    return table, left, right, linked
+
+
+def joining_links(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Of links between any texts, given for each two of them, as few as join the same texts."""
+    links, new = [], linked.any(axis=1)
+    for start in np.flatnonzero(new):
+        todo = [int(start)] if new[start] else []
+        new[start] = False
+        while todo:
+            text = todo.pop()
+            found = np.flatnonzero(linked[text] & new)
+            new[found] = False
+            links += [(text, int(x)) for x in found]
+            todo += found.tolist()
+    return links
+
+
+def crowded_links(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a``, ``b`` that join the classes that meet in a bucket.
+
+    ``members`` has ``bucket``, ``node``, ``size`` and ``class``. Texts outside a bucket's largest
+    class make blocks of their own, which are compared with each other and with all other blocks.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        table, left, right, linked = compare_blocks(table, threshold)
+        _, known = np.unique(table["class"].to_numpy(), return_inverse=True)
+        every = np.zeros((len(known), len(known)), bool)
+        every[:left, right:] = linked & (known[:left, None] != known[None, right:])
+        links = np.array(joining_links(every | every.T), np.int64).reshape(-1, 2)
+        return pa.table({"a": table["node"].take(links[:, 0]), "b": table["node"].take(links[:, 1])})
+
+    counts = members.groupBy("bucket", "class").agg(F.count("*").alias("n"), F.sum("size").alias("grams"))
+    main = F.max(F.struct("n", "class", "grams"))
+    split = counts.groupBy("bucket").agg(main.alias("main"), F.sum("n").alias("n"), F.sum("grams").alias("grams"), F.count("*").alias("classes")).where("classes > 1")
+    blocks = lambda n, grams: F.ceil(F.greatest(n / BLOCK_TEXTS, grams / BLOCK_GRAMS))
+    others = blocks(F.col("n") - F.col("main.n"), F.col("grams") - F.col("main.grams"))
+    split = split.select("bucket", F.col("main.class").alias("main"), others.alias("others"), blocks(F.col("main.n"), F.col("main.grams")).alias("mains"))
+    place, outside = F.xxhash64("node"), F.col("class") != F.col("main")
+    dealt = members.join(split, "bucket").withColumn("own", F.when(outside, F.pmod(place, "others")).otherwise(F.col("others") + F.pmod(place, "mains")))
+    last = F.when(outside, F.col("others") + F.col("mains")).otherwise(F.col("others")) - 1
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    met = dealt.select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "class").join(sets, "node")
+    return met.groupBy("bucket", "low", "high").applyInArrow(compare, "a binary, b binary")
+
+
 def count_links(sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``node`` and ``n_links`` of all texts in ``sets`` (``node``, ``root`` and ``grams``): the
     number of other texts with the same ``root`` that have at least the given similarity.
@@ -245,20 +290,11 @@ def count_links(sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("own").combine_chunks()
-        own, lists = table["own"].to_numpy(), table["grams"].combine_chunks()
-        sizes = np.diff(lists.offsets.to_numpy())
-        low, high = table["low"][0].as_py(), table["high"][0].as_py()
-        alone = low == high
-        left = len(own) if alone else int(np.searchsorted(own, high))
-        right = 0 if alone else left
-        counts = np.zeros(len(own), np.int64)
-        if left and right < len(own):
-            both = shared_counts(np.repeat(np.arange(len(own)), sizes), lists.flatten().to_numpy(), left, right).astype(np.float64)
-            linked = both / (sizes[:left, None] + sizes[None, right:] - both) >= threshold
-            counts[:left] = linked.sum(axis=1) - alone
-            if not alone:
-                counts[right:] = linked.sum(axis=0)
+        table, left, right, linked = compare_blocks(table, threshold)
+        counts = np.zeros(len(table), np.int64)
+        counts[:left] = linked.sum(axis=1)
+        if right:
+            counts[right:] = linked.sum(axis=0)
         return pa.table({"node": table["node"], "n": pa.array(counts)})
 
     sizes = sets.groupBy("root").agg(F.count("*").alias("n"), F.sum(F.size("grams")).alias("total"))
@@ -276,7 +312,7 @@ def near_groups(docs: DataFrame, scratch: ScratchSpace, threshold: float = THRES
     signed = scratch.materialize(signatures(docs, *choose_bands(threshold, recall)), "signatures")
     members = scratch.materialize(shared_buckets(signed), "members")
     sets = scratch.materialize(ngram_sets(docs, members.select("node").distinct()), "sets")
-    _, classes = find_links(members, sets, threshold, scratch)
+    classes = find_classes(members, sets, threshold, scratch)
     linked = classes.unionByName(classes.select(F.col("root").alias("node"), "root").distinct())
     rows = signed.groupBy("node", "doc_id").agg(F.count("*").alias("n"))
     # NULL sorts after all ids.

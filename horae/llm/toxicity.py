@@ -33,9 +33,8 @@ PRIOR, LEAST = 1000.0, 0.5
 SURE = 3.0
 COST = 0.2
 THRESHOLD = 0.3
-# Bounds of the model: labelled rows that it learns from (in the order of a hash), and words it keeps.
+# Labelled rows that the model learns from at most, in the order of a hash.
 MAX_LABELS = 200_000
-MAX_WORDS = 100_000
 FOUND = "struct<score:double,passages:array<struct<first_word:long,end_word:long,score:double>>>"
 
 
@@ -47,9 +46,13 @@ class ToxicityModel:
     base: float = 0.0
     slope: float = 1.0
 
+    def chance(self, n_words: int) -> float:
+        """The score that the best segment of a clean text of that length comes to by chance."""
+        return math.log(max(self.scale * n_words, 1e-9)) / self.rate
+
     def evidence(self, n_words: int, passages: list[tuple[int, int, float]]) -> float:
-        chance = math.log(max(self.scale * n_words, 1e-9))
-        return sum(max(0.0, self.rate * score - chance) for _, _, score in passages)
+        chance = self.chance(n_words)
+        return sum(self.rate * max(0.0, score - chance) for _, _, score in passages)
 
     def probability(self, evidence: float) -> float:
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, self.base + self.slope * math.log1p(evidence)))))
@@ -63,24 +66,27 @@ def is_held_out(doc_id: Column) -> Column:
 def best_segments(hits: list[tuple[int, float]], cost: float = COST) -> list[tuple[int, int, float]]:
     """All maximal-scoring segments (first word, end, score) of a text whose words cost
     ``cost`` each, but for ``hits``: places with positive scores, in order."""
-    found: list[tuple[int, int, float, float]] = []  # with the sums before and after the segment
+    # With the sums before and after the segment, and the last earlier segment with a lower sum before it.
+    found: list[tuple[int, int, float, float, int]] = []
     total, at = 0.0, 0
     for place, score in hits:
         total -= cost * (place - at)
         start, before = place, total
         total, at = total + score, place + 1
         end, after = at, total
-        # Join earlier segments as long as that makes a higher one.
+        # Join earlier segments as long as that makes a higher one. The links skip those
+        # already passed, so that all searches together take linear time.
+        k = len(found) - 1
         while True:
-            k = len(found) - 1
             while k >= 0 and found[k][2] >= before:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= after:
                 break
-            start, before = found[k][0], found[k][2]
+            start, _, before, _, lower = found[k]
             del found[k:]
-        found.append((start, end, before, after))
-    return [(start, end, after - before) for start, end, before, after in found]
+            k = lower
+        found.append((start, end, before, after, k))
+    return [(start, end, after - before) for start, end, before, after, _ in found]
 
 
 def find_passages(text: bytes, scores: dict[bytes, float]) -> tuple[int, list[tuple[int, int, float]]]:
@@ -105,7 +111,7 @@ def followers(samples: DataFrame, words: set[bytes]) -> DataFrame:
     return found.groupBy("word").agg(F.count_if("t").alias("t"), F.count_if(~F.col("all")).alias("c"))
 
 
-def word_scores(samples: DataFrame, max_words: int) -> tuple[dict[bytes, float], float]:
+def word_scores(samples: DataFrame) -> tuple[dict[bytes, float], float]:
     """Scores of toxic words, and lambda. ``samples``: ``text`` and ``toxic`` (boolean)."""
     lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     words = F.array_distinct(F.split(lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"))
@@ -122,7 +128,7 @@ def word_scores(samples: DataFrame, max_words: int) -> tuple[dict[bytes, float],
         score = odds - SURE * F.sqrt(1 / t + 1 / c)
         return table.where("t > 0").select("word", score.alias("score"), (c / (clean + PRIOR)).alias("share")).where("score > 0")
 
-    likely = {r.word.encode() for r in scored(counts).orderBy(F.desc("score"), "word").limit(max_words).collect()}
+    likely = {r.word.encode() for r in scored(counts).collect()}
     rows = scored(followers(samples, likely)).collect() if likely else []
     scores, shares = np.array([r.score for r in rows]), np.array([r.share for r in rows])
 
@@ -146,7 +152,7 @@ def fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(weights[0]), float(max(weights[1], 0.0))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS, max_words: int = MAX_WORDS) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``) has and that aren't held out.
 
     A ``doc_id`` with several labels counts as toxic if one says so; rows with NULL in either
@@ -156,7 +162,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LAB
     known = known.groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels)
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(known), "doc_id")  # max_labels bounds it
     samples = texts.groupBy(text_digest().alias("digest")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic")).drop("digest")
-    scores, rate = word_scores(samples, max_words)
+    scores, rate = word_scores(samples)
     model = ToxicityModel(scores, rate)
     if not scores:
         return replace(model, base=-10.0)
@@ -176,7 +182,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LAB
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
-    """Of each text, the probability ``score`` of a toxic label, and its toxic ``passages`` by words."""
+    """Of each text, the probability ``score`` of a toxic label, and by words its ``passages`` that score higher than by chance."""
     kind = pa.struct([("score", pa.float64()), ("passages", pa.list_(pa.struct([("first_word", pa.int64()), ("end_word", pa.int64()), ("score", pa.float64())])))])
 
     @F.arrow_udf(FOUND)
@@ -184,7 +190,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
         rows = []
         for text in texts:
             count, passages = find_passages(text.as_py() or b"", model.scores)
-            rows.append({"score": model.probability(model.evidence(count, passages)), "passages": [{"first_word": a, "end_word": b, "score": s} for a, b, s in passages]})
+            rows.append({"score": model.probability(model.evidence(count, passages)), "passages": [{"first_word": a, "end_word": b, "score": s} for a, b, s in passages if s > model.chance(count)]})
         return pa.array(rows, type=kind)
 
     return judge(text.cast("binary"))

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from horae.llm import exact_copies, near_copies
@@ -115,8 +116,10 @@ def test_large_group_and_empty_table(spark, monkeypatch, block):
     assert join_near(table(spark, []).limit(0)).collect() == [] and drop_near(table(spark, [])).collect() == []
 
 
-def test_classes_within_a_crowded_bucket_are_whole(spark, scratch):
-    """Pairs that are near only each other, in a bucket far larger than its pivots."""
+@pytest.mark.parametrize("block", [2048, 7])
+def test_classes_within_a_crowded_bucket_are_whole(spark, monkeypatch, block):
+    """Texts that are near only a few others, in a bucket far larger than its pivots."""
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", block)
     sets, members, expected = [], [], {}
     for i in range(60):
         own = list(range(1000 * (i // 3), 1000 * (i // 3) + 100))
@@ -126,7 +129,7 @@ def test_classes_within_a_crowded_bucket_are_whole(spark, scratch):
         members.append((1, node, len(own), True))
         expected.setdefault(i // 3, set()).add(node)
     space = ScratchSpace(spark)
-    _, classes = near_copies.find_links(
+    classes = near_copies.find_classes(
         spark.createDataFrame(members, "bucket long, node binary, size int, large boolean"), spark.createDataFrame(sets, "node binary, grams array<long>"), 0.8, space
     )
     found = {}
@@ -134,3 +137,14 @@ def test_classes_within_a_crowded_bucket_are_whole(spark, scratch):
         found.setdefault(bytes(r.root), {bytes(r.root)}).add(bytes(r.node))
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected.values()))
     space.release()
+
+
+def test_joining_links_join_what_all_links_do():
+    rng = np.random.default_rng(5)
+    for count in (1, 12, 40):
+        linked = np.triu(rng.random((count, count)) < 1.2 / count, 1)
+        few = np.zeros_like(linked)
+        for a, b in (links := near_copies.joining_links(linked | linked.T)):
+            few[a, b] = True
+        reach = [np.linalg.matrix_power(np.eye(count) + x + x.T, count) > 0 for x in (linked, few)]
+        assert (reach[0] == reach[1]).all() and len(links) == count - len(np.unique(reach[0], axis=0))

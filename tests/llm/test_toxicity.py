@@ -1,4 +1,5 @@
 import random
+import time
 import zlib
 
 import numpy as np
@@ -25,6 +26,13 @@ def test_segments_as_by_definition(seed):
     assert [(a, b) for a, b, _ in best_segments(hits)] == all_segments(scores)
 
 
+def test_many_segments_take_linear_time():
+    hits = [(i * 9, 1.0 + (i % 7) / 20) for i in range(300_000)]
+    start = time.process_time()
+    assert len(best_segments(hits)) == len(hits)
+    assert time.process_time() - start < 10
+
+
 def test_held_out_accuracy(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     model = train_toxicity(docs, labels)
