@@ -4,10 +4,11 @@ Fits
     Normal and exponential parameters come straight from aggregates. The
     lognormal, gamma, Weibull and beta families have a free location (and,
     for beta, a free upper end), so their likelihood is profiled over the
-    location: each column is first reduced by a partial aggregation to at
-    most ``cells`` equal-width cells (count and mean of the values in each),
-    and a grouped pandas function maximizes the weighted likelihood per
-    column. The work per column no longer grows with the row count.
+    location: each column is first reduced to at most ``cells`` counted
+    cells, narrow where the values are dense, and a grouped pandas function
+    maximizes the weighted likelihood per column. The work per column no
+    longer grows with the row count, and a value far from all others
+    counts as one value.
 
 KS statistic
     D needs the empirical distribution at every distinct value. Distinct
@@ -35,6 +36,7 @@ from horae.functions.special import (
     norm_ppf,
     trigamma,
 )
+from horae.operators.cells import counted_cells
 from horae.operators.profiling import MEASURES, column_summaries, long_values
 
 FAMILIES = ("norm", "expon", "lognorm", "gamma", "beta", "weibull_min")
@@ -75,7 +77,7 @@ def _grid_then_golden(f, lo, hi, points=24):
     return _golden_max(lambda t: f(t) if np.isfinite(f(t)) else -np.inf, a, b, 40)
 
 
-def _lognorm(w, x, n, lo, span):
+def _lognorm(w, x, n, lo, spread):
     def ll_at(t):
         loc = lo - math.exp(t)
         ly = np.log(x - loc)
@@ -85,7 +87,7 @@ def _lognorm(w, x, n, lo, span):
             return -np.inf
         return -float(w @ ly) - n * 0.5 * math.log(var) - n * 0.5 * math.log(2 * math.pi) - n * 0.5
 
-    t, ll = _grid_then_golden(ll_at, math.log(span * 1e-6), math.log(span * 100.0))
+    t, ll = _grid_then_golden(ll_at, math.log(spread * 1e-6), math.log(spread * 1000.0))
     loc = lo - math.exp(t)
     ly = np.log(x - loc)
     mu = float(w @ ly) / n
@@ -106,7 +108,7 @@ def _gamma_shape(mean_y, mean_ln):
     return a
 
 
-def _gamma(w, x, n, lo, span):
+def _gamma(w, x, n, lo, spread):
     def params(t):
         loc = lo - math.exp(t)
         y = x - loc
@@ -122,7 +124,7 @@ def _gamma(w, x, n, lo, span):
         scale = mean_y / a
         return n * ((a - 1) * mean_ln - a - a * math.log(scale) - math.lgamma(a))
 
-    t, ll = _grid_then_golden(ll_at, math.log(span * 1e-6), math.log(span * 100.0))
+    t, ll = _grid_then_golden(ll_at, math.log(spread * 1e-6), math.log(spread * 1000.0))
     loc, mean_y, _, a = params(t)
     return a, None, loc, mean_y / a, ll
 
@@ -147,7 +149,7 @@ def _weibull_k(w, y, n):
     return k, lam, ll
 
 
-def _weibull(w, x, n, lo, span):
+def _weibull(w, x, n, lo, spread):
     def ll_at(t):
         loc = lo - math.exp(t)
         try:
@@ -155,7 +157,7 @@ def _weibull(w, x, n, lo, span):
         except (OverflowError, ZeroDivisionError, ValueError):
             return -np.inf
 
-    t, ll = _grid_then_golden(ll_at, math.log(span * 1e-6), math.log(span * 100.0))
+    t, ll = _grid_then_golden(ll_at, math.log(spread * 1e-6), math.log(spread * 1000.0))
     loc = lo - math.exp(t)
     k, lam, ll = _weibull_k(w, x - loc, n)
     return k, None, loc, lam, ll
@@ -181,7 +183,7 @@ def _beta_shapes(m1, m2):
     return a, b
 
 
-def _beta(w, x, n, lo, hi, span):
+def _beta(w, x, n, lo, hi, spread):
     def fit(t_lo, t_hi):
         loc = lo - math.exp(t_lo)
         scale = hi + math.exp(t_hi) - loc
@@ -192,7 +194,7 @@ def _beta(w, x, n, lo, hi, span):
         ll = n * ((a - 1) * m1 + (b - 1) * m2 - (math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)) - math.log(scale))
         return a, b, loc, scale, ll
 
-    lo_t, hi_t = math.log(span * 1e-4), math.log(span * 10.0)
+    lo_t, hi_t = math.log(spread * 1e-4), math.log(max(spread, hi - lo) * 10.0)
     best = None
     for t1 in np.linspace(lo_t, hi_t, 8):
         for t2 in np.linspace(lo_t, hi_t, 8):
@@ -225,22 +227,22 @@ def _fit_cells_quiet(pdf: pd.DataFrame) -> pd.DataFrame:
     n = float(w.sum())
     lo, hi = float(pdf["lo"].iloc[0]), float(pdf["hi"].iloc[0])
     mean, var = float(pdf["mean"].iloc[0]), float(pdf["var_pop"].iloc[0])
-    span = max(hi - lo, 1e-12)
+    spread = float(pdf["spread"].iloc[0])
     rows = []
     sd = math.sqrt(var)
     if sd > 0:
         rows.append(("norm", None, None, mean, sd, -n * (math.log(sd) + 0.5 * math.log(2 * math.pi) + 0.5)))
     if mean > lo:
         rows.append(("expon", None, None, lo, mean - lo, -n * (1 + math.log(mean - lo))))
-    if span > 1e-12 and len(x) > 1:
+    if hi - lo > 1e-12 and len(x) > 1:
         for family, fitter in (("lognorm", _lognorm), ("gamma", _gamma), ("weibull_min", _weibull)):
             try:
-                a, b, loc, scale, ll = fitter(w, x, n, lo, span)
+                a, b, loc, scale, ll = fitter(w, x, n, lo, spread)
                 rows.append((family, a, b, loc, scale, ll))
             except (ValueError, OverflowError, ZeroDivisionError, TypeError):
                 pass
         try:
-            r = _beta(w, x, n, lo, hi, span)
+            r = _beta(w, x, n, lo, hi, spread)
             if r is not None:
                 rows.append(("beta",) + r)
         except (ValueError, OverflowError, ZeroDivisionError, TypeError):
@@ -264,14 +266,7 @@ def fit_distributions(df: DataFrame, columns=MEASURES, cells: int = 20000) -> Da
         "column", "lo", "hi", "mean",
         (F.col("std") * F.col("std") * (F.col("n") - 1) / F.col("n")).alias("var_pop"),
     )
-    values = long_values(df, columns).join(F.broadcast(frame), "column")
-    width = F.col("hi") - F.col("lo")
-    cell = F.when(width > 0, F.least(F.lit(cells - 1), F.floor((F.col("x") - F.col("lo")) / width * cells))).otherwise(F.lit(0))
-    reduced = values.groupBy("column", cell.cast("int").alias("_c")).agg(
-        F.count(F.lit(1)).alias("w"), F.avg("x").alias("xm"),
-        F.first("lo").alias("lo"), F.first("hi").alias("hi"),
-        F.first("mean").alias("mean"), F.first("var_pop").alias("var_pop"),
-    )
+    reduced = counted_cells(df, columns, cells).join(F.broadcast(frame), "column")
     return reduced.groupBy("column").applyInPandas(_fit_cells, PARAM_SCHEMA)
 
 

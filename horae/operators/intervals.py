@@ -2,10 +2,10 @@
 
 * ``ci_t``: Student t interval from one aggregation (count, mean, sample
   std); the t quantile is evaluated on the aggregated rows.
-* ``bootstrap_means``: Poisson bootstrap in one distributed pass. Each
-  partition draws independent Poisson(1) weights for its values and emits
-  only ``B`` partial sums per column, so n x B rows never exist; a partial
-  aggregation then combines the partitions per replicate.
+* ``bootstrap_means``: Poisson bootstrap over counted cells. How often a
+  resample draws the ``w`` values of a cell follows a Poisson law of mean
+  ``w``, so one draw stands for all of them. Each task emits ``B`` partial
+  sums per column, and the work doesn't grow with the rows.
 * percentile, basic and bias-corrected intervals interpolate in the sorted
   replicate means (``B`` values per column, a bounded array).
 """
@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from horae.functions.special import norm_cdf, norm_ppf, t_ppf
-from horae.session import checkpoint_dir
+from horae.operators.cells import counted_cells
 from horae.operators.profiling import MEASURES, column_summaries
+from horae.session import checkpoint_dir
 
 DEFAULT_LEVEL = 0.95
 DEFAULT_REPLICATES = 1000
@@ -48,72 +49,29 @@ def ci_t(df: DataFrame, columns=MEASURES, level: float = DEFAULT_LEVEL) -> DataF
     return df.sparkSession.createDataFrame(out, CI_T_SCHEMA)
 
 
-def _poisson_tables():
-    """Exact Poisson(1) draws from 32-bit uniforms, mostly by a 16-bit lookup.
-
-    ``thresholds[k]`` is P(W <= k) scaled to 2^32, so W = number of
-    thresholds below U. The table maps the high 16 bits of U to W; the few
-    cells that straddle a threshold are flagged and resolved on all 32 bits.
-    """
-    cdf = 0.0
-    thresholds = []
-    for k in range(13):
-        cdf += math.exp(-1.0) / math.factorial(k)
-        thresholds.append(min(int(cdf * 2 ** 32), 2 ** 32 - 1))
-    thresholds = np.array(thresholds, dtype=np.uint64)
-    cells = np.arange(65536, dtype=np.uint64) << np.uint64(16)
-    low = np.searchsorted(thresholds, cells, side="right")
-    high = np.searchsorted(thresholds, cells + np.uint64(65535), side="right")
-    return thresholds, low.astype(np.uint8), low != high
-
+# Cells of a column: each is about a thousandth of the spread wide, or of the distance from the middle.
+BOOTSTRAP_CELLS = 8192
+# Draws made at a time (8 bytes each).
+DRAWS = 2_000_000
 
-# Replicates drawn at a time, so a 10,000-row batch needs about 20 MB of weights.
-REPLICATE_CHUNK = 256
 
-
-def _poisson_weights(rng, shape, tables):
-    thresholds, table, straddles = tables
-    u = rng.integers(0, 2 ** 32, size=shape, dtype=np.uint32)
-    cell = u >> 16
-    w = table[cell]
-    fix = np.flatnonzero(straddles[cell])
-    if fix.size:
-        w.flat[fix] = np.searchsorted(thresholds, u.flat[fix].astype(np.uint64), side="right")
-    return w.astype(np.float32)
-
-
-def _bootstrap_partition(replicates: int, seed: int, columns):
-    tables = _poisson_tables()
+def _replicate_sums(replicates: int, seed: int):
+    """For the cells of a task, the weighted sums of each column's replicates."""
 
     def run(batches):
         from pyspark import TaskContext
 
-        ctx = TaskContext.get()
-        part = ctx.partitionId() if ctx is not None else 0
-        sums = np.zeros((len(columns), replicates))
-        weights = np.zeros((len(columns), replicates))
-        for i, pdf in enumerate(batches):
-            if pdf.empty:
-                continue
-            rng = np.random.default_rng([seed, part, i])
-            x = pdf[list(columns)].to_numpy(dtype=float)
-            present = ~np.isnan(x)
-            x = np.where(present, x, 0.0)
-            for r0 in range(0, replicates, REPLICATE_CHUNK):
-                r1 = min(replicates, r0 + REPLICATE_CHUNK)
-                w = _poisson_weights(rng, (r1 - r0, len(pdf)), tables).astype(np.float64)
-                sums[:, r0:r1] += (w @ x).T
-                weights[:, r0:r1] += (w @ present.astype(np.float64)).T
-        rows = [
-            pd.DataFrame({
-                "column": c,
-                "replicate": np.arange(1, replicates + 1, dtype=np.int64),
-                "wx": sums[j],
-                "w": weights[j],
-            })
-            for j, c in enumerate(columns)
-        ]
-        yield pd.concat(rows, ignore_index=True)
+        rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
+        for batch in batches:
+            for column, cells in batch.groupby("column"):
+                w, x = cells["w"].to_numpy(), cells["xm"].to_numpy()
+                step, sums, weights = max(1, DRAWS // len(cells)), [], []
+                for start in range(0, replicates, step):
+                    drawn = rng.poisson(w, (min(step, replicates - start), len(w)))
+                    # An infinite value that isn't drawn adds nothing.
+                    sums.append(np.where(drawn > 0, drawn * x, 0.0).sum(axis=1) if np.isinf(x).any() else drawn @ x)
+                    weights.append(drawn.sum(axis=1))
+                yield pd.DataFrame({"column": column, "replicate": np.arange(1, replicates + 1), "wx": np.concatenate(sums), "w": np.concatenate(weights)})
 
     return run
 
@@ -121,19 +79,13 @@ def _bootstrap_partition(replicates: int, seed: int, columns):
 def bootstrap_means(df: DataFrame, columns=MEASURES, replicates: int = DEFAULT_REPLICATES, seed: int = 20250101) -> DataFrame:
     """Replicate means per column: column, replicate, mean.
 
-    One Poisson(1) weight per row and replicate serves every column (each
-    column's replicates are still a bootstrap of its own values). Weights
-    come from a generator seeded by (seed, partition, batch), so a
-    recomputed task draws the same weights. Replicates whose total weight
-    is zero are dropped.
+    Draws come from a generator seeded by (seed, partition) over sorted cells, so that a
+    recomputed task draws the same. Replicates whose total weight is zero are dropped.
     """
-    columns = tuple(columns)
-    xs = [F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c) for c in columns]
-    wide = df.select(*xs).where(F.coalesce(*columns).isNotNull())
-    partial = wide.mapInPandas(
-        _bootstrap_partition(replicates, seed, columns),
-        "column string, replicate bigint, wx double, w double",
-    )
+    cells = counted_cells(df, columns, BOOTSTRAP_CELLS)
+    tasks = df.sparkSession.sparkContext.defaultParallelism
+    dealt = cells.select("column", "cell", "w", "xm").repartition(tasks, "cell").sortWithinPartitions("column", "cell")
+    partial = dealt.mapInPandas(_replicate_sums(replicates, seed), "column string, replicate bigint, wx double, w bigint")
     combined = partial.groupBy("column", "replicate").agg(F.sum("wx").alias("wx"), F.sum("w").alias("w"))
     return combined.where(F.col("w") > 0).select("column", "replicate", (F.col("wx") / F.col("w")).alias("mean"))
 

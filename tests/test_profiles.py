@@ -2,6 +2,7 @@ import math
 import time
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from compare import assert_same_rows, duck
@@ -150,6 +151,25 @@ def test_fits_recover_known_parameters(spark):
     assert best == {name: name for name in drawn}
 
 
+def test_fit_with_one_far_value(spark):
+    rng = np.random.default_rng(3)
+    x = np.append(5 + 10 * np.exp(0.8 * rng.standard_normal(200_000)), 1e8)
+    fit = D.fit_distributions(spark.createDataFrame(pd.DataFrame({"column1": x})), ("column1",)).where("family = 'lognorm'").first()
+    assert abs(fit.shape_a / 0.8 - 1) < 0.05 and abs(fit.scale / 10 - 1) < 0.05 and abs(fit.loc - 5) < 0.5
+
+
+def test_bootstrap_of_heavy_tails(spark):
+    """Against resamples of the single values."""
+    rng = np.random.default_rng(8)
+    x = rng.pareto(1.5, 3000) + 1
+    reps = I.bootstrap_means(spark.createDataFrame(pd.DataFrame({"column1": x})), ("column1",), replicates=4000).toPandas()["mean"]
+    plain = np.array([rng.choice(x, len(x)).mean() for _ in range(4000)])
+    assert reps.between(x.min(), x.max()).all() and len(reps) == 4000
+    for q in (0.025, 0.5, 0.975):
+        assert abs(np.quantile(reps, q) - np.quantile(plain, q)) < 0.2 * plain.std()
+    assert abs(reps.std() / plain.std() - 1) < 0.1
+
+
 def test_bootstrap_laws(spark, medium_dir):
     from pyspark.sql import functions as F
 
