@@ -1,9 +1,10 @@
 """Resumable batch-by-batch export into one target folder.
 
-Rows are numbered in a stable order (partition, then position, turned into
-global ordinals from per-partition counts) and cut into batches of
-``batch_rows``. Each batch lands in its own ``batch=<n>`` folder of the
-target, written by Spark's commit protocol:
+Rows are numbered by source file and place in the file, and cut into batches of
+``batch_rows``. The list of files with the number of each one's first row is all that
+the export keeps, so a table that lies in Parquet files isn't copied first; any other
+is, once. Each batch lands in its own ``batch=<n>`` folder of the target, written by
+Spark's commit protocol:
 
 * the first group of batches of a fresh run replaces whatever the target
   holds; later groups add their batch folders with dynamic partition
@@ -22,51 +23,60 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from horae.session import broadcast_if_small
 from horae.sinks.files import CSV_WRITE_OPTIONS, check_format, read_by_format
 
 BATCH_COLUMN = "batch"
-JOB_COLUMN = "batch_job"
+# Where a row of a Parquet scan comes from.
+FILE, ROW = "_metadata.file_path", "_metadata.row_index"
 
 
-def number_batches(df: DataFrame, batch_rows: int) -> DataFrame:
-    """Add a stable ``batch`` number: ordinal // batch_rows, ordinals in scan order.
+def first_rows(scan: DataFrame) -> DataFrame:
+    """``file``, the number ``start`` of its first row, and ``end``, for each Parquet file that ``scan`` reads."""
+    files = scan.groupBy(F.col(FILE).alias("file")).agg((F.max(ROW) + 1).alias("n"))
+    # One row for each file.
+    end = F.sum("n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, 0))
+    return files.select("file", (end - F.col("n")).alias("start"), end.alias("end"))
+
+
+def numbered_rows(scan: DataFrame, files: DataFrame, start: int, end: int, batch_rows: int) -> DataFrame:
+    """The rows numbered from ``start`` to before ``end`` with their ``batch``; only their files are read."""
+    held = files.where((F.col("start") < end) & (F.col("end") > start))
+    first, last, count = held.agg(F.min("file"), F.max("file"), F.count("*")).first()
+    own = scan.where(F.col(FILE).between(first, last)).select("*", F.col(FILE).alias("_file"), F.col(ROW).alias("_row"))
+    starts = held.select(F.col("file").alias("_file"), F.col("start").alias("_start"))
+    number = F.col("_start") + F.col("_row")
+    placed = own.join(broadcast_if_small(starts, count), "_file").where((number >= start) & (number < end))
+    return placed.withColumn(BATCH_COLUMN, F.floor(number / batch_rows).cast("bigint")).drop("_file", "_row", "_start")
 
-    The order is partition index, then position within the partition, so it
-    is repeatable for a deterministic scan. Per-partition counts (one row per
-    partition) give each partition's first ordinal.
-    """
-    tagged = df.withColumn("_p", F.spark_partition_id()).withColumn("_id", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_pos", F.col("_id") - F.shiftleft(F.col("_p").cast("bigint"), 33))
-    counts = tagged.groupBy("_p").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
-    parts = counts.count()
-    from pyspark.sql import Window
 
-    w = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_p", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_start"))
-    numbered = tagged.join(broadcast_if_small(offsets, parts), "_p")
-    ordinal = F.col("_start") + F.col("_pos")
-    return numbered.withColumn(BATCH_COLUMN, F.floor(ordinal / batch_rows).cast("bigint")).drop("_p", "_id", "_pos", "_start")
+def in_files(df: DataFrame, path: str) -> tuple[DataFrame, str]:
+    """``df`` if it reads Parquet files directly, else a copy in ``path``; and the path of the copy, or nothing."""
+    try:
+        df.select(FILE, ROW)
+        return df, ""
+    except AnalysisException:
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path), path
 
 
-PROGRESS = "done bigint, total bigint, per_job bigint, rows string"
+PROGRESS = "done bigint, total bigint, batch_rows bigint, files string, rows string"
 
 
 def _progress(spark: SparkSession, checkpoint: str):
-    """``done`` and ``total`` batches and the folder of numbered ``rows``, or None before the first job."""
+    """``done`` and ``total`` batches, and the folders of the list of ``files`` and of copied ``rows``; None before the first job."""
     try:
         return spark.read.schema(PROGRESS).json(f"{checkpoint}/progress").orderBy(F.desc("done")).first()
     except AnalysisException:
         return None
 
 
-def _record(spark: SparkSession, checkpoint: str, done: int, total: int, per_job: int = 1, rows: str = "") -> None:
-    spark.createDataFrame([(done, total, per_job, rows)], PROGRESS).coalesce(1).write.mode("overwrite").json(f"{checkpoint}/progress")
+def _record(spark: SparkSession, checkpoint: str, *progress) -> None:
+    spark.createDataFrame([progress], PROGRESS).coalesce(1).write.mode("overwrite").json(f"{checkpoint}/progress")
 
 
 def _write_group(rows: DataFrame, target: str, fmt: str, first: bool) -> None:
@@ -92,37 +102,33 @@ def export_in_batches(
 
     ``max_jobs`` bounds the groups written in this call (a caller may stop
     early and call again later; the export resumes from ``checkpoint``).
-    Rows are numbered once. The numbered copy lies under ``checkpoint`` in a
-    folder for each job, so that each job reads its own part only, and a
-    restart finds the same rows in the same batches.
+    The source's files must stay as they are until the export has ended; how
+    Spark splits them doesn't matter. ``batch_rows`` holds for the whole export.
     """
     fmt = check_format(fmt)
     spark = df.sparkSession
     progress = _progress(spark, checkpoint)
     if progress is None:
-        path = f"{checkpoint}/rows-{uuid.uuid4().hex}"
-        numbered = number_batches(df, batch_rows)
-        job = F.floor(F.col(BATCH_COLUMN) / batches_per_job).alias(JOB_COLUMN)
-        numbered.select("*", job).write.partitionBy(JOB_COLUMN).parquet(path)
-        total = spark.read.parquet(path).agg(F.max(BATCH_COLUMN)).first()[0] if df.take(1) else None
-        _record(spark, checkpoint, 0, 0 if total is None else int(total) + 1, batches_per_job, path)
+        name = uuid.uuid4().hex
+        scan, copied = in_files(df, f"{checkpoint}/rows-{name}")
+        first_rows(scan).write.parquet(f"{checkpoint}/files-{name}")
+        rows = spark.read.parquet(f"{checkpoint}/files-{name}").agg(F.max("end")).first()[0] or 0
+        _record(spark, checkpoint, 0, -(-rows // batch_rows), batch_rows, f"{checkpoint}/files-{name}", copied)
         progress = _progress(spark, checkpoint)
-    done, total, per_job, path = progress
-    schema = StructType(list(df.schema.fields)).add(BATCH_COLUMN, "long").add(JOB_COLUMN, "long")
-    numbered = spark.read.schema(schema).parquet(path)
+    done, total, batch_rows, listed, copied = progress
+    scan, files = spark.read.schema(df.schema).parquet(copied) if copied else df, spark.read.parquet(listed)
     jobs = 0
     while done < total:
         if max_jobs is not None and jobs >= max_jobs:
             return False
-        # The first batch left tells the job, and so the only folder to read.
-        group = numbered.where(F.col(JOB_COLUMN) == done // per_job).drop(JOB_COLUMN)
-        upto = min(total, done + per_job)
+        upto = min(total, done + batches_per_job)
+        group = numbered_rows(scan, files, done * batch_rows, upto * batch_rows, batch_rows)
         _write_group(group, target, fmt, first=(done == 0))
-        _record(spark, checkpoint, upto, total, per_job, path)
+        _record(spark, checkpoint, upto, total, batch_rows, listed, copied)
         done = upto
         jobs += 1
     if total == 0:
-        _write_group(numbered.drop(JOB_COLUMN), target, fmt, first=True)
+        _write_group(df.limit(0).withColumn(BATCH_COLUMN, F.lit(0).cast("bigint")), target, fmt, first=True)
     return True
 
 
@@ -142,7 +148,7 @@ def write_batches(batches, target: str, fmt: str, checkpoint: str) -> None:
         if i < done:
             continue
         _write_group(batch.withColumn(BATCH_COLUMN, F.lit(i).cast("bigint")), target, fmt, first=(i == 0))
-        _record(spark, checkpoint, i + 1, -1)
+        _record(spark, checkpoint, i + 1, -1, 0, "", "")
 
 
 def read_batches(spark: SparkSession, target: str, fmt: str, schema) -> DataFrame:

@@ -97,3 +97,18 @@ def test_export_job_releases_its_intermediates(spark, small_dir, scratch):
     rows = enrich_to_parquet(read_readings(spark, small_dir), f"{scratch}/out")
     assert rows.count() > 0
     assert set(glob.glob(f"{checkpoint_dir(spark)}/clean-rows-*")) == before
+
+
+def test_batches_are_listed_by_file_and_not_copied(spark, scratch):
+    import glob
+
+    spark.range(1000).selectExpr("id AS column1", "id % 3 AS batch_no").repartition(6).write.parquet(f"{scratch}/in put")
+    src = spark.read.parquet(f"{scratch}/in put")
+    for _ in range(2):  # a finished export writes nothing anew
+        assert export_in_batches(src, f"{scratch}/t", "parquet", f"{scratch}/ck", batch_rows=64, batches_per_job=5)
+    assert glob.glob(f"{scratch}/ck/files-*") and not glob.glob(f"{scratch}/ck/rows-*")
+    sizes = spark.read.parquet(f"{scratch}/t").groupBy("batch").count().orderBy("batch").collect()
+    assert [r["count"] for r in sizes] == [64] * 15 + [40]
+    assert {r.column1 for r in spark.read.parquet(f"{scratch}/t").collect()} == set(range(1000))
+    none = src.where("false")
+    assert export_in_batches(none, f"{scratch}/n", "parquet", f"{scratch}/nk") and spark.read.schema(src.schema).parquet(f"{scratch}/n").count() == 0
