@@ -92,6 +92,13 @@ def floor_hour(c: ColumnOrName) -> Column:
     )
 
 
+def epoch_micros(c: ColumnOrName) -> Column:
+    """Microseconds since the start of 1970; zone-free for ``timestamp_ntz``."""
+    c = _col(c)
+    minutes = F.unix_date(F.to_date(c)).cast("bigint") * 1440 + F.hour(c) * 60 + F.minute(c)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
+
+
 def next_hour(c: ColumnOrName) -> Column:
     """The time plus exactly one hour."""
     return _col(c) + F.make_dt_interval(F.lit(0), F.lit(1))

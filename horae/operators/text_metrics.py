@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,14 +100,11 @@ def bleu_statistics(examples: DataFrame) -> DataFrame:
     return ex.select("example_id", bleu_counts("h", "rs").alias("s")).select("example_id", "s.*")
 
 
-def bleu_corpus(examples: DataFrame) -> DataFrame:
-    """Corpus BLEU-4 with the 0.1 smoothing of empty matches; one row."""
-    stats = bleu_statistics(examples)
-    sums = stats.agg(
-        *[F.sum(f"num_{n}").alias(f"num_{n}") for n in range(1, MAX_ORDER + 1)],
-        *[F.sum(f"den_{n}").alias(f"den_{n}") for n in range(1, MAX_ORDER + 1)],
-        F.sum("c").alias("c"), F.sum("r").alias("r"),
-    )
+COUNTS = ("c", "r", *(f"{kind}_{n}" for kind in ("num", "den") for n in range(1, MAX_ORDER + 1)))
+
+
+def corpus_scores(sums: DataFrame, *keys: str) -> DataFrame:
+    """Corpus BLEU-4 and its parts for each row of summed ``COUNTS``, with the 0.1 smoothing of empty matches."""
     p = {
         n: F.when(F.col(f"num_{n}") == 0, F.lit(0.1) / F.col(f"den_{n}")).otherwise(F.col(f"num_{n}") / F.col(f"den_{n}"))
         for n in range(1, MAX_ORDER + 1)
@@ -117,6 +115,7 @@ def bleu_corpus(examples: DataFrame) -> DataFrame:
     geo = F.exp(sum(F.log(p[n]) for n in range(1, MAX_ORDER + 1)) / MAX_ORDER)
     bleu = F.when(F.coalesce(F.col("num_1"), F.lit(0)) == 0, F.lit(0.0)).otherwise(bp * geo)
     return sums.select(
+        *keys,
         bleu.alias("bleu"),
         *[p[n].alias(f"p{n}") for n in range(1, MAX_ORDER + 1)],
         bp.alias("brevity_penalty"),
@@ -125,6 +124,49 @@ def bleu_corpus(examples: DataFrame) -> DataFrame:
     )
 
 
+def bleu_corpus(examples: DataFrame) -> DataFrame:
+    """Corpus BLEU-4 with the 0.1 smoothing of empty matches; one row."""
+    return corpus_scores(bleu_statistics(examples).agg(*[F.sum(name).alias(name) for name in COUNTS]))
+
+
+def _resampled_counts(replicates: int, seed: int):
+    """The counts of a task's examples summed for each resample, and unweighted as resample 0."""
+
+    def run(batches):
+        from pyspark import TaskContext
+
+        rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
+        sums, examples = np.zeros((replicates + 1, len(COUNTS))), 0
+        for batch in batches:
+            for start in range(0, len(batch), 1000):
+                counts = batch.iloc[start : start + 1000].to_numpy(dtype=float)
+                sums[0] += counts.sum(axis=0)
+                sums[1:] += rng.poisson(1.0, (replicates, len(counts))) @ counts
+                examples += len(counts)
+        yield pd.DataFrame(sums, columns=list(COUNTS)).assign(replicate=np.arange(replicates + 1), examples=examples)
+
+    return run
+
+
+def bleu_interval(examples: DataFrame, level: float = 0.95, replicates: int = 1000, seed: int = 20250101) -> DataFrame:
+    """How far corpus BLEU can be trusted: examples, bleu, and lower and upper of its bootstrap interval.
+
+    A resample draws each example as often as a Poisson law of mean 1 says, with all its
+    references, and is scored as a corpus. Each task adds up its examples' counts for
+    all resamples, so that only ``replicates`` rows leave it. Without examples, all scores are 0.
+    """
+    kinds = ", ".join(f"{name} double" for name in COUNTS)
+    sums = bleu_statistics(examples).select(*COUNTS).mapInPandas(_resampled_counts(replicates, seed), f"{kinds}, replicate bigint, examples bigint")
+    sums = sums.groupBy("replicate").agg(*[F.sum(name).alias(name) for name in (*COUNTS, "examples")])
+    # A resample may draw nothing.
+    scores = corpus_scores(sums.withColumns({f"den_{n}": F.greatest(f"den_{n}", F.lit(1.0)) for n in range(1, MAX_ORDER + 1)}), "replicate", "examples")
+    drawn = F.when(F.col("replicate") > 0, F.col("bleu"))
+    bounds = F.percentile(drawn, F.array(F.lit((1 - level) / 2), F.lit((1 + level) / 2)))
+    found = scores.agg(F.max("examples").alias("examples"), F.max(F.when(F.col("replicate") == 0, F.col("bleu"))).alias("bleu"), bounds.alias("bounds"))
+    zero = lambda value: F.coalesce(value, F.lit(0.0))
+    return found.select(F.coalesce("examples", F.lit(0)).alias("examples"), zero(F.col("bleu")).alias("bleu"), zero(F.col("bounds")[0]).alias("lower"), zero(F.col("bounds")[1]).alias("upper"))
+
+
 def bleu_by_example(examples: DataFrame) -> DataFrame:
     """Sentence BLEU-4 per example with length-scaled smoothing of empty matches.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from horae.operators import fitting as D
 from horae.operators import intervals as I
 from horae.operators import profiling as P
+from horae.operators import gaps
 from horae.operators.drift import daily_drift as daily_distance
 from horae.plans.tables import read_raw_readings
 
@@ -139,6 +140,20 @@ DENSITY_VS_LAPLACE_SQL = f"""SELECT bin, bin_lo, bin_hi, (bin_lo + bin_hi) / 2 A
 FROM ({histogram_sql(50, _COLUMN2_ONLY)})"""
 
 
+def measure_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of ten minutes or more without a usable value of a measure."""
+    return gaps.measure_gaps(read_raw_readings(spark, tables_dir))
+
+
+MEASURE_GAPS_SQL = """WITH u AS (
+  SELECT DISTINCT 'column1' AS "column", column4 AS t FROM readings WHERE column1 IS NOT NULL AND NOT isnan(column1) AND column4 IS NOT NULL
+  UNION ALL SELECT DISTINCT 'column2', column4 FROM readings WHERE column2 IS NOT NULL AND NOT isnan(column2) AND column4 IS NOT NULL),
+n AS (SELECT "column", t AS gap_start, lead(t) OVER (PARTITION BY "column" ORDER BY t) AS gap_end FROM u),
+g AS (SELECT * FROM n WHERE gap_end - gap_start >= INTERVAL 10 MINUTE)
+SELECT "column", gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS seconds, count(column4) AS rows_without_value
+FROM g LEFT JOIN readings ON column4 > gap_start AND column4 < gap_end GROUP BY ALL"""
+
+
 def daily_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each day's distribution of each measure departs from that of the whole table."""
     return daily_distance(read_raw_readings(spark, tables_dir))

@@ -15,6 +15,7 @@ from horae.functions import columns as X
 from horae.operators import cleaning as C
 from horae.operators import hourly as H
 from horae.operators import lateness as L
+from horae.operators import outliers
 from horae.plans.readings_sql import (
     BASE_HOUR,
     CLEAN_CTE,
@@ -295,6 +296,19 @@ SELECT {_READ_C}, {BASE_HOUR} AS base_hour, {NEAREST_HOUR} AS adjusted_hour, n.h
 FROM c LEFT JOIN s n ON n.hour = {NEAREST_HOUR} LEFT JOIN s o ON o.hour = {BASE_HOUR}"""
 
 
+def hourly_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned readings whose measure lies far from the median of its hour."""
+    return outliers.hourly_outliers(_clean_rows(spark, tables_dir))
+
+
+HOURLY_OUTLIERS_SQL = f"""WITH {READINGS_CTE}, {CLEAN_CTE},
+v AS (SELECT 'column1' AS "column", column1 AS value, column3, column4, date_trunc('hour', column4) AS hour FROM c
+      UNION ALL SELECT 'column2', column2, column3, column4, date_trunc('hour', column4) FROM c),
+m AS (SELECT *, median(value) OVER (PARTITION BY "column", hour) AS median FROM v WHERE hour IS NOT NULL AND isfinite(value)),
+a AS (SELECT *, median(abs(value - median)) OVER (PARTITION BY "column", hour) AS mad FROM m)
+SELECT *, CASE WHEN mad > 0 THEN 0.6745 * (value - median) / mad END AS score FROM a WHERE 0.6745 * abs(value - median) > 3.5 * mad"""
+
+
 def fill_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned readings, each missing measure filled with its hour's mean of that measure."""
     return H.fill_from_hour(_clean_rows(spark, tables_dir))

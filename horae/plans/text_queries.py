@@ -18,6 +18,11 @@ def bleu_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.bleu_corpus(_examples(spark, tables_dir))
 
 
+def bleu_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corpus BLEU-4 with its 95% bootstrap interval over the examples (1,000 resamples)."""
+    return T.bleu_interval(_examples(spark, tables_dir))
+
+
 def bleu_by_example(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sentence BLEU-4 of each hypothesis."""
     return T.bleu_by_example(_examples(spark, tables_dir))

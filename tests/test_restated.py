@@ -1,4 +1,4 @@
-"""Late rows, filled measures, daily drift and CSV loads with a quarantine."""
+"""Late rows, filled measures, gaps, outliers, daily drift and CSV loads with a quarantine."""
 
 import datetime as dt
 import math
@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from horae.operators.cleaning import nan_as_null
 from horae.operators.drift import daily_drift
+from horae.operators.gaps import measure_gaps
 from horae.operators.hourly import fill_from_hour
 from horae.operators.lateness import hourly_restatement
+from horae.operators.outliers import hourly_outliers
 from horae.plans import csv_queries, exports, profile_queries, readings_queries
 from horae.sinks.csv_load import load_csv_lines, read_loaded
 
@@ -26,7 +28,9 @@ minutes = lambda count: dt.timedelta(minutes=count)
     [
         (readings_queries.fill_missing, readings_queries.FILL_MISSING_SQL),
         (readings_queries.hourly_restatement, readings_queries.HOURLY_RESTATEMENT_SQL),
+        (readings_queries.hourly_outliers, readings_queries.HOURLY_OUTLIERS_SQL),
         (profile_queries.daily_drift, profile_queries.DAILY_DRIFT_SQL),
+        (profile_queries.measure_gaps, profile_queries.MEASURE_GAPS_SQL),
         (exports.csv_load_quarantine, csv_queries.CSV_LOAD_QUARANTINE_SQL),
     ],
 )
@@ -58,6 +62,24 @@ def test_filling_changes_no_mean(spark):
     assert set(means(filled)) == set(means(rows))
 
 
+def test_gaps_across_slots_and_rows_within(spark):
+    at = lambda x: NOON + dt.timedelta(minutes=x)
+    rows = [(1.0, None, "a", at(x)) for x in (0, 0, 9.99, 20, 55, 65)]  # 10.01, 35 and 10 minutes apart
+    rows += [(None, None, "b", at(x)) for x in (20, 21, 21, 33, 47, 54, 55, 70)] + [(math.nan, 1.0, "c", at(12)), (5.0, None, "d", None)]
+    found = measure_gaps(spark.createDataFrame(rows, READING)).orderBy("gap_start").collect()
+    assert [tuple(r) for r in found] == [
+        ("column1", at(9.99), at(20), 600.6, 1),
+        ("column1", at(20), at(55), 2100.0, 5),
+        ("column1", at(55), at(65), 600.0, 0),
+    ]
+
+
+def test_outliers_of_constant_and_spread_hours(spark):
+    rows = [(5.0, float(x), f"r{x}", NOON) for x in range(9)] + [(5.5, 100.0, "far", NOON), (math.inf, None, "inf", NOON), (9.0, 9.0, "no time", None)]
+    found = {(r.column, r.column3): (r.value, r.median, r.mad, r.score) for r in hourly_outliers(nan_as_null(spark.createDataFrame(rows, READING))).collect()}
+    assert found == {("column1", "far"): (5.5, 5.0, 0.0, None), ("column2", "far"): (100.0, 4.5, 2.5, pytest.approx(0.6745 * 95.5 / 2.5))}
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_drift_as_by_definition(spark, partitions):
     """Days of very different size, frequent values and values in several days."""

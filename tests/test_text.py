@@ -209,3 +209,19 @@ def test_centroid_cosine_matches_numpy(spark, text_dir):
     assert set(got) == set(want)
     for k, v in want.items():
         assert (v is None and got[k] is None) or got[k] == pytest.approx(v, abs=1e-9)
+
+
+def test_bleu_interval_as_whole_examples_resampled(spark, medium_dir):
+    import numpy as np
+
+    examples = spark.read.parquet(f"{medium_dir}/eval_examples.parquet")
+    counts = T.bleu_statistics(examples).select(*T.COUNTS).toPandas()
+    rng, scores = np.random.default_rng(1), []
+    for _ in range(2000):
+        c, r, *rest = counts.to_numpy()[rng.integers(0, len(counts), len(counts))].sum(axis=0)
+        scores.append(min(1.0, math.exp(1 - r / c)) * math.exp(sum(math.log((n or 0.1) / d) for n, d in zip(rest[:4], rest[4:])) / 4))
+    found = T.bleu_interval(examples).first()
+    assert found.examples == len(counts) and found.bleu == pytest.approx(T.bleu_corpus(examples).first().bleu)
+    for bound, q in ((found.lower, 0.025), (found.upper, 0.975)):
+        assert abs(bound - np.quantile(scores, q)) < 0.45 * np.std(scores)
+    assert tuple(T.bleu_interval(examples.limit(0)).first()) == (0, 0.0, 0.0, 0.0)
