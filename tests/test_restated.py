@@ -103,7 +103,7 @@ def test_each_record_is_in_one_table_of_the_newest_finished_load(spark, scratch)
     bodies = {
         f"1,2,ok1,{time}": None, "NA,,,": None, head: "header", "1,2,x": "fields", f"1,2,x,{time},": "fields",
         f"one,two,x,{time}": "column1", f"1,two,x,{time}": "column2", "1,2,x,soon": "column4", f'1,2,"a,b",{time}': None,
-    }
+    }
     lines = [("f", i + 1, line) for i, line in enumerate([head, *bodies, ""])]
     frame = spark.createDataFrame(lines, "file_name string, line_no long, line string")
     for _ in range(2):
