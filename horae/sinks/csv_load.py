@@ -8,12 +8,12 @@ the newest stay for readers that are still at work; remove them when none is lef
 
 from __future__ import annotations
 
-import re
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from horae.sinks.files import versions
 from horae.sources.csv_records import judged_records
 
 STATE = "state"
@@ -25,12 +25,6 @@ class LoadedCsv(NamedTuple):
     quarantine: DataFrame
 
 
-def _versions(spark: SparkSession, pattern: str) -> list[int]:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-    return [int(re.search(r"/version=(\d+)", status.getPath().toString()).group(1)) for status in found or []]
-
-
 def load_csv_lines(lines: DataFrame, target: str) -> LoadedCsv:
     """Replace the tables in ``target`` by the records of ``lines`` and return both.
 
@@ -38,7 +32,7 @@ def load_csv_lines(lines: DataFrame, target: str) -> LoadedCsv:
     of the two tables. Run one load of a target at a time.
     """
     spark = lines.sparkSession
-    version = max(_versions(spark, f"{target}/version=*"), default=0) + 1
+    version = max(versions(spark, f"{target}/version=*"), default=0) + 1
     state = F.when(F.col("reason").isNull(), LOADED).otherwise(QUARANTINED)
     # The line is only kept where the typed values don't replace it.
     rows = judged_records(lines).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))).withColumn(STATE, state)
@@ -54,7 +48,7 @@ LOAD_SCHEMA = (
 
 def read_loaded(spark: SparkSession, target: str) -> LoadedCsv:
     """The typed records and the quarantined lines of the newest finished load."""
-    newest = max(_versions(spark, f"{target}/version=*/_SUCCESS"), default=None)
+    newest = max(versions(spark, f"{target}/version=*/_SUCCESS"), default=None)
     if newest is None:
         raise FileNotFoundError(f"no finished load in {target}")
     rows = spark.read.schema(LOAD_SCHEMA).parquet(f"{target}/version={newest}")

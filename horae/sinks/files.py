@@ -8,6 +8,8 @@ whole table through one task.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -76,3 +78,10 @@ def read_by_format(spark: SparkSession, fmt: str, uri: str, schema) -> DataFrame
     if fmt == "csv":
         return read_csv(spark, uri, schema)
     return spark.read.schema(schema).parquet(uri)
+
+
+def versions(spark: SparkSession, pattern: str) -> list[int]:
+    """The numbers of the ``version=<n>`` folders in all paths that fit a pattern."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [int(re.search(r"/version=(\d+)", status.getPath().toString()).group(1)) for status in found or []]
