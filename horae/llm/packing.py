@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from horae.llm.tokens import TextEncoder
+from horae.llm.tokens import shared_encoder
 from horae.session import ScratchSpace
 
 # monotonically_increasing_id() has the partition above these bits, the row below.
@@ -59,7 +59,7 @@ def document_pieces(docs: DataFrame, vocabulary: str, capacity: int) -> DataFram
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(vocabulary)
+        encoder = shared_encoder(vocabulary)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

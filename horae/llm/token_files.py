@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from horae.llm.tokens import TextEncoder
+from horae.llm.tokens import shared_encoder
 from horae.session import ScratchSpace
 
 BLOCK_IDS = 1_000_000
@@ -102,7 +102,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Each document's ids in ascending order of ``doc_id``, with the ids before it in its part."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = TextEncoder(vocabulary), TaskContext.get().partitionId(), 0
+        encoder, part, before = shared_encoder(vocabulary), TaskContext.get().partitionId(), 0
         for batch in batches:
             starts, rows = [], []
             for text in batch.column(1):

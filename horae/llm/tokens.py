@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 
 # Id that ends each document.
 END_ID = 1
-# Characters of distinct words whose ids are kept between texts.
-KEPT_CHARS = 20_000_000
+# Characters of distinct words whose ids are kept between texts (some 200 MB in all).
+KEPT_CHARS = 8_000_000
 # Longer texts are encoded in parts of about this size, cut at spaces.
 PART_CHARS = 1_000_000
 # Characters that may stand between words encoded together.
@@ -77,6 +78,12 @@ class TextEncoder:
         return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch(words, add_special_tokens=False)]
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(vocabulary: str) -> TextEncoder:
+    """The encoder of a worker process, which so knows the words of its earlier tasks."""
+    return TextEncoder(vocabulary)
+
+
 def parts(text: str) -> Iterator[str]:
     start = 0
     while len(text) - start > PART_CHARS and (cut := text.find(" ", start + PART_CHARS)) >= 0:
