@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from horae.operators import cleaning as C
 from horae.plans.pipeline import enrich_nearest_hour, hourly_stats_of
+from horae.plans.reconciliation import export_readings, load_export
 from horae.plans.tables import read_readings, read_table
 from horae.session import ScratchSpace, scratch_path
 from horae.sinks.batches import export_in_batches, read_batches
 from horae.sinks.csv_load import load_csv_lines
 from horae.sinks.files import read_csv, write_csv, write_parquet
+from horae.sources import synthetic
 from horae.sources.csv_records import records_from_lines
 
 READINGS_SCHEMA = "column1 double, column2 double, column3 string, column4 timestamp_ntz"
@@ -148,6 +150,14 @@ def csv_load_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_csv_lines(lines, scratch_path(spark, "csv-load")).quarantine
 
 
+def generate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A random CSV export as large as the readings table, for trial runs, loaded again."""
+    target = scratch_path(spark, "generated-export")
+    size = read_table(spark, tables_dir, "readings").count()
+    export_readings(synthetic.inject_duplicates(synthetic.generate_readings(spark, size)), target)
+    return load_export(spark, target)
+
+
 def sink_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The readings table written as CSV and read back."""
     target = scratch_path(spark, "sink-csv")

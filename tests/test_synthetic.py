@@ -1,3 +1,5 @@
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from horae.functions.columns import has_digit
@@ -28,3 +30,15 @@ def test_duplicates_ratio(spark):
     ratio = dup.count() / base.count()
     assert 1.08 < ratio < 1.12
     assert dup.distinct().count() == base.count()
+
+
+def test_generated_export(spark, small_dir):
+    from horae.plans import exports
+
+    count = spark.read.parquet(f"{small_dir}/readings.parquet").count()
+    rows = exports.generate_readings(spark, small_dir)
+    times = {r.column4 for r in rows.select("column4").distinct().collect()}
+    start = dt.datetime(2025, 1, 1)
+    assert times == {start + dt.timedelta(milliseconds=k * 864 // 10) for k in range(count)}
+    assert rows.distinct().count() == count < rows.count() < 1.2 * count
+    assert rows.where("column1 is null or column2 is null or column3 is null").count() == 0
