@@ -16,14 +16,18 @@ from horae.streaming.jobs import READINGS, DayRows, HourlyState, hourly_stats_wa
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
 READINGS_SCHEMA = "column1 double, column2 double, column3 string, column4 timestamp_ntz"
 
+# Each micro-batch has fixed costs (its jobs, commits and state files), which small
+# source files would otherwise multiply; this much input outweighs them.
+BATCH_BYTES = 256 * 1024 * 1024
+
 
 def _stream(spark: SparkSession, tables_dir: str, table: str, schema: str) -> DataFrame:
-    """The table's files as a file stream, one file per micro-batch.
+    """The table's files as a file stream, as many per micro-batch as ``BATCH_BYTES`` hold.
 
     A table may be one file or a folder of files. The source takes a single
     file only by a pattern, so the name is written as one that matches itself.
     """
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{tables_dir.rstrip('/')}/{table}.parque[t]")
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(f"{tables_dir.rstrip('/')}/{table}.parque[t]")
 
 
 def stream_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 * ``DayRows``: a table of cleaned, distinct rows, partitioned by day. Each
   micro-batch is cleaned, anti-joined with the stored rows of only the days it
-  touches and appended under its own batch id. The table is its own memory of
+  touches and appended under its own batch id. Only the folders of those days
+  are listed, and each gets few files. The table is its own memory of
   what was seen, so that no state store grows with it, and a replayed batch
   rewrites the same folders (no doubles).
 * ``ingest_csv``: CSV line files as they land -> typed records -> ``DayRows``.
@@ -18,7 +19,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from collections.abc import Iterable
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,7 @@ from pyspark.sql.utils import AnalysisException
 from horae.functions.columns import floor_hour
 from horae.operators import cleaning as C
 from horae.operators import hourly as H
+from horae.session import ScratchSpace
 from horae.sources.csv_records import records_from_lines
 
 READINGS = ("column1", "column2", "column3", "column4")
@@ -37,6 +40,10 @@ NULL_DAY = "__null__"
 
 # Declared, since day keys of a batch without missing times would be read as dates.
 ROWS_SCHEMA = "column1 double, column2 double, column3 string, column4 timestamp_ntz, day_key string, batch_id bigint"
+STATS_SCHEMA = (
+    "hour timestamp_ntz, unique_values_count bigint, mean_column1 double, median_column1 double, "
+    "mean_column2 double, median_column2 double, day_key string"
+)
 
 
 def _day_key(c):
@@ -44,6 +51,39 @@ def _day_key(c):
     return F.coalesce(F.date_format(c, "yyyy-MM-dd"), F.lit(NULL_DAY))
 
 
+def _days_beside(keys: Iterable[str], step: int) -> set[str]:
+    """Day keys ``step`` days after those in ``keys``, as far as the calendar goes."""
+    days = {date.fromisoformat(k).toordinal() + step for k in keys if k != NULL_DAY}
+    return {str(date.fromordinal(n)) for n in days if 1 <= n <= date.max.toordinal()}
+
+
+def _read_days(spark: SparkSession, path: str, column: str, schema: str, keys: Iterable[str] | None = None) -> DataFrame:
+    """Stored rows whose partition ``column`` is in ``keys`` (default: all rows); none where nothing is stored.
+
+    The folders are named by a pattern, so that no others are listed and days without rows do no harm.
+    """
+    folders = path if keys is None else f"{path}/{column}={{{','.join(sorted(keys))}}}"
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(folders)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.read.schema(schema).parquet()
+
+
+def _by_day(rows: DataFrame, column: str) -> DataFrame:
+    """Bring the rows of a day together, else each task would add a file to each day.
+
+    Spark still spreads a day that is too large for one task.
+    """
+    return rows.hint("rebalance", F.col(column))
+
+
+def _replace_days(rows: DataFrame, path: str, *columns: str) -> None:
+    """Write ``rows`` partitioned by ``columns``, replacing the partitions that they fall into."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
+
+
 class DayRows:
     """Cleaned, distinct readings in a table partitioned by day key and batch id."""
 
@@ -51,31 +91,26 @@ class DayRows:
         self.spark = spark
         self.path = path
 
-    def read(self) -> DataFrame:
-        """All stored rows with their partition columns; none before the first batch."""
-        try:
-            return self.spark.read.schema(ROWS_SCHEMA).parquet(self.path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], ROWS_SCHEMA)
+    def read(self, keys: Iterable[str] | None = None) -> DataFrame:
+        """Stored rows of the days ``keys`` (default: all) with their partition columns; none before the first batch."""
+        return _read_days(self.spark, self.path, "day_key", ROWS_SCHEMA, keys)
 
     def append(self, batch: DataFrame, batch_id: int) -> list[str]:
         """Add the rows of ``batch`` that earlier batches didn't bring; returns the day keys it touches."""
-        fresh = C.clean(batch.select(*READINGS)).withColumn("day_key", _day_key(F.col("column4"))).checkpoint()
-        keys = [r[0] for r in fresh.select("day_key").distinct().collect()]
-        if not keys:
-            return keys
-        stored = self.read().where(F.col("day_key").isin(keys) & (F.col("batch_id") < batch_id))
-        same = reduce(
-            lambda a, b: a & b,
-            [fresh[c].eqNullSafe(stored[c]) for c in READINGS] + [fresh["day_key"] == stored["day_key"]],
-        )
-        (
-            fresh.join(stored, same, "left_anti").withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day_key", "batch_id").parquet(self.path)
-        )
+        scratch = ScratchSpace(self.spark)
+        try:
+            fresh = scratch.materialize(C.clean(batch.select(*READINGS)).withColumn("day_key", _day_key(F.col("column4"))), "batch-rows")
+            keys = [r[0] for r in fresh.select("day_key").distinct().collect()]
+            if keys:
+                stored = self.read(keys).where(F.col("batch_id") < batch_id)
+                same = reduce(
+                    lambda a, b: a & b,
+                    [fresh[c].eqNullSafe(stored[c]) for c in READINGS] + [fresh["day_key"] == stored["day_key"]],
+                )
+                new = fresh.join(stored, same, "left_anti").withColumn("batch_id", F.lit(batch_id))
+                _replace_days(_by_day(new, "day_key"), self.path, "day_key", "batch_id")
+        finally:
+            scratch.release()
         return keys
 
 
@@ -124,30 +159,29 @@ class HourlyState:
         keys = self.rows.append(batch, batch_id)
         if not keys:
             return
-        rows = self.rows.read()
-        touched = rows.where(F.col("day_key").isin(keys)).select(*READINGS)
-        stats = H.hourly_stats(touched).withColumn("day_key", _day_key(F.col("hour")))
-        stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day_key").parquet(self.stats_path)
+        timed = [k for k in keys if k != NULL_DAY]
+        if timed:
+            touched = self.rows.read(timed)
+            stats = H.hourly_stats(touched.select(*READINGS), row_bound=touched.count())
+            # Few rows but a file for each day, so all cores open files.
+            stats = stats.withColumn("day_key", _day_key(F.col("hour"))).repartition(self.spark.sparkContext.defaultParallelism, "day_key")
+            _replace_days(stats, self.stats_path, "day_key")
         if self.enrich:
-            self._enrich(rows, keys)
-
-    def _enrich(self, rows: DataFrame, keys) -> None:
-        fmt = "%Y-%m-%d"
-        earlier = {
-            (datetime.strptime(k, fmt) - timedelta(days=1)).strftime(fmt) for k in keys if k != NULL_DAY
-        }
-        base_keys = sorted(set(keys) | earlier)
-        stats = self.spark.read.parquet(self.stats_path).drop("day_key")
-        n = stats.count()
-        affected = rows.where(F.col("day_key").isin(base_keys)).select(*READINGS)
-        out = H.join_nearest_fallback(affected, stats, n).withColumn("base_key", _day_key(F.col("base_hour")))
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("base_key").parquet(self.enriched_path)
+            self._enrich(keys)
+
+    def _enrich(self, keys: list[str]) -> None:
+        base_keys = set(keys) | _days_beside(keys, -1)
+        days = base_keys | _days_beside(base_keys, 1)
+        stats = _read_days(self.spark, self.stats_path, "day_key", STATS_SCHEMA, days).drop("day_key")
+        out = H.join_nearest_fallback(self.rows.read(base_keys).select(*READINGS), stats, 24 * len(days))
+        out = out.withColumn("base_key", _day_key(F.col("base_hour")))
+        _replace_days(_by_day(out, "base_key"), self.enriched_path, "base_key")
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         return _start(stream, self.process, checkpoint, available_now)
 
     def stats(self) -> DataFrame:
-        return self.spark.read.parquet(self.stats_path).select("hour", *H.STAT_COLUMNS)
+        return _read_days(self.spark, self.stats_path, "day_key", STATS_SCHEMA).select("hour", *H.STAT_COLUMNS)
 
     def enriched(self) -> DataFrame:
         cols = ["column1", "column2", "column3", "column4", "base_hour", "adjusted_hour", "hour", *H.STAT_COLUMNS]

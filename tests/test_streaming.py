@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from horae.operators import cleaning as C
 from horae.operators import hourly as H
+from horae.plans import streaming_queries
 from horae.streaming.jobs import DayRows, HourlyState, hourly_stats_watermarked, ingest_csv
 from horae.sources.csv_records import records_from_lines
 
@@ -76,3 +77,13 @@ def test_watermarked_stats_close_hours(spark, small_dir, scratch):
     exact = H.hourly_stats(C.clean(readings))
     assert 0 < got.count() <= exact.count()
     assert got.select("hour").exceptAll(exact.select("hour")).count() == 0
+
+
+def test_small_files_share_a_micro_batch(spark, scratch):
+    rows = spark.range(50).selectExpr("double(id) column1", "double(id) column2", "'a1' column3", "timestamp_ntz'2025-01-01 05:00:00' column4")
+    rows.repartition(5).write.parquet(f"{scratch}/readings.parquet")
+    sizes = []
+    stream = streaming_queries._stream(spark, scratch, "readings", READINGS)
+    writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())).option("checkpointLocation", f"{scratch}/ck")
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert sizes == [50]
