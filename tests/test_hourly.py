@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck
 from horae.operators import hourly as H
+from horae.operators import quantiles
 from horae.operators.quantiles import exact_medians
 from horae.plans import readings_queries as Q
 
@@ -156,3 +157,18 @@ def test_approximate_stats_within_bounds(spark, small_dir):
         assert abs(a.unique_values_count - e.unique_values_count) <= max(1, 0.05 * e.unique_values_count)
         for c in ("mean_column1", "mean_column2"):
             assert (a[c] is None and e[c] is None) or abs(a[c] - e[c]) < 1e-9
+
+
+def test_exact_medians_sort_only_values_near_the_medians(spark, monkeypatch):
+    """One full group makes all groups take the rank search; the others' values aren't all sorted either."""
+    df = spark.range(6500).selectExpr("if(id < 2000, 0, 1 + id % 5) g", "double(id) v")
+    sorted_counts, select = [], quantiles._select_ranks
+
+    def watched(long, targets, *rest):
+        sorted_counts.extend(r.cnt for r in targets.select("cnt").collect())
+        return select(long, targets, *rest)
+
+    monkeypatch.setattr(quantiles, "_select_ranks", watched)
+    got = {r.g: r.median_v for r in exact_medians(df, ["g"], ["v"], max_slice=1000).collect()}
+    assert got == {r.g: r.m for r in df.groupBy("g").agg(F.median("v").alias("m")).collect()}
+    assert max(sorted_counts) < 50
