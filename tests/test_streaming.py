@@ -87,3 +87,16 @@ def test_small_files_share_a_micro_batch(spark, scratch):
     writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())).option("checkpointLocation", f"{scratch}/ck")
     writer.trigger(availableNow=True).start().awaitTermination()
     assert sizes == [50]
+
+
+def test_a_batch_adds_one_file_to_each_day_and_reads_only_its_days(spark, scratch):
+    hours = "make_timestamp_ntz(2025, 1, 1 + int(id % 3), 5 + int(id % 7), 0, 0)"
+    rows = spark.range(300).repartition(6).selectExpr("double(id) column1", "double(id) column2", "'a1' column3", f"{hours} column4")
+    stored = DayRows(spark, f"{scratch}/rows")
+    assert sorted(stored.append(rows, 0)) == ["2025-01-01", "2025-01-02", "2025-01-03"]
+    assert stored.append(rows.limit(10), 1)
+    assert stored.read().count() == 300
+    assert len(stored.read().inputFiles()) == 3
+    (file,) = stored.read(["2025-01-02", "2030-01-01"]).inputFiles()
+    assert "day_key=2025-01-02" in file
+    assert stored.read(["2030-01-01"]).count() == 0
