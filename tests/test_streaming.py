@@ -100,3 +100,11 @@ def test_a_batch_adds_one_file_to_each_day_and_reads_only_its_days(spark, scratc
     (file,) = stored.read(["2025-01-02", "2030-01-01"]).inputFiles()
     assert "day_key=2025-01-02" in file
     assert stored.read(["2030-01-01"]).count() == 0
+
+
+def test_hours_at_both_ends_of_the_calendar(spark, scratch):
+    times = "CASE id WHEN 0 THEN timestamp_ntz'0001-01-01 05:00:00' ELSE timestamp_ntz'9999-12-31 05:00:00' END"
+    rows = spark.range(2).selectExpr("double(id) column1", "double(id) column2", "'a1' column3", f"{times} column4")
+    state = HourlyState(spark, f"{scratch}/state", enrich=True)
+    state.process(rows, 0)
+    assert state.enriched().where("hour = base_hour").count() == 2
