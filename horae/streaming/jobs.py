@@ -36,6 +36,7 @@ from horae.sources.csv_records import records_from_lines
 
 READINGS = ("column1", "column2", "column3", "column4")
 NULL_DAY = "__null__"
+TASKS_PER_HOUR = 8
 
 
 # Declared, since day keys of a batch without missing times would be read as dates.
@@ -204,6 +205,9 @@ def hourly_stats_watermarked(readings: DataFrame, lateness: str = "2 hours") ->
     )
     rows = rows.withColumn("_event", event).withColumn("hour", floor_hour("column4"))
     rows = rows.withWatermark("_event", lateness).dropDuplicatesWithinWatermark(list(READINGS))
+    # Rows lie by their values here, so each task would send sketches for nearly every hour,
+    # and a sketch outweighs many rows. A few tasks for each hour send far fewer of them.
+    rows = rows.repartition("hour", F.pmod(F.xxhash64(*READINGS), F.lit(TASKS_PER_HOUR)))
     grouped = rows.groupBy(F.window("_event", "1 hour").alias("w"), "hour").agg(
         F.approx_count_distinct("column3", 0.02).cast("bigint").alias("unique_values_count"),
         F.avg("column1").alias("mean_column1"),
