@@ -16,18 +16,22 @@ from horae.streaming.jobs import READINGS, DayRows, HourlyState, hourly_stats_wa
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
 READINGS_SCHEMA = "column1 double, column2 double, column3 string, column4 timestamp_ntz"
 
-# Each micro-batch has fixed costs (its jobs, commits and state files), which small
-# source files would otherwise multiply; this much input outweighs them.
-BATCH_BYTES = 256 * 1024 * 1024
+# Input of a micro-batch whose rows are kept as state in the executors' memory. Small
+# files share a batch, since each has fixed costs (its jobs, commits and state files).
+STATE_BATCH_BYTES = 256 * 1024 * 1024
 
 
-def _stream(spark: SparkSession, tables_dir: str, table: str, schema: str) -> DataFrame:
-    """The table's files as a file stream, as many per micro-batch as ``BATCH_BYTES`` hold.
+def _stream(spark: SparkSession, tables_dir: str, table: str, schema: str, batch_bytes: int | None = None) -> DataFrame:
+    """The table's files as a file stream, with at most ``batch_bytes`` in a micro-batch.
+
+    By default, a micro-batch takes all files that have landed. Jobs that keep tables by
+    day work on whole days, so that each further batch would repeat the work on the
+    days of those before it; their batches spill like any other job.
 
     A table may be one file or a folder of files. The source takes a single
     file only by a pattern, so the name is written as one that matches itself.
     """
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(f"{tables_dir.rstrip('/')}/{table}.parque[t]")
+    return spark.readStream.schema(schema).options(**{} if batch_bytes is None else {"maxBytesPerTrigger": batch_bytes}).parquet(f"{tables_dir.rstrip('/')}/{table}.parque[t]")
 
 
 def stream_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +62,7 @@ def stream_enrich_nearest_hour(spark: SparkSession, tables_dir: str) -> DataFram
 def stream_hourly_stats_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly statistics closed two hours after each hour ends."""
     target = scratch_path(spark, "stream-watermark")
-    stats = hourly_stats_watermarked(_stream(spark, tables_dir, "readings", READINGS_SCHEMA), lateness="2 hours")
+    stats = hourly_stats_watermarked(_stream(spark, tables_dir, "readings", READINGS_SCHEMA, STATE_BATCH_BYTES), lateness="2 hours")
     query = (
         stats.writeStream.format("parquet").option("path", target)
         .option("checkpointLocation", scratch_path(spark, "stream-watermark-ck"))

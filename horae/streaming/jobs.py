@@ -69,7 +69,8 @@ def _read_days(spark: SparkSession, path: str, column: str, schema: str, keys: I
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.read.schema(schema).parquet()
+        # Known to be empty when planned, so that joins with it cost nothing.
+        return spark.read.schema(schema).parquet().where(F.lit(False))
 
 
 def _by_day(rows: DataFrame, column: str) -> DataFrame:
@@ -176,7 +177,8 @@ class HourlyState:
         stats = _read_days(self.spark, self.stats_path, "day_key", STATS_SCHEMA, days).drop("day_key")
         out = H.join_nearest_fallback(self.rows.read(base_keys).select(*READINGS), stats, 24 * len(days))
         out = out.withColumn("base_key", _day_key(F.col("base_hour")))
-        _replace_days(_by_day(out, "base_key"), self.enriched_path, "base_key")
+        # Each stored file holds one day, so the rows needn't be brought together again.
+        _replace_days(out, self.enriched_path, "base_key")
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         return _start(stream, self.process, checkpoint, available_now)

@@ -108,3 +108,23 @@ def test_hours_at_both_ends_of_the_calendar(spark, scratch):
     state = HourlyState(spark, f"{scratch}/state", enrich=True)
     state.process(rows, 0)
     assert state.enriched().where("hour = base_hour").count() == 2
+
+
+def test_a_backlog_is_one_batch_that_joins_nothing(spark, scratch):
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    spark.range(1).selectExpr("double(id) column1").write.parquet(f"{scratch}/readings.parquet")
+    stream = streaming_queries._stream(spark, scratch, "readings", READINGS)
+    assert "maxBytesPerTrigger" not in stream._jdf.queryExecution().logical().toString()
+    assert plan(DayRows(spark, f"{scratch}/rows").read(["2025-01-01"])).startswith("LocalRelation <empty>")
+
+
+def test_enriched_rows_of_several_batches(spark, scratch):
+    hours = "make_timestamp_ntz(2025, 1, 1 + int(id % 3), 5 + int(id % 7), 40, 0)"
+    rows = spark.range(400).selectExpr("double(id) column1", "double(id) column2", "'a1' column3", f"IF(id % 50 = 0, NULL, {hours}) column4")
+    state = HourlyState(spark, f"{scratch}/state", enrich=True)
+    for i in range(2):
+        state.process(rows.where(F.col("column1") % 2 == i), i)
+    stats, n = H.materialized_stats(H.hourly_stats(rows))
+    want = H.join_nearest_fallback(rows, stats, n)
+    assert state.enriched().count() == 400 and state.enriched().exceptAll(want.select(*state.enriched().columns)).count() == 0
+    assert len(state.enriched().inputFiles()) <= len(state.rows.read().inputFiles())
