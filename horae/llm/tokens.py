@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
 # Id that ends each document.
 END_ID = 1
-# Characters of distinct words whose ids are kept between texts.
-KEPT_CHARS = 20_000_000
+# Characters of distinct words whose ids are kept between texts (some 100 MB of memory).
+KEPT_CHARS = 4_000_000
 # Longer texts are encoded in parts of about this size, cut at spaces.
-PART_CHARS = 1_000_000
+PART_CHARS = 200_000
+# Words encoded together, which bounds the library's memory.
+BATCH_WORDS = 2_000
 # Characters that may stand between words encoded together.
 MARKS = "¦¶§|"
 
+# How many word vocabularies take a text apart: lower case, then these runs.
+LOWER_CASE = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}, {"type": "Lowercase"}]
+RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Words of Latin letters, digits and ASCII marks, and the same runs in them. The bar is
+# left out, as it stands in the names of special tokens.
+PLAIN_WORD = re.compile("[!-{}~À-ÖØ-öø-ÿ]*")
+PLAIN_RUN = re.compile("'(?:[stmd]|re|ve|ll)|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+
 
 def read_vocabulary(path: str) -> str:
     """The vocabulary file's content, to be sent to the executors (some MB)."""
@@ -23,46 +35,43 @@ def read_vocabulary(path: str) -> str:
         return file.read()
 
 
-class TextEncoder:
-    """Encodes whole texts, each distinct word once.
-
-    Vocabularies that drop white space give a text the ids of its words, one
-    after the other. With such a vocabulary, ids of words met before are reused,
-    which takes a fraction of the time; with any other, each text is encoded whole.
-    """
+class Vocabulary:
+    """A vocabulary's tokenizer, and a shorter way for the runs of plain words where it has one."""
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, content: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
-        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenizer = Tokenizer.from_str(content)
         self.by_word = self.ids("One, two\nthree") == [x for word in ("One,", "two", "three") for x in self.ids(word)] and not self.ids(" \n")
         # A rare character that is one id of its own, unlike unknown ones.
         self.mark = next((x for x in MARKS if len(self.ids(x)) == 1 and self.ids(x) != self.ids("\uE000")), None)
-        self.known: dict[str, bytes] = {}
-        self.kept = 0
+        self.runs, self.is_last = None, np.zeros(0, bool)
+        if self.by_word and self.takes_runs():
+            self.runs = Tokenizer(self.tokenizer.model)
+            self.runs.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+            tokens, suffix = self.tokenizer.get_vocab(), self.tokenizer.model.end_of_word_suffix
+            self.is_last = np.zeros(max(tokens.values()) + 1, bool)
+            self.is_last[[i for token, i in tokens.items() if token.endswith(suffix)]] = True
+
+    def takes_runs(self) -> bool:
+        """Whether the vocabulary takes texts apart as said above and marks the last id of each run."""
+        lower, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if not lower or not split or not getattr(self.tokenizer.model, "end_of_word_suffix", None):
+            return False
+        steps = json.loads(split.__getstate__()).get("pretokenizers", [])
+        return (
+            json.loads(lower.__getstate__()).get("normalizers") == LOWER_CASE
+            and [x["type"] for x in steps] == ["Split", "ByteLevel"]
+            and (steps[0]["pattern"], steps[0]["behavior"], steps[0]["invert"]) == ({"Regex": RUNS}, "Removed", True)
+            and not steps[1]["add_prefix_space"] and not steps[1]["use_regex"]
+            and all("|" in x.content for x in self.tokenizer.get_added_tokens_decoder().values())
+        )
 
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def encode(self, text: str | None) -> np.ndarray:
-        """The ids (unsigned 32-bit, little-endian) of a text and the end id; NULL counts as empty."""
-        text = text or ""
-        end = np.array([END_ID], "<u4")
-        if not self.by_word:
-            return np.append(np.array(self.ids(text), "<u4"), end)
-        return np.frombuffer(b"".join(map(self.encode_words, parts(text))) + end.tobytes(), "<u4")
-
-    def encode_words(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        if fresh := list(set(words).difference(self.known)):
-            if self.kept > KEPT_CHARS:
-                self.known, self.kept, fresh = {}, 0, list(set(words))
-            self.known.update(zip(fresh, self.encode_each(fresh)))
-            self.kept += sum(map(len, fresh))
-        return b"".join(map(self.known.__getitem__, words))
-
-    def encode_each(self, words: list[str]) -> list[bytes]:
+    def encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of each word.
 
         They are encoded as one text with a mark between them, which takes less time than
@@ -72,10 +81,77 @@ class TextEncoder:
             ids = np.array(self.ids(f" {self.mark} ".join(words)), "<u4")
             ends = np.flatnonzero(ids == self.ids(self.mark)[0])
             if len(ends) == len(words) - 1:  # else a word itself holds the mark
-                data = ids.tobytes()
-                return [data[a:b] for a, b in zip([0, *(4 * ends + 4).tolist()], [*(4 * ends).tolist(), len(data)])]
+                return cut([0, *(ends + 1).tolist()], [*ends.tolist(), len(ids)], ids)
         return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch(words, add_special_tokens=False)]
 
+    def encode_runs(self, runs: list[str]) -> list[bytes]:
+        """The ids of each run of a plain word; their last ids tell them apart."""
+        ids = np.array(self.runs.encode_batch_fast([" ".join(runs)], add_special_tokens=False)[0].ids, "<u4")
+        ends = (np.flatnonzero(self.is_last[ids]) + 1).tolist()
+        return cut([0, *ends[:-1]], ends, ids) if len(ends) == len(runs) else self.encode_words(runs)
+
+
+def cut(starts: list[int], ends: list[int], ids: np.ndarray) -> list[bytes]:
+    data = ids.tobytes()
+    return [data[4 * a : 4 * b] for a, b in zip(starts, ends)]
+
+
+class Known:
+    """Ids of the words or runs met so far, forgotten when they become too many."""
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+        self.encode, self.chars = encode, 0
+        self.ids: dict[str, bytes] = {}
+
+    def learn(self, words: set[str]) -> None:
+        fresh = list(words.difference(self.ids))
+        if fresh and self.chars > KEPT_CHARS:
+            self.ids, self.chars, fresh = {}, 0, list(words)
+        for start in range(0, len(fresh), BATCH_WORDS):
+            own = fresh[start : start + BATCH_WORDS]
+            self.ids.update(zip(own, self.encode(own)))
+        self.chars += sum(map(len, fresh))
+
+    def joined(self, words: list[str]) -> bytes:
+        return b"".join(map(self.ids.__getitem__, words))
+
+
+class TextEncoder:
+    """Encodes whole texts, each distinct word once.
+
+    Vocabularies that drop white space give a text the ids of its words, one
+    after the other. With such a vocabulary, ids of words met before are reused,
+    which takes a fraction of the time; with any other, each text is encoded whole.
+    New words are mostly made of runs met before, with other marks or capitals.
+    """
+
+    def __init__(self, vocabulary: str):
+        self.vocabulary = Vocabulary(vocabulary)
+        self.by_word = self.vocabulary.by_word
+        self.words, self.runs = Known(self.encode_each), Known(self.vocabulary.encode_runs)
+
+    def encode(self, text: str | None) -> np.ndarray:
+        """The ids (unsigned 32-bit, little-endian) of a text and the end id; NULL counts as empty."""
+        text = text or ""
+        end = np.array([END_ID], "<u4")
+        if not self.by_word:
+            return np.append(np.array(self.vocabulary.ids(text), "<u4"), end)
+        return np.frombuffer(b"".join(map(self.encode_part, parts(text))) + end.tobytes(), "<u4")
+
+    def encode_part(self, text: str) -> bytes:
+        words = text.replace("\n", " ").split(" ")
+        self.words.learn(set(words))
+        return self.words.joined(words)
+
+    def encode_each(self, words: list[str]) -> list[bytes]:
+        if not self.vocabulary.runs:
+            return self.vocabulary.encode_words(words)
+        runs = [PLAIN_RUN.findall(word.lower()) if PLAIN_WORD.fullmatch(word) else None for word in words]
+        self.runs.learn({run for own in runs if own for run in own})
+        others = [word for word, own in zip(words, runs) if own is None]
+        ids = iter(self.vocabulary.encode_words(others) if others else [])
+        return [next(ids) if own is None else self.runs.joined(own) for own in runs]
+
 
 def parts(text: str) -> Iterator[str]:
     start = 0

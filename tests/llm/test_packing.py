@@ -70,6 +70,17 @@ def test_words_give_the_ids_of_the_whole_text(vocabulary_path):
     assert not other.by_word and other.encode("a b")[-1] == 1
 
 
+def test_words_share_the_ids_of_their_runs(vocabulary_path):
+    encoder, whole = TextEncoder(read_vocabulary(vocabulary_path)), Tokenizer.from_file(vocabulary_path)
+    encoder.encode("maison Maison, (MAISON) maison's maison.")
+    assert set(encoder.runs.ids) == {"maison", ",", "(", ")", "'s", "."}
+    # Made-up texts of characters that vocabularies treat apart.
+    rng = random.Random(5)
+    for _ in range(3000):
+        text = "".join(rng.choice("abstrevlmdABÉéß×ªΣ'''’019 \n\t.!-<|>_\u0301") for _ in range(rng.randint(0, 60)))
+        assert encoder.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids + [1]
+
+
 def test_documents(spark, small_dir, odd_dir, vocabulary_path):
     whole = Tokenizer.from_file(vocabulary_path)
     for folder, capacity in ((small_dir, 4096), (odd_dir, 100)):
