@@ -30,6 +30,8 @@ from horae.session import ScratchSpace
 
 BLOCK_IDS = 1_000_000
 STRETCH = 1024
+# Documents whose ids are counted together, since each count runs over all possible ids.
+COUNTED_ROWS = 500
 # Longest code: what a 32-bit window holds at any bit of its first byte.
 MOST_BITS = 25
 BLOCK = "part int, start long, doc_ids array<long>, n_tokens array<long>, checkpoints array<long>, payload binary"
@@ -76,12 +78,14 @@ class Codebook:
         bits = self.bits[row]
         ends = np.cumsum(bits)
         at = ends - bits
-        window = self.codes[row] << (32 - bits - (at & 7))
-        first, size = at >> 3, int(ends[-1] + 7 >> 3) + 4
-        payload = np.zeros(size, np.uint8)
-        for byte in range(4):  # codes share bytes but no bits, so that adding them is joining them
-            payload += np.bincount(first + byte, (window >> (24 - 8 * byte)) & 255, size).astype(np.uint8)
-        return payload.tobytes(), at[::STRETCH]
+        # Codes are laid into words of 32 bits. They share words but no bits, so that adding them
+        # is joining them. One starts in each word, and only a word's last can reach into the next.
+        window = self.codes[row] << (63 - bits - (at & 31))
+        first = np.flatnonzero(np.diff(at >> 5, prepend=-1))
+        words = np.zeros(len(first) + 2, np.int64)
+        words[:-2] = np.add.reduceat(window >> 31, first)
+        words[1:-1] += (window[np.append(first[1:], len(at)) - 1] & 0x7FFFFFFF) << 1
+        return words.astype(">u4").tobytes(), at[::STRETCH]
 
     def decode(self, payload: bytes, checkpoints: np.ndarray, count: int) -> np.ndarray:
         data = np.frombuffer(payload, np.uint8).astype(np.int64)
@@ -105,8 +109,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
         encoder, part, before = TextEncoder(vocabulary), TaskContext.get().partitionId(), 0
         for batch in batches:
             starts, rows = [], []
-            for text in batch.column(1):
-                ids = encoder.encode(text.as_py())
+            for ids in encoder.encode_all(batch.column(1).to_pylist()):
                 starts.append(before)
                 rows.append(ids.astype("<u2").tobytes() + ids.view("<u2")[1::2].tobytes())
                 before += len(ids)
@@ -128,8 +131,9 @@ def id_counts(encoded: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for row in batch.column(0):
-                own = np.bincount(ids_of(row.as_py()), minlength=len(total))
+            for start in range(0, len(batch), COUNTED_ROWS):
+                rows = batch.column(0)[start : start + COUNTED_ROWS].to_pylist()
+                own = np.bincount(np.concatenate(list(map(ids_of, rows))), minlength=len(total))
                 own[: len(total)] += total
                 total = own
         found = np.flatnonzero(total)

@@ -5,16 +5,19 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
+from itertools import compress
 
 import numpy as np
+import pyarrow as pa
 
 # Id that ends each document.
 END_ID = 1
-# Characters of distinct words whose ids are kept between texts (some 100 MB of memory).
-KEPT_CHARS = 4_000_000
-# Longer texts are encoded in parts of about this size, cut at spaces.
-PART_CHARS = 200_000
+# Characters of distinct runs whose ids are kept between texts (some 80 MB of memory).
+KEPT_CHARS = 3_000_000
+# Texts are taken apart together up to about this size; longer ones are cut at spaces.
+PART_CHARS = 2_000_000
 # Words encoded together, which bounds the library's memory.
 BATCH_WORDS = 2_000
 # Characters that may stand between words encoded together.
@@ -23,10 +26,19 @@ MARKS = "¦¶§|"
 # How many word vocabularies take a text apart: lower case, then these runs.
 LOWER_CASE = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}, {"type": "Lowercase"}]
 RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-# Words of Latin letters, digits and ASCII marks, and the same runs in them. The bar is
-# left out, as it stands in the names of special tokens.
+# Words of Latin letters, digits and ASCII marks, in which the runs are found here. The bar
+# is left out, as it stands in the names of special tokens.
 PLAIN_WORD = re.compile("[!-{}~À-ÖØ-öø-ÿ]*")
-PLAIN_RUN = re.compile("'(?:[stmd]|re|ve|ll)|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+# What a byte of UTF-8 is part of. Latin letters beyond ASCII are two bytes, the first of them LATIN.
+GAP, LETTER, DIGIT, MARK, OTHER = range(5)
+LATIN = 0xC3
+KINDS = np.full(256, OTHER, np.uint8)
+KINDS[list(b" \n")] = GAP
+KINDS[list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{}~")] = MARK
+KINDS[list(b"0123456789")] = DIGIT
+KINDS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), LATIN, *range(0x80, 0xC0)]] = LETTER
+# How byte-level vocabularies write the bytes beyond ASCII that Latin-1 has no visible character for.
+HIDDEN = {byte: 290 + i for i, byte in enumerate(range(0x80, 0xA1))} | {0xAD: 323}
 
 
 def read_vocabulary(path: str) -> str:
@@ -49,7 +61,7 @@ class Vocabulary:
         self.runs, self.is_last = None, np.zeros(0, bool)
         if self.by_word and self.takes_runs():
             self.runs = Tokenizer(self.tokenizer.model)
-            self.runs.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+            self.runs.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
             tokens, suffix = self.tokenizer.get_vocab(), self.tokenizer.model.end_of_word_suffix
             self.is_last = np.zeros(max(tokens.values()) + 1, bool)
             self.is_last[[i for token, i in tokens.items() if token.endswith(suffix)]] = True
@@ -86,7 +98,8 @@ class Vocabulary:
 
     def encode_runs(self, runs: list[str]) -> list[bytes]:
         """The ids of each run of a plain word; their last ids tell them apart."""
-        ids = np.array(self.runs.encode_batch_fast([" ".join(runs)], add_special_tokens=False)[0].ids, "<u4")
+        written = " ".join(runs).encode().decode("latin-1").translate(HIDDEN)
+        ids = np.array(self.runs.encode_batch_fast([written], add_special_tokens=False)[0].ids, "<u4")
         ends = (np.flatnonzero(self.is_last[ids]) + 1).tolist()
         return cut([0, *ends[:-1]], ends, ids) if len(ends) == len(runs) else self.encode_words(runs)
 
@@ -96,66 +109,142 @@ def cut(starts: list[int], ends: list[int], ids: np.ndarray) -> list[bytes]:
     return [data[4 * a : 4 * b] for a, b in zip(starts, ends)]
 
 
+@lru_cache(maxsize=1)
+def read_once(content: str) -> Vocabulary:
+    """The vocabulary, kept for the next task of the same process."""
+    return Vocabulary(content)
+
+
 class Known:
-    """Ids of the words or runs met so far, forgotten when they become too many."""
+    """Ids of the runs or words met so far, forgotten when they become too many."""
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]]):
         self.encode, self.chars = encode, 0
         self.ids: dict[str, bytes] = {}
 
-    def learn(self, words: set[str]) -> None:
-        fresh = list(words.difference(self.ids))
-        if fresh and self.chars > KEPT_CHARS:
-            self.ids, self.chars, fresh = {}, 0, list(words)
+    def of(self, words: list[str]) -> list[bytes]:
+        known = list(map(self.ids.get, words))
+        if None not in known:
+            return known
+        if self.chars > KEPT_CHARS:
+            self.ids, self.chars, known = {}, 0, [None] * len(words)
+        fresh = [word for word, ids in zip(words, known) if ids is None]
         for start in range(0, len(fresh), BATCH_WORDS):
             own = fresh[start : start + BATCH_WORDS]
             self.ids.update(zip(own, self.encode(own)))
         self.chars += sum(map(len, fresh))
-
-    def joined(self, words: list[str]) -> bytes:
-        return b"".join(map(self.ids.__getitem__, words))
+        return list(map(self.ids.get, words))
 
 
 class TextEncoder:
-    """Encodes whole texts, each distinct word once.
+    """Encodes whole texts, each distinct run or word once.
 
     Vocabularies that drop white space give a text the ids of its words, one
-    after the other. With such a vocabulary, ids of words met before are reused,
+    after the other, and most give a word those of its runs. With such a vocabulary,
+    many texts are taken apart together, and ids met before are reused,
     which takes a fraction of the time; with any other, each text is encoded whole.
-    New words are mostly made of runs met before, with other marks or capitals.
     """
 
     def __init__(self, vocabulary: str):
-        self.vocabulary = Vocabulary(vocabulary)
+        self.vocabulary = read_once(vocabulary)
         self.by_word = self.vocabulary.by_word
-        self.words, self.runs = Known(self.encode_each), Known(self.vocabulary.encode_runs)
+        self.kinds = (KINDS if self.vocabulary.runs else np.where(KINDS == GAP, KINDS, OTHER)).astype(np.uint8).tobytes()
+        self.runs = Known(self.encode_each)
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids (unsigned 32-bit, little-endian) of a text and the end id; NULL counts as empty."""
-        text = text or ""
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each text, as of :meth:`encode`."""
         end = np.array([END_ID], "<u4")
         if not self.by_word:
-            return np.append(np.array(self.vocabulary.ids(text), "<u4"), end)
-        return np.frombuffer(b"".join(map(self.encode_part, parts(text))) + end.tobytes(), "<u4")
-
-    def encode_part(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        self.words.learn(set(words))
-        return self.words.joined(words)
+            yield from (np.append(np.array(self.vocabulary.ids(text or ""), "<u4"), end) for text in texts)
+            return
+        own: list[np.ndarray] = []
+        for group in groups(texts):
+            for ids, (_, is_last) in zip(self.encode_parts([part for part, _ in group]), group):
+                own.append(ids)
+                if is_last:
+                    yield np.concatenate([*own, end])
+                    own = []
+
+    def encode_parts(self, texts: list[str]) -> list[np.ndarray]:
+        data = [text.encode() for text in texts]
+        starts, runs = take_apart(b" ".join(data), self.kinds)
+        found = runs.dictionary_encode()
+        known, which = self.runs.of(found.dictionary.to_numpy(zero_copy_only=False).tolist()), found.indices.to_numpy()
+        ids, sizes = np.frombuffer(b"".join(known), "<u4"), np.fromiter(map(len, known), np.int64, len(known)) // 4
+        counts = sizes[which]
+        ends = np.append(0, np.cumsum(counts))
+        ids = ids[np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], counts) + np.arange(ends[-1])]
+        return np.split(ids, ends[np.searchsorted(starts, np.cumsum([len(x) + 1 for x in data])[:-1])])
 
     def encode_each(self, words: list[str]) -> list[bytes]:
         if not self.vocabulary.runs:
             return self.vocabulary.encode_words(words)
-        runs = [PLAIN_RUN.findall(word.lower()) if PLAIN_WORD.fullmatch(word) else None for word in words]
-        self.runs.learn({run for own in runs if own for run in own})
-        others = [word for word, own in zip(words, runs) if own is None]
-        ids = iter(self.vocabulary.encode_words(others) if others else [])
-        return [next(ids) if own is None else self.runs.joined(own) for own in runs]
-
-
-def parts(text: str) -> Iterator[str]:
+        plain = [PLAIN_WORD.fullmatch(word) is not None for word in words]
+        runs, others = list(compress(words, plain)), [word for word, own in zip(words, plain) if not own]
+        of_runs = iter(self.vocabulary.encode_runs(runs) if runs else [])
+        of_others = iter(self.vocabulary.encode_words(others) if others else [])
+        return [next(of_runs if own else of_others) for own in plain]
+
+
+def take_apart(data: bytes, kinds_of: bytes) -> tuple[np.ndarray, pa.StringArray]:
+    """Where the runs of a UTF-8 text start, and the runs: in lower case, or whole words as they are where they aren't plain."""
+    data = bytearray(data + b"   ")  # so that each apostrophe has two bytes after it
+    text, low, kinds = (np.frombuffer(x, np.uint8) for x in (data, data.lower(), data.translate(kinds_of)))
+    second = np.flatnonzero(text == LATIN) + 1
+    if len(second):
+        letter = text[second]
+        kinds[second[(letter == 0x97) | (letter == 0xB7)]] = OTHER  # the signs for times and divided by
+        low[second[(letter < 0x9F) & (letter != 0x97)]] += 32
+    first = np.append(True, (kinds[1:] != kinds[:-1]) | (kinds[1:] == DIGIT))
+
+    # An apostrophe that starts a run takes these letters with it.
+    at = np.flatnonzero(text == ord("'"))
+    at = at[kinds[at - 1] != MARK]
+    one, two = low[at + 1], low[at + 2]
+    size = np.isin(one, list(b"stmd")) + 2 * (np.isin(one, list(b"rv")) & (two == ord("e")) | (one == ord("l")) & (two == ord("l")))
+    at, size = at[size > 0], size[size > 0]
+    after = at + 1 + size
+    first[at + 1] = False
+    first[after[kinds[after] == LETTER]] = True
+
+    others = np.flatnonzero(kinds == OTHER)
+    if len(others):
+        gaps = np.append(-1, np.flatnonzero(kinds == GAP))
+        word = np.unique(np.searchsorted(gaps, others))
+        start, size = gaps[word - 1] + 1, gaps[word] - gaps[word - 1] - 1
+        whole = np.repeat(start - (np.cumsum(size) - size), size) + np.arange(size.sum())
+        low[whole] = text[whole]
+        first[whole] = False
+        first[start] = True
+
+    edges = np.flatnonzero(first)
+    is_run = kinds[edges] != GAP
+    ends = np.append(0, np.cumsum(np.diff(edges, append=len(text))[is_run])).astype(np.int32)
+    solid = low.tobytes().translate(None, b" \n")
+    return edges[is_run], pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(solid))
+
+
+def groups(texts: Iterable[str | None]) -> Iterator[list[tuple[str, bool]]]:
+    """The parts of all texts, and whether each is its text's last, in lists of about ``PART_CHARS``."""
+    group, chars = [], 0
+    for text in texts:
+        for part, is_last in parts(text or ""):
+            group.append((part, is_last))
+            chars += len(part)
+            if chars >= PART_CHARS:
+                yield group
+                group, chars = [], 0
+    if group:
+        yield group
+
+
+def parts(text: str) -> Iterator[tuple[str, bool]]:
     start = 0
     while len(text) - start > PART_CHARS and (cut := text.find(" ", start + PART_CHARS)) >= 0:
-        yield text[start:cut]
+        yield text[start:cut], False
         start = cut + 1
-    yield text[start:]
+    yield text[start:], True

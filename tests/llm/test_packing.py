@@ -81,6 +81,21 @@ def test_words_share_the_ids_of_their_runs(vocabulary_path):
         assert encoder.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids + [1]
 
 
+def test_many_texts_are_taken_apart_together(vocabulary_path, monkeypatch):
+    content, whole = read_vocabulary(vocabulary_path), Tokenizer.from_file(vocabulary_path)
+    assert TextEncoder(content).vocabulary is TextEncoder(content).vocabulary
+    # Made-up texts; an end of one and the start of the next must not share a run or word.
+    texts = ["It", "'s 12", None, "", "3 don't", "日本|", "x É× ÷é ´\u00a0é", "'", "re  \n", "Àÿ­ " * 90, "b" * 300, "''ll've'"]
+    expected = [whole.encode(text or "", add_special_tokens=False).ids + [1] for text in texts]
+    for chars in (1, 50, 10**6):
+        monkeypatch.setattr("horae.llm.tokens.PART_CHARS", chars)
+        encoder = TextEncoder(content)
+        calls, encode = [], encoder.runs.encode
+        encoder.runs.encode = lambda runs: calls.extend(runs) or encode(runs)
+        assert [ids.tolist() for ids in encoder.encode_all(texts * 2)] == expected * 2
+        assert len(calls) == len(set(calls))
+
+
 def test_documents(spark, small_dir, odd_dir, vocabulary_path):
     whole = Tokenizer.from_file(vocabulary_path)
     for folder, capacity in ((small_dir, 4096), (odd_dir, 100)):
