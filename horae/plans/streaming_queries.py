@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from horae.session import scratch_path
+from horae.session import few_listing_tasks, scratch_path
 from horae.streaming.jobs import READINGS, DayRows, HourlyState, hourly_stats_watermarked, ingest_csv
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
@@ -37,15 +37,17 @@ def _stream(spark: SparkSession, tables_dir: str, table: str, schema: str, batch
 def stream_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CSV lines ingested as a stream: parsed, cleaned, deduplicated across batches."""
     target = scratch_path(spark, "stream-csv-ingest")
-    query = ingest_csv(_stream(spark, tables_dir, "csv_lines", LINES_SCHEMA), target, scratch_path(spark, "stream-csv-ingest-ck"))
-    query.awaitTermination()
+    with few_listing_tasks(spark):
+        query = ingest_csv(_stream(spark, tables_dir, "csv_lines", LINES_SCHEMA), target, scratch_path(spark, "stream-csv-ingest-ck"))
+        query.awaitTermination()
     return DayRows(spark, target).read().select(*READINGS)
 
 
 def _hourly_state(spark: SparkSession, tables_dir: str, enrich: bool) -> HourlyState:
     state = HourlyState(spark, scratch_path(spark, "stream-hourly"), enrich=enrich)
-    query = state.start(_stream(spark, tables_dir, "readings", READINGS_SCHEMA), scratch_path(spark, "stream-hourly-ck"))
-    query.awaitTermination()
+    with few_listing_tasks(spark):
+        query = state.start(_stream(spark, tables_dir, "readings", READINGS_SCHEMA), scratch_path(spark, "stream-hourly-ck"))
+        query.awaitTermination()
     return state
 
 
@@ -63,10 +65,11 @@ def stream_hourly_stats_watermark(spark: SparkSession, tables_dir: str) -> DataF
     """Hourly statistics closed two hours after each hour ends."""
     target = scratch_path(spark, "stream-watermark")
     stats = hourly_stats_watermarked(_stream(spark, tables_dir, "readings", READINGS_SCHEMA, STATE_BATCH_BYTES), lateness="2 hours")
-    query = (
+    writer = (
         stats.writeStream.format("parquet").option("path", target)
         .option("checkpointLocation", scratch_path(spark, "stream-watermark-ck"))
-        .outputMode("append").trigger(availableNow=True).start()
+        .outputMode("append").trigger(availableNow=True)
     )
-    query.awaitTermination()
-    return spark.read.parquet(target)
+    with few_listing_tasks(spark):
+        writer.start().awaitTermination()
+        return spark.read.parquet(target)

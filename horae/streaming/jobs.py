@@ -31,7 +31,7 @@ from pyspark.sql.utils import AnalysisException
 from horae.functions.columns import floor_hour
 from horae.operators import cleaning as C
 from horae.operators import hourly as H
-from horae.session import ScratchSpace
+from horae.session import ScratchSpace, few_listing_tasks
 from horae.sources.csv_records import records_from_lines
 
 READINGS = ("column1", "column2", "column3", "column4")
@@ -65,7 +65,8 @@ def _read_days(spark: SparkSession, path: str, column: str, schema: str, keys: I
     """
     folders = path if keys is None else f"{path}/{column}={{{','.join(sorted(keys))}}}"
     try:
-        return spark.read.schema(schema).option("basePath", path).parquet(folders)
+        with few_listing_tasks(spark):
+            return spark.read.schema(schema).option("basePath", path).parquet(folders)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -188,7 +189,8 @@ class HourlyState:
 
     def enriched(self) -> DataFrame:
         cols = ["column1", "column2", "column3", "column4", "base_hour", "adjusted_hour", "hour", *H.STAT_COLUMNS]
-        return self.spark.read.parquet(self.enriched_path).select(*cols)
+        with few_listing_tasks(self.spark):
+            return self.spark.read.parquet(self.enriched_path).select(*cols)
 
 
 def hourly_stats_watermarked(readings: DataFrame, lateness: str = "2 hours") -> DataFrame:

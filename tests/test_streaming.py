@@ -128,3 +128,19 @@ def test_enriched_rows_of_several_batches(spark, scratch):
     want = H.join_nearest_fallback(rows, stats, n)
     assert state.enriched().count() == 400 and state.enriched().exceptAll(want.select(*state.enriched().columns)).count() == 0
     assert len(state.enriched().inputFiles()) <= len(state.rows.read().inputFiles())
+
+
+def test_many_days_are_listed_by_few_tasks(spark, scratch):
+    readings = spark.range(200).selectExpr("double(id) column1", "double(id) column2", "concat('a', id) column3", "timestamp_ntz'2025-01-01 12:00:00' + make_interval(0, 0, 0, int(id)) column4")
+    rows = DayRows(spark, f"{scratch}/rows")
+    rows.append(readings, 0)
+    context = spark.sparkContext
+    context.setJobGroup(scratch, "listing")
+    try:
+        assert rows.read().count() == 200
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(scratch) for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages if stage) < 100
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism", None) is None
