@@ -62,7 +62,7 @@ def document_pieces(docs: DataFrame, vocabulary: str, capacity: int) -> DataFram
         encoder = TextEncoder(vocabulary)
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1).to_pylist())):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode_all(text.as_py() for text in batch.column(1))):
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     own = ids[start : start + capacity]
                     rows.append((doc_id, piece, start, len(own), zlib.crc32(own.tobytes())))

@@ -109,7 +109,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
         encoder, part, before = TextEncoder(vocabulary), TaskContext.get().partitionId(), 0
         for batch in batches:
             starts, rows = [], []
-            for ids in encoder.encode_all(batch.column(1).to_pylist()):
+            for ids in encoder.encode_all(text.as_py() for text in batch.column(1)):
                 starts.append(before)
                 rows.append(ids.astype("<u2").tobytes() + ids.view("<u2")[1::2].tobytes())
                 before += len(ids)

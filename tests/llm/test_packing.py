@@ -111,3 +111,10 @@ def test_documents(spark, small_dir, odd_dir, vocabulary_path):
         found = [(str(r.doc_id), r.piece, r.start, r.length, r.ids_crc32) for r in rows]
         assert sorted(found) == sorted(expected)
     assert document_pieces(docs.limit(0), read_vocabulary(vocabulary_path), 9).count() == 0
+
+
+def test_texts_are_read_as_they_are_encoded(vocabulary_path, monkeypatch):
+    monkeypatch.setattr("horae.llm.tokens.PART_CHARS", 100)
+    texts = iter(["ten chars "] * 1000)
+    next(TextEncoder(read_vocabulary(vocabulary_path)).encode_all(texts))
+    assert len(list(texts)) > 980
