@@ -7,7 +7,7 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import compress
+from itertools import chain, compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +37,10 @@ KINDS[list(b" \n")] = GAP
 KINDS[list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{}~")] = MARK
 KINDS[list(b"0123456789")] = DIGIT
 KINDS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), LATIN, *range(0x80, 0xC0)]] = LETTER
-# How byte-level vocabularies write the bytes beyond ASCII that Latin-1 has no visible character for.
-HIDDEN = {byte: 290 + i for i, byte in enumerate(range(0x80, 0xA1))} | {0xAD: 323}
+# How byte-level vocabularies write each byte: as in Latin-1, but for those beyond ASCII that have no visible character there.
+WRITTEN = np.arange(256, dtype="<u2")
+WRITTEN[0x80:0xA1] = np.arange(290, 323)
+WRITTEN[0xAD] = 323
 
 
 def read_vocabulary(path: str) -> str:
@@ -83,30 +85,34 @@ class Vocabulary:
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        """The ids of each word.
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each has.
 
         They are encoded as one text with a mark between them, which takes less time than
         encoding each alone.
         """
         if self.mark:
             ids = np.array(self.ids(f" {self.mark} ".join(words)), "<u4")
-            ends = np.flatnonzero(ids == self.ids(self.mark)[0])
-            if len(ends) == len(words) - 1:  # else a word itself holds the mark
-                return cut([0, *(ends + 1).tolist()], [*ends.tolist(), len(ids)], ids)
-        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-
-    def encode_runs(self, runs: list[str]) -> list[bytes]:
-        """The ids of each run of a plain word; their last ids tell them apart."""
-        written = " ".join(runs).encode().decode("latin-1").translate(HIDDEN)
+            is_mark = ids == self.ids(self.mark)[0]
+            if is_mark.sum() == len(words) - 1:  # else a word itself holds the mark
+                return ids[~is_mark], np.diff(np.flatnonzero(is_mark), prepend=-1, append=len(ids)) - 1
+        own = [x.ids for x in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        return np.array(list(chain.from_iterable(own)), "<u4"), np.array(list(map(len, own)), np.int64)
+
+    def encode_runs(self, runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all runs of plain words, and how many each has; their last ids tell them apart."""
+        written = WRITTEN[np.frombuffer(" ".join(runs).encode(), np.uint8)].tobytes().decode("utf-16-le")
         ids = np.array(self.runs.encode_batch_fast([written], add_special_tokens=False)[0].ids, "<u4")
-        ends = (np.flatnonzero(self.is_last[ids]) + 1).tolist()
-        return cut([0, *ends[:-1]], ends, ids) if len(ends) == len(runs) else self.encode_words(runs)
+        ends = np.flatnonzero(self.is_last[ids]) + 1
+        return (ids, np.diff(ends, prepend=0)) if len(ends) == len(runs) else self.encode_words(runs)
 
 
-def cut(starts: list[int], ends: list[int], ids: np.ndarray) -> list[bytes]:
-    data = ids.tobytes()
-    return [data[4 * a : 4 * b] for a, b in zip(starts, ends)]
+def ids_at(places: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the words at these places, one after the other, and where each word's end."""
+    counts = sizes[places]
+    ends = np.cumsum(counts)
+    shift = (np.cumsum(sizes) - sizes)[places] - (ends - counts)
+    return ids[np.repeat(shift, counts) + np.arange(counts.sum())], ends
 
 
 @lru_cache(maxsize=1)
@@ -118,22 +124,30 @@ def read_once(content: str) -> Vocabulary:
 class Known:
     """Ids of the runs or words met so far, forgotten when they become too many."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self.encode, self.chars = encode, 0
-        self.ids: dict[str, bytes] = {}
-
-    def of(self, words: list[str]) -> list[bytes]:
-        known = list(map(self.ids.get, words))
-        if None not in known:
-            return known
-        if self.chars > KEPT_CHARS:
-            self.ids, self.chars, known = {}, 0, [None] * len(words)
-        fresh = [word for word, ids in zip(words, known) if ids is None]
-        for start in range(0, len(fresh), BATCH_WORDS):
-            own = fresh[start : start + BATCH_WORDS]
-            self.ids.update(zip(own, self.encode(own)))
-        self.chars += sum(map(len, fresh))
-        return list(map(self.ids.get, words))
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
+        self.encode = encode
+        self.forget()
+
+    def forget(self) -> None:
+        self.ids: dict[str, int] = {}  # each word's place in the order of ``all_ids``
+        self.all_ids, self.sizes, self.chars = np.zeros(0, "<u4"), np.zeros(0, np.int64), 0
+
+    def places(self, words: list[str]) -> np.ndarray:
+        """Where the ids of these different words are kept."""
+        places = np.fromiter(map(self.ids.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(places < 0)
+        if len(new) and self.chars > KEPT_CHARS:
+            self.forget()
+            new = np.arange(len(words))
+        if len(new):
+            fresh = [words[i] for i in new.tolist()]
+            found = [self.encode(fresh[start : start + BATCH_WORDS]) for start in range(0, len(fresh), BATCH_WORDS)]
+            places[new] = np.arange(len(new)) + len(self.ids)
+            self.ids.update(zip(fresh, places[new].tolist()))
+            self.all_ids = np.concatenate([self.all_ids, *(ids for ids, _ in found)])
+            self.sizes = np.concatenate([self.sizes, *(sizes for _, sizes in found)])
+            self.chars += sum(map(len, fresh))
+        return places
 
 
 class TextEncoder:
@@ -173,21 +187,23 @@ class TextEncoder:
         data = [text.encode() for text in texts]
         starts, runs = take_apart(b" ".join(data), self.kinds)
         found = runs.dictionary_encode()
-        known, which = self.runs.of(found.dictionary.to_numpy(zero_copy_only=False).tolist()), found.indices.to_numpy()
-        ids, sizes = np.frombuffer(b"".join(known), "<u4"), np.fromiter(map(len, known), np.int64, len(known)) // 4
-        counts = sizes[which]
-        ends = np.append(0, np.cumsum(counts))
-        ids = ids[np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], counts) + np.arange(ends[-1])]
-        return np.split(ids, ends[np.searchsorted(starts, np.cumsum([len(x) + 1 for x in data])[:-1])])
-
-    def encode_each(self, words: list[str]) -> list[bytes]:
+        places = self.runs.places(found.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids, ends = ids_at(places[found.indices.to_numpy()], self.runs.all_ids, self.runs.sizes)
+        return np.split(ids, np.append(0, ends)[np.searchsorted(starts, np.cumsum([len(x) + 1 for x in data])[:-1])])
+
+    def encode_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all runs or words, and how many each has."""
         if not self.vocabulary.runs:
             return self.vocabulary.encode_words(words)
-        plain = [PLAIN_WORD.fullmatch(word) is not None for word in words]
-        runs, others = list(compress(words, plain)), [word for word, own in zip(words, plain) if not own]
-        of_runs = iter(self.vocabulary.encode_runs(runs) if runs else [])
-        of_others = iter(self.vocabulary.encode_words(others) if others else [])
-        return [next(of_runs if own else of_others) for own in plain]
+        if PLAIN_WORD.fullmatch("".join(words)):
+            return self.vocabulary.encode_runs(words)
+        other = np.array([PLAIN_WORD.fullmatch(word) is None for word in words])
+        ids, sizes = self.vocabulary.encode_words(list(compress(words, other)))
+        if not other.all():
+            of_runs = self.vocabulary.encode_runs(list(compress(words, ~other)))
+            ids, sizes = np.append(of_runs[0], ids), np.append(of_runs[1], sizes)
+        places = np.argsort(np.argsort(other, kind="stable"))  # the runs come first in ``ids``
+        return ids_at(places, ids, sizes)[0], sizes[places]
 
 
 def take_apart(data: bytes, kinds_of: bytes) -> tuple[np.ndarray, pa.StringArray]:

@@ -1,5 +1,6 @@
 import os
 import random
+import sys
 import zlib
 
 import numpy as np
@@ -96,6 +97,30 @@ def test_many_texts_are_taken_apart_together(vocabulary_path, monkeypatch):
         assert len(calls) == len(set(calls))
 
 
+def test_new_runs_are_encoded_without_a_call_for_each(vocabulary_path):
+    encoder, whole = TextEncoder(read_vocabulary(vocabulary_path)), Tokenizer.from_file(vocabulary_path)
+    # Made-up words, each of them new to the encoder.
+    rng = random.Random(3)
+    text = " ".join({"".join(rng.choices("abcdeéèüñstrlß", k=9)) for _ in range(20_000)})
+    encoder.encode("one")  # the first text loads modules
+    calls = []
+    sys.setprofile(lambda frame, event, value: calls.append(event))
+    try:
+        ids = encoder.encode(text)
+    finally:
+        sys.setprofile(None)
+    assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids + [1]
+    assert len(encoder.runs.ids) > 19_000 and len(calls) < 5_000
+
+
+def test_plain_and_other_words_keep_their_order(vocabulary_path):
+    whole = Tokenizer.from_file(vocabulary_path)
+    # Made-up texts: words of other scripts and signs between plain ones, and alone.
+    for text in ("one 日本 two| three İx four", "日本 語x", "¦ one ¶ two § | three", "\u0301 one \u200b"):
+        encoder = TextEncoder(read_vocabulary(vocabulary_path))
+        assert encoder.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids + [1]
+
+
 def test_documents(spark, small_dir, odd_dir, vocabulary_path):
     whole = Tokenizer.from_file(vocabulary_path)
     for folder, capacity in ((small_dir, 4096), (odd_dir, 100)):
