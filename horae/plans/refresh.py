@@ -43,18 +43,37 @@ def replace_list(spark: SparkSession, target: str, folders: dict[str, str]) -> N
     spark.createDataFrame(sorted(folders.items()), "day string, folder string").coalesce(1).write.json(f"{target}/list/version={version}")
 
 
-def read_enriched(spark: SparkSession, target: str, days: set[str] | None = None) -> DataFrame:
-    """The stored dataset, or some of its days. Only their folders are read."""
-    folders = [folder for day, folder in day_folders(spark, target).items() if days is None or day in days]
+def read_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
     statistics = [f"{name} {'bigint' if name == 'unique_values_count' else 'double'}" for name in H.STAT_COLUMNS]
     schema = ", ".join(["column1 double, column2 double, column3 string, column4 timestamp_ntz, base_hour timestamp_ntz, adjusted_hour timestamp_ntz, hour timestamp_ntz", *statistics])
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    # Without folders, known to be empty when planned, so that joins with it cost nothing.
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.read.schema(schema).parquet().where(F.lit(False))
+
+
+def read_enriched(spark: SparkSession, target: str, days: set[str] | None = None) -> DataFrame:
+    """The stored dataset, or some of its days. Only their folders are read."""
+    return read_folders(spark, [folder for day, folder in day_folders(spark, target).items() if days is None or day in days])
 
 
 def neighbours(days: set[str], step: dt.timedelta) -> set[str]:
     return days | {str(dt.date.fromisoformat(day) + step) for day in days if day != NO_DAY}
 
 
+def rows_by_hour(rows: DataFrame, scratch: ScratchSpace) -> tuple[DataFrame, dict[str, int]]:
+    """How many rows each hour has, as a small table, and the most that an hour of each day has."""
+    hours = rows.groupBy(day_name().alias("day"), floor_hour("column4").alias("changed_hour")).agg(F.count("*").alias("rows_new"))
+    hours = scratch.materialize(hours, "hours")
+    return hours, dict(hours.groupBy("day").agg(F.max("rows_new")).collect())
+
+
+def count_changes(known: DataFrame, hours: DataFrame) -> DataFrame:
+    """``rows_total``, ``rows_new`` and ``rows_revised`` of each day, from its enriched rows of before and the new rows' ``hours``."""
+    none, revised = F.lit(0).alias("rows_new"), F.col("changed_hour").isNotNull().cast("int").alias("rows_revised")
+    known = known.join(hours.select("changed_hour"), F.col("hour") == F.col("changed_hour"), "left").select(day_name().alias("day"), F.lit(1).alias("rows_total"), none, revised)
+    added = hours.select("day", F.col("rows_new").alias("rows_total"), "rows_new", F.lit(0).alias("rows_revised"))
+    return known.unionByName(added).groupBy("day").agg(*[F.sum(name).alias(name) for name in ("rows_total", "rows_new", "rows_revised")])
+
+
 def add_readings(readings: DataFrame, target: str) -> DataFrame:
     """Add readings to the dataset in ``target``, which afterwards is as if made from all readings at once.
 
@@ -63,30 +82,28 @@ def add_readings(readings: DataFrame, target: str) -> DataFrame:
     already stored change nothing. Run one call for a target at a time.
     """
     spark, scratch = readings.sparkSession, ScratchSpace(readings.sparkSession)
-    same = lambda left, right: [left[c].eqNullSafe(right[c]) for c in C.READING_COLUMNS]
-    named = lambda rows: {r[0] for r in rows.select(day_name()).distinct().collect()}  # one for each day
+    folders = day_folders(spark, target)
+    stored = lambda days: read_folders(spark, [folders[day] for day in sorted(folders.keys() & days)]).select(*C.READING_COLUMNS)
     try:
-        fresh = scratch.materialize(C.clean(readings.select(*C.READING_COLUMNS)), "fresh")
-        known = read_enriched(spark, target, named(fresh))
-        new = scratch.materialize(fresh.join(known, same(fresh, known), "left_anti"), "new")
+        new = scratch.materialize(C.clean(readings.select(*C.READING_COLUMNS)), "fresh")
+        hours, most = rows_by_hour(new, scratch)
+        if folders.keys() & most:
+            known = stored(most.keys())
+            same = [new[c].eqNullSafe(known[c]) for c in C.READING_COLUMNS]
+            new = scratch.materialize(new.join(known, same, "left_anti"), "new")
+            hours, most = rows_by_hour(new, scratch)
         # The last half hour of a day takes its statistics from the next day.
-        reached = neighbours(named(new), -ONE_DAY)
-        rows = read_enriched(spark, target, neighbours(reached, ONE_DAY)).select(*C.READING_COLUMNS).unionByName(new)
-        rows = scratch.materialize(rows, "rows")
-        stats, count = H.materialized_stats(H.hourly_stats(rows, row_bound=rows.count()))
-        enriched = H.join_nearest_fallback(rows, stats, count).withColumn("day", day_name()).where(F.col("day").isin(*reached))
-        added = new.withColumn("is_new", F.lit(True))
-        hours = new.select(floor_hour("column4").alias("changed_hour")).distinct()
-        marked = enriched.join(added, same(enriched, added), "left").join(hours, F.col("hour") == F.col("changed_hour"), "left")
-        marked = marked.select(*[enriched[c] for c in enriched.columns], F.col("is_new").isNotNull().alias("new"), F.col("changed_hour").isNotNull().alias("revised"))
-        marked = scratch.materialize(marked, "marked")
-        report = marked.groupBy("day").agg(F.count("*").alias("rows_total"), F.count_if("new").alias("rows_new"), F.count_if(~F.col("new") & F.col("revised")).alias("rows_revised"))
+        reached = neighbours(set(most), -ONE_DAY)
+        beside = stored(neighbours(reached, ONE_DAY))
+        stats, count = H.materialized_stats(H.hourly_stats(beside.unionByName(new), row_bound=beside.count() + max(most.values(), default=0)))
+        report = count_changes(H.join_nearest_fallback(stored(reached), stats, count), hours)
         report = materialize(report.where("rows_new + rows_revised > 0"), "changed-days")
-        changed = [r.day for r in report.select("day").collect()]
+        changed = {r.day for r in report.select("day").collect()}
         if changed:
             run = f"{target}/run={uuid.uuid4().hex}"
-            marked.where(F.col("day").isin(*changed)).drop("new", "revised").repartition("day", F.hour("column4")).write.partitionBy("day").parquet(run)
-            replace_list(spark, target, day_folders(spark, target) | {day: f"{run}/day={day}" for day in changed})
+            enriched = H.join_nearest_fallback(stored(changed).unionByName(new), stats, count).withColumn("day", day_name())
+            enriched.repartition("day", F.hour("column4")).write.partitionBy("day").parquet(run)
+            replace_list(spark, target, folders | {day: f"{run}/day={day}" for day in changed})
     finally:
         scratch.release()
     return report.withColumn("day", F.when(F.col("day") != NO_DAY, F.col("day")).cast("date"))

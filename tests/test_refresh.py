@@ -1,3 +1,4 @@
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -6,6 +7,9 @@ from pyspark.sql import functions as F
 from horae.operators.cleaning import nan_as_null
 from horae.plans import refresh
 from horae.plans.pipeline import enrich_nearest_hour
+from horae.session import ScratchSpace
+
+READING = "column1 double, column2 double, column3 string, column4 timestamp_ntz"
 
 
 def as_rows(table):
@@ -44,3 +48,28 @@ def test_refreshed_dataset_and_changed_days(spark, data_dir, folder, scratch, mo
     changed = {day for day, path in refresh.day_folders(spark, scratch).items() if before.get(day) != path}
     assert changed == {str(day) if day else refresh.NO_DAY for day in report}
     assert refresh.add_readings(feed.where(late), scratch).count() == 0
+
+
+def test_a_first_load_copies_its_readings_once(spark, scratch, monkeypatch):
+    copied, materialize = {}, ScratchSpace.materialize
+
+    def counted(self, table, name="table"):
+        copy = materialize(self, table, name)
+        copied[name] = copy.count()
+        return copy
+
+    monkeypatch.setattr(ScratchSpace, "materialize", counted)
+    readings = spark.range(600).selectExpr("double(id) column1", "double(id) column2", "'a1' column3", "timestamp_ntz'2025-01-01 05:00:00' + make_interval(0, 0, 0, int(id % 3)) column4")
+    assert [tuple(r)[1:] for r in refresh.add_readings(readings, scratch).collect()] == [(200, 200, 0)] * 3
+    assert sum(copied.values()) == 600 + 3
+
+
+def test_rows_without_time_repeats_and_midnight(spark, scratch):
+    """Rows come again, alone and beside new ones; a new row after midnight revises the evening before."""
+    at = lambda day, hour, minute=0: dt.datetime(2025, 1, day, hour, minute)
+    first = [(1.0, None, "a1", at(1, 23, 40)), (1.0, None, "a1", at(1, 23, 40)), (2.0, 2.0, "a1", at(2, 0, 5)), (3.0, None, "a1", None), (None, None, None, at(5, 5))]
+    assert {tuple(r) for r in refresh.add_readings(spark.createDataFrame(first, READING), scratch).collect()} == {(dt.date(2025, 1, 1), 1, 1, 0), (dt.date(2025, 1, 2), 1, 1, 0), (None, 1, 1, 0)}
+    assert refresh.add_readings(spark.createDataFrame(first, READING), scratch).collect() == []
+    second = [*first, (float("nan"), 4.0, "b2", at(2, 0, 10)), (None, 3.0, "a1", None), (None, 3.0, "a1", None)]
+    assert {tuple(r) for r in refresh.add_readings(spark.createDataFrame(second, READING), scratch).collect()} == {(dt.date(2025, 1, 1), 1, 0, 1), (dt.date(2025, 1, 2), 2, 1, 1), (None, 2, 1, 0)}
+    assert as_rows(refresh.read_enriched(spark, scratch)) == as_rows(enrich_nearest_hour(spark.createDataFrame(second, READING)))
