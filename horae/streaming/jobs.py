@@ -31,7 +31,7 @@ from pyspark.sql.utils import AnalysisException
 from horae.functions.columns import floor_hour
 from horae.operators import cleaning as C
 from horae.operators import hourly as H
-from horae.session import ScratchSpace, few_listing_tasks
+from horae.session import ScratchSpace, few_listing_tasks, setting
 from horae.sources.csv_records import records_from_lines
 
 READINGS = ("column1", "column2", "column3", "column4")
@@ -87,6 +87,12 @@ def _replace_days(rows: DataFrame, path: str, *columns: str) -> None:
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
 
 
+def _largest_hours(rows: DataFrame) -> dict[str, int]:
+    """The day keys of ``rows``, each with the number of rows in its largest hour."""
+    hours = rows.groupBy("day_key", F.hour("column4")).agg(F.count("*").alias("n"))
+    return dict(hours.groupBy("day_key").agg(F.max("n")).collect())
+
+
 class DayRows:
     """Cleaned, distinct readings in a table partitioned by day key and batch id."""
 
@@ -98,23 +104,34 @@ class DayRows:
         """Stored rows of the days ``keys`` (default: all) with their partition columns; none before the first batch."""
         return _read_days(self.spark, self.path, "day_key", ROWS_SCHEMA, keys)
 
-    def append(self, batch: DataFrame, batch_id: int) -> list[str]:
-        """Add the rows of ``batch`` that earlier batches didn't bring; returns the day keys it touches."""
+    def append(self, batch: DataFrame, batch_id: int) -> dict[str, int]:
+        """Add the rows of ``batch`` that earlier batches didn't bring.
+
+        Returns the day keys that it touches, each with the most rows that the batch has for an hour of that day.
+        """
+        fresh = C.clean(batch.select(*READINGS)).withColumn("day_key", _day_key(F.col("column4")))
+        if batch_id == 0:  # nothing came earlier
+            # Streams turn adaptive execution off, which spreads large days over tasks.
+            with setting(batch.sparkSession, "spark.sql.adaptive.enabled", True):
+                self._write(fresh, batch_id)
+            return _largest_hours(self.read().where(F.col("batch_id") == batch_id))
         scratch = ScratchSpace(self.spark)
         try:
-            fresh = scratch.materialize(C.clean(batch.select(*READINGS)).withColumn("day_key", _day_key(F.col("column4"))), "batch-rows")
-            keys = [r[0] for r in fresh.select("day_key").distinct().collect()]
-            if keys:
-                stored = self.read(keys).where(F.col("batch_id") < batch_id)
+            fresh = scratch.materialize(fresh, "batch-rows")
+            largest = _largest_hours(fresh)
+            if largest:
+                stored = self.read(largest).where(F.col("batch_id") < batch_id)
                 same = reduce(
                     lambda a, b: a & b,
                     [fresh[c].eqNullSafe(stored[c]) for c in READINGS] + [fresh["day_key"] == stored["day_key"]],
                 )
-                new = fresh.join(stored, same, "left_anti").withColumn("batch_id", F.lit(batch_id))
-                _replace_days(_by_day(new, "day_key"), self.path, "day_key", "batch_id")
+                self._write(fresh.join(stored, same, "left_anti"), batch_id)
         finally:
             scratch.release()
-        return keys
+        return largest
+
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
+        _replace_days(_by_day(rows.withColumn("batch_id", F.lit(batch_id)), "day_key"), self.path, "day_key", "batch_id")
 
 
 def _start(stream: DataFrame, process, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -159,18 +176,19 @@ class HourlyState:
         return f"{self.root}/enriched"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        keys = self.rows.append(batch, batch_id)
-        if not keys:
+        largest = self.rows.append(batch, batch_id)
+        if not largest:
             return
-        timed = [k for k in keys if k != NULL_DAY]
+        timed = [k for k in largest if k != NULL_DAY]
         if timed:
             touched = self.rows.read(timed)
-            stats = H.hourly_stats(touched.select(*READINGS), row_bound=touched.count())
+            earlier = touched.where(F.col("batch_id") != batch_id).count()
+            stats = H.hourly_stats(touched.select(*READINGS), row_bound=earlier + max(largest[k] for k in timed))
             # Few rows but a file for each day, so all cores open files.
             stats = stats.withColumn("day_key", _day_key(F.col("hour"))).repartition(self.spark.sparkContext.defaultParallelism, "day_key")
             _replace_days(stats, self.stats_path, "day_key")
         if self.enrich:
-            self._enrich(keys)
+            self._enrich(list(largest))
 
     def _enrich(self, keys: list[str]) -> None:
         base_keys = set(keys) | _days_beside(keys, -1)

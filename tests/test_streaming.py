@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from horae.operators import cleaning as C
 from horae.operators import hourly as H
 from horae.plans import streaming_queries
+from horae.session import ScratchSpace
 from horae.streaming.jobs import DayRows, HourlyState, hourly_stats_watermarked, ingest_csv
 from horae.sources.csv_records import records_from_lines
 
@@ -144,3 +145,32 @@ def test_many_days_are_listed_by_few_tasks(spark, scratch):
     stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(scratch) for stage in tracker.getJobInfo(job).stageIds]
     assert stages and max(stage.numTasks for stage in stages if stage) < 100
     assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism", None) is None
+
+
+def test_a_first_batch_is_stored_without_a_copy(spark, scratch, monkeypatch):
+    """Repeated rows and rows without time or measure, alone and beside earlier ones."""
+    spark.range(400).selectExpr("double(id % 100) column1", "IF(id % 7 = 0, NULL, double(id % 50)) column2", "'a1' column3", "IF(id % 10 = 0, NULL, make_timestamp_ntz(2025, 1, 1 + int(id % 2), 5, 0, 0)) column4").write.parquet(f"{scratch}/in")
+    readings, bounds, copies = spark.read.parquet(f"{scratch}/in"), [], []
+    hourly_stats, materialize = H.hourly_stats, ScratchSpace.materialize
+    monkeypatch.setattr(H, "hourly_stats", lambda rows, row_bound: bounds.append(row_bound) or hourly_stats(rows, row_bound))
+    monkeypatch.setattr(ScratchSpace, "materialize", lambda self, rows, name: copies.append(name) or materialize(self, rows, name))
+    state = HourlyState(spark, f"{scratch}/state")
+    stream = spark.readStream.schema(readings.schema).parquet(f"{scratch}/in")
+    state.start(stream, f"{scratch}/ck").awaitTermination()
+    want = C.clean(readings)
+    assert copies == [] and state.rows.read().select(*want.columns).exceptAll(want).count() == 0
+    by_hour = want.where("column4 IS NOT NULL").groupBy("column4").count()
+    most, timed = by_hour.selectExpr("max(count)", "sum(count)").first()
+    assert bounds == [most] and timed > most
+    state.process(readings.unionByName(readings.limit(10).withColumn("column1", F.lit(-1.0))), 1)
+    assert copies == ["batch-rows"] and bounds[1] >= most
+    assert state.rows.read().count() == want.count() + C.clean(readings.limit(10).withColumn("column1", F.lit(-1.0))).count()
+
+
+def test_a_first_batch_without_rows(spark, scratch):
+    rows = spark.range(3).selectExpr("double(id) column1", "double(id) column2", "'a1' column3", "timestamp_ntz'2025-01-01 05:00:00' column4")
+    state = HourlyState(spark, f"{scratch}/state", enrich=True)
+    state.process(rows.where("column1 < 0"), 0)
+    assert state.rows.read().count() == 0 and state.stats().count() == 0
+    state.process(rows, 1)
+    assert state.enriched().count() == 3
