export_reconciliation: parse each exported time once

Symptom: Loading the export again took most of the CPU time: 78 of 98 seconds for 2.4 million readings went to the stage that parses the files and counts the rows.
Evidence: The query plan splits the text of each time eight times, once for each use of a piece. Generators, which type the fields, don't share common parts.
Fix: The colon before the fraction becomes a point, and Spark's own cast reads the time. All queries that parse CSV times use this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 768 -> 491 s, shuffle 1.88 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 3.26 GB, longest task 38 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3272 -> 2083 s, shuffle 11.29 -> 11.29 GB, spill 0.00 -> 0.00 GB, read 19.57 -> 19.57 GB, longest task 51 -> 21 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 710 -> 533 s, shuffle 1.88 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 3.26 GB, longest task 36 -> 18 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -116,19 +116,10 @@ def parse_colon_timestamp(c: ColumnOrName) -> Column:
     microseconds. Any other shape, an impossible date or second 60 gives NULL.
     """
     s = _col(c)
-    # Once the shape is checked, the seven numbers are the pieces between separators.
-    pieces = F.split(s, "[- :]")
-
-    def part(i):
-        return F.element_at(pieces, i)
-
-    fits = s.rlike(COLON_TIME_PATTERN)
-    seconds = F.concat(part(6), F.lit("."), F.substring(part(7), 1, 6)).cast("decimal(16,6)")
-    stamp = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        part(4).cast("int"), part(5).cast("int"), seconds,
-    )
-    return F.when(fits & (part(6).cast("int") < 60), stamp)
+    # Once the shape is checked, only the colon before the fraction keeps the text from being a timestamp's.
+    fraction = F.substring(F.substring_index(s, ":", -1), 1, 6)
+    stamp = F.concat(F.substring_index(s, ":", 3), F.lit("."), fraction).try_cast("timestamp_ntz")
+    return F.when(s.rlike(COLON_TIME_PATTERN), stamp)
 
 
 def format_colon_timestamp(c: ColumnOrName) -> Column:

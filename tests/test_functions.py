@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from horae.functions import chars
 from horae.functions import columns as X
@@ -47,6 +48,14 @@ def test_parse_colon_timestamp(spark, text, expected):
     assert df.select(X.parse_colon_timestamp("s")).first()[0] == expected
 
 
+def test_parse_colon_timestamp_takes_no_text_apart_repeatedly(spark):
+    """Each use of a split would split the text again, as generators don't share common parts."""
+    texts = ["0000-1-1 0:0:0:0", "2025-01-05 12:30:45:123\n", "2025-01-05 12:30:45:999999999", "2025-01-05 24:00:00:0", "2025-01-05 12:60:00:0", "2025-01-05 12:30:45:12Z", " 2025-01-05 12:30:45:12", "2025-01-05 12:30:45.12", "", None]
+    times = spark.createDataFrame([(text,) for text in texts], "s string").select(X.parse_colon_timestamp("s").alias("t"))
+    assert times._jdf.queryExecution().optimizedPlan().toString().count("split(") <= 1
+    assert [r[0] for r in times.select(F.col("t").cast("string")).collect()] == ["0000-01-01 00:00:00", "2025-01-05 12:30:45.123", "2025-01-05 12:30:45.999999"] + [None] * 7
+
+
 def test_time_helpers_ignore_session_zone(spark):
     old = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
