incremental_refresh: bring each day's rows together before they are written

Symptom: Writing the changed days was the slowest stage, with 12.5 of 34 CPU seconds for 0.8 million rows.
Evidence: Rows were dealt out by day and hour, so that nearly every task opened a file for nearly every day, and all rows of a busy hour went to one task.
Fix: Rows are dealt out by day with Spark's rebalance hint, which also spreads a day that is too large for one task.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1144 -> 596 s, shuffle 2.76 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 1.61 GB, longest task 50 -> 10 s, peak JVM execution memory of a task 203 -> 134 MB; at 6 GB of input CPU 6004 -> 1607 s, shuffle 19.36 -> 7.07 GB, spill 0.00 -> 0.00 GB, read 18.43 -> 9.66 GB, longest task 163 -> 12 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 1059 -> 568 s, shuffle 2.76 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 1.61 GB, longest task 54 -> 12 s, peak JVM execution memory of a task 203 -> 134 MB.

@@ -102,7 +102,8 @@ def add_readings(readings: DataFrame, target: str) -> DataFrame:
         if changed:
             run = f"{target}/run={uuid.uuid4().hex}"
             enriched = H.join_nearest_fallback(stored(changed).unionByName(new), stats, count).withColumn("day", day_name())
-            enriched.repartition("day", F.hour("column4")).write.partitionBy("day").parquet(run)
+            # Few files for each day. Spark spreads a day that is too large for one task.
+            enriched.hint("rebalance", F.col("day")).write.partitionBy("day").parquet(run)
             replace_list(spark, target, folders | {day: f"{run}/day={day}" for day in changed})
     finally:
         scratch.release()

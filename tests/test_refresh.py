@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from horae.operators.cleaning import nan_as_null
 from horae.plans import refresh
 from horae.plans.pipeline import enrich_nearest_hour
-from horae.session import ScratchSpace
+from horae.session import ScratchSpace, setting
 
 READING = "column1 double, column2 double, column3 string, column4 timestamp_ntz"
 
@@ -73,3 +73,11 @@ def test_rows_without_time_repeats_and_midnight(spark, scratch):
     second = [*first, (float("nan"), 4.0, "b2", at(2, 0, 10)), (None, 3.0, "a1", None), (None, 3.0, "a1", None)]
     assert {tuple(r) for r in refresh.add_readings(spark.createDataFrame(second, READING), scratch).collect()} == {(dt.date(2025, 1, 1), 1, 0, 1), (dt.date(2025, 1, 2), 2, 1, 1), (None, 2, 1, 0)}
     assert as_rows(refresh.read_enriched(spark, scratch)) == as_rows(enrich_nearest_hour(spark.createDataFrame(second, READING)))
+
+
+def test_a_small_day_is_one_file(spark, scratch):
+    readings = spark.range(600).selectExpr("double(id) column1", "double(id) column2", "'a1' column3", "make_timestamp_ntz(2025, 1, 1 + int(id % 3), 4 + int(id % 19), 0, 0) column4")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        refresh.add_readings(readings, scratch)
+    assert refresh.read_enriched(spark, scratch).count() == 600
+    assert len(refresh.read_enriched(spark, scratch).inputFiles()) == 3
